@@ -326,3 +326,7 @@ def forecast_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_by_region_category(spark: SparkSession, root: str) -> DataFrame:
     return reports.forecast_by_region_category(_star(spark, root))
+
+
+def forecast_seasonal_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return reports.forecast_seasonal_by_category(_star(spark, root))

@@ -19,6 +19,7 @@ from bevmart.functions.dates import month_start, quarter_start
 from bevmart.functions.labels import EMPLOYEE_AGE_BANDS, TENURE_BANDS, UNKNOWN, band_label, band_order
 from bevmart.operators.forecast import Z_95, ses_forecast
 from bevmart.operators.keys import UNKNOWN_KEY
+from bevmart.operators.seasonal import seasonal_forecast
 from bevmart.operators.series import explode_series, month_spine, monthly_series
 from bevmart.operators.windows import (
     period_change,
@@ -557,3 +558,11 @@ def forecast_by_region_category(star: DataFrame, alpha: float = 0.3, horizon: in
     """One forecast per region and category pair, all in one job."""
     keys = ["region", "category"]
     return ses_forecast(_amount_series(star, keys, start, end), keys, alpha, horizon, z)
+
+
+def forecast_seasonal_by_category(star: DataFrame, horizon: int = 15,
+                                  start: str = PERIOD_START, end: str = PERIOD_END, z: float = Z_95) -> DataFrame:
+    """Seasonal forecast per category: additive Holt-Winters with the season
+    length detected from each category's own series."""
+    series = _amount_series(star, ["category"], start, end)
+    return seasonal_forecast(explode_series(series, ["category"]), ["category"], horizon=horizon, z=z)

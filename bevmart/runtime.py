@@ -8,8 +8,10 @@ temporary folder.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,3 +70,37 @@ def reference_table(df: DataFrame) -> DataFrame:
     shuffle join with skew splitting.
     """
     return F.broadcast(df)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers.
+
+    Operators that run Python on executors (workbook decoding, per-series
+    model fits) pickle references to this package's functions. The package
+    is zipped once per application into the shared checkpoint folder and
+    added with ``addPyFile``; a cluster that already installs the package
+    loses nothing by it.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target_dir = fresh_folder(spark, "pyfiles")
+    local_dir = target_dir[len("file:"):] if target_dir.startswith("file:") else None
+    if local_dir is None:
+        # Non-local shared storage: build the archive locally, ship it from there.
+        local_dir = tempfile.mkdtemp(prefix="bevmart-pyfiles-")
+    os.makedirs(local_dir, exist_ok=True)
+    archive = os.path.join(local_dir, "bevmart.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

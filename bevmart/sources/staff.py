@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bevmart.functions.dates import serial_to_date
+from bevmart.runtime import ship_package
 from bevmart.sources.xlsx import sheet_rows
 
 # Staged staff rows: text kept as delivered, serials as dates.
@@ -80,5 +81,6 @@ def read_staff_xlsx_files(spark: SparkSession, folder: str) -> DataFrame:
         .load(folder)
         .select("content")
     )
+    ship_package(spark)
     decoded = files.mapInPandas(_decode_workbooks, schema=_DECODED)
     return read_staff_workbook(decoded)

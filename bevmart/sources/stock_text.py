@@ -110,9 +110,8 @@ def read_stock_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     keeps the line numbers exact.
     """
     files = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .text(folder)
+        spark.read.option("recursiveFileLookup", "true")
+        .text(folder, wholetext=True)
         .select("value", F.col("_metadata.file_path").alias("file_path"))
     )
     return lines_of_files(files, folder)
