@@ -54,4 +54,4 @@ def strict_iso_date(text: str | Column) -> Column:
     """A ``yyyy-MM-dd`` string that names a real calendar day, as a date; NULL
     otherwise (other layouts, impossible days, stray characters)."""
     c = _col(text)
-    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(c, "yyyy-MM-dd"))

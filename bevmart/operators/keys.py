@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN_KEY = -1
 
 
-class ConflictingRowsError(ValueError):
-    """One business id carries two different source rows."""
-
-
 def require_unique(df: DataFrame, key: str, what: str) -> DataFrame:
-    """Fail when ``key`` repeats in ``df`` (after identical rows were merged).
+    """``df`` with a check that fails the job when ``key`` repeats.
 
-    Duplicate dimension ids would multiply fact rows, so the load stops
-    instead. The check is one aggregation; only one offending id is fetched.
+    Duplicate dimension ids would multiply fact rows, so whatever reads the
+    result stops instead. The check is part of the plan (a count per key),
+    not a separate job, and it runs wherever the rows are computed.
     """
-    dup = df.groupBy(key).count().where(F.col("count") > 1).select(key).limit(1).collect()
-    if dup:
-        raise ConflictingRowsError(f"{what}: id {dup[0][key]} has conflicting rows")
-    return df
+    count = F.count(F.lit(1)).over(Window.partitionBy(key))
+    message = F.concat(F.lit(f"{what}: id "), F.col(key).cast("string"), F.lit(" has conflicting rows"))
+    checked = F.when(count > 1, F.raise_error(message).cast(df.schema[key].dataType)).otherwise(F.col(key))
+    return df.withColumn(key, checked)
 
 
 def add_unknown_member(dim: DataFrame, key: str, labels: dict[str, str]) -> DataFrame:

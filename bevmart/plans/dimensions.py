@@ -80,7 +80,7 @@ def dim_employee(staff_sheet: DataFrame, check: bool = True) -> DataFrame:
     """
     rows = staff_sheet.where(F.col("employee_id").isNotNull()).distinct()
     if check:
-        require_unique(rows, "employee_id", "staff sheet")
+        rows = require_unique(rows, "employee_id", "staff sheet")
     dim = rows.select(
         F.col("employee_id").alias("employee_key"),
         F.trim("full_name").alias("name"),
@@ -119,7 +119,7 @@ def dim_product(catalog: DataFrame, categories: DataFrame, presentations: DataFr
     the unknown member. Two different catalogue rows for one id stop the load."""
     rows = catalog.distinct()
     if check:
-        require_unique(rows, "product_id", "product catalogue")
+        rows = require_unique(rows, "product_id", "product catalogue")
     cleaned = rows.select(
         "product_id",
         F.trim("name").alias("name"),

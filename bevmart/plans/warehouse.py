@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from bevmart.operators.asof import price_intervals
 from bevmart.plans import dimensions as dims
 from bevmart.plans import facts
+from bevmart.runtime import broadcast_if_small, spread
 from bevmart.sources.customer_xml import classify_customer_docs, parse_customer_xml, quarantine_customer_docs
 from bevmart.sources.raw import SourceTables
 from bevmart.sources.stock_text import classify_stock_lines, parse_stock_text, quarantine_stock_lines
@@ -112,11 +113,20 @@ class Warehouse:
     # --- facts ------------------------------------------------------------
     @cached_property
     def sale_lines(self) -> DataFrame:
-        return facts.union_sales(self.sources.history_sales, self.sources.current_bills)
+        return spread(facts.union_sales(self.sources.history_sales, self.sources.current_bills))
+
+    @cached_property
+    def customers_for_join(self) -> DataFrame:
+        """The customer dimension, materialized once and broadcast if small."""
+        return broadcast_if_small(self.dim_customer)
+
+    @cached_property
+    def employees_for_join(self) -> DataFrame:
+        return broadcast_if_small(self.dim_employee)
 
     def resolve(self, lines: DataFrame, flag_fallback: bool = False) -> DataFrame:
         return facts.resolve_sale_lines(
-            lines, self.dim_customer, self.dim_employee, self.product_flat, self.price_intervals,
+            lines, self.customers_for_join, self.employees_for_join, self.product_flat, self.price_intervals,
             flag_fallback=flag_fallback,
         )
 

@@ -59,6 +59,37 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Largest dimension (in rows) joined by broadcast; bigger ones are joined by
+# a shuffle join, where adaptive execution splits skewed keys.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Materialize a dimension once and broadcast it only if its row count,
+    measured on the materialized rows, is at most ``max_rows``.
+
+    The dimension is checkpointed into the shared folder, so it is computed
+    once per job whichever join is chosen, and the count is exact rather
+    than a planner estimate.
+    """
+    materialized = cut_lineage(df)
+    return F.broadcast(materialized) if materialized.count() <= max_rows else materialized
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small, CPU-heavy input over all cores.
+
+    A small source file is a single split, so a costly per-row step (parsing
+    documents) would run in one task. When the input has fewer partitions
+    than the cluster has cores, rows are dealt round-robin; large inputs are
+    already split by the file source and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def reference_table(df: DataFrame) -> DataFrame:
     """Mark a fixed-size reference table (catalogue, price list, geography,
     calendar-sized dimensions) for a broadcast join.

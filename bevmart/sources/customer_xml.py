@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from bevmart.functions.dates import strict_iso_date
 from bevmart.functions.labels import clean_customer_type
+from bevmart.runtime import spread
 
 CORRUPT = "_corrupt_record"
 
@@ -61,7 +62,7 @@ def _strip(c: Column) -> Column:
 def _positive_id(id_text: Column) -> Column:
     t = _strip(id_text)
     n = t.try_cast("bigint")
-    return F.when(t.rlike(r"^[0-9]+$") & (n > 0), n)
+    return F.when(t.rlike(r"^[0-9]+\z") & (n > 0), n)
 
 
 def typed_customer(x: Column) -> list[Column]:
@@ -85,11 +86,13 @@ def classify_customer_docs(feed: DataFrame) -> DataFrame:
     well-formed, or a root other than customer), ``no_id`` (no id attribute)
     or ``bad_id`` (id not a positive integer).
     """
-    parsed = feed.select(
+    # The parse sits in a generator so that later filters on its fields are
+    # not pushed below it: each document is parsed exactly once.
+    parsed = spread(feed).select(
         "doc_id",
         "received_at",
         "payload",
-        F.from_xml("payload", WITH_CORRUPT, _XML_OPTIONS).alias("x"),
+        F.explode(F.array(F.from_xml("payload", WITH_CORRUPT, _XML_OPTIONS))).alias("x"),
     )
     well_formed = (
         F.col("x")[CORRUPT].isNull()

@@ -37,9 +37,9 @@ def classify_stock_lines(lines: DataFrame) -> DataFrame:
     product = F.trim(F.get(fields, 0))
     day = F.trim(F.get(fields, 1))
     qty = F.trim(F.get(fields, 2))
-    product_id = F.when(product.rlike(r"^[0-9]+$"), product.try_cast("bigint"))
+    product_id = F.when(product.rlike(r"^[0-9]+\z"), product.try_cast("bigint"))
     movement_date = strict_iso_date(day)
-    quantity = F.when(qty.rlike(r"^[0-9]+$"), qty.try_cast("bigint"))
+    quantity = F.when(qty.rlike(r"^[0-9]+\z"), qty.try_cast("bigint"))
     skipped = (
         (text == "")
         | text.startswith("#")
