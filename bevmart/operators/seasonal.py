@@ -40,7 +40,7 @@ def detect_season(y: np.ndarray, max_lag: int | None = None) -> int:
     slope, intercept = np.polyfit(t, y, 1)
     r = y - (slope * t + intercept)
     denom = float(np.dot(r, r))
-    if denom == 0.0:
+    if denom <= 1e-12 * max(1.0, float(np.dot(y, y))):
         return 1
     best_lag, best_acf = 1, 0.0
     top = max_lag or n // 2

@@ -82,8 +82,11 @@ def spread(df: DataFrame) -> DataFrame:
     A small source file is a single split, so a costly per-row step (parsing
     documents) would run in one task. When the input has fewer partitions
     than the cluster has cores, rows are dealt round-robin; large inputs are
-    already split by the file source and pass through unchanged.
+    already split by the file source and pass through unchanged, as do
+    streams, whose parallelism comes from the files taken per trigger.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
