@@ -167,6 +167,10 @@ def stock_entries_monthly(spark: SparkSession, root: str) -> DataFrame:
     return stock.stock_entries_monthly(warehouse(spark, root).fact_stock)
 
 
+def stock_entries_by_depot_month(spark: SparkSession, root: str) -> DataFrame:
+    return stock.stock_entries_by_depot_month(warehouse(spark, root).fact_stock)
+
+
 def stock_entries_by_category_year(spark: SparkSession, root: str) -> DataFrame:
     wh = warehouse(spark, root)
     return stock.stock_entries_by_category_year(wh.fact_stock, wh.product_flat)
@@ -330,3 +334,8 @@ def forecast_by_region_category(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_seasonal_by_category(spark: SparkSession, root: str) -> DataFrame:
     return reports.forecast_seasonal_by_category(_star(spark, root))
+
+
+def bottom_products_by_region(spark: SparkSession, root: str) -> DataFrame:
+    wh = warehouse(spark, root)
+    return reports.bottom_products_by_region(wh.sales_star, wh.product_flat)

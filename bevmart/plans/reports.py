@@ -456,6 +456,31 @@ def discontinuation_candidates(star: DataFrame, products_flat: DataFrame, k: int
     )
 
 
+def bottom_products_by_region(star: DataFrame, products_flat: DataFrame, k: int = 3) -> DataFrame:
+    """The k catalogue products with the fewest units in each known region
+    with sales of known products, unsold products counting 0 (ties by smaller
+    key): where a product is weak.
+
+    Every region is paired with the whole catalogue by exploding the
+    catalogue's key list, which has a fixed size, onto each region's row.
+    """
+    sold = star.where((F.col("region") != UNKNOWN) & (F.col("product_key") != UNKNOWN_KEY)).groupBy(
+        "region", "product_key").agg(F.sum("quantity").alias("units"), F.sum("amount").alias("amount"))
+    catalogue = products_flat.where(F.col("product_key") != UNKNOWN_KEY)
+    keys = catalogue.agg(F.collect_list("product_key").alias("__keys"))
+    regions = sold.select("region").distinct()
+    pairs = with_scalars(regions, keys).select("region", F.explode("__keys").alias("product_key"))
+    full = pairs.join(sold, ["region", "product_key"], "left").select(
+        "region", "product_key",
+        F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
+        F.coalesce("amount", F.lit(0)).cast("decimal(38,2)").alias("amount"),
+    )
+    worst = top_k(full, [F.col("units").asc(), F.col("product_key").asc()], k, by=["region"])
+    names = reference_table(catalogue.select("product_key", "name", "category"))
+    return worst.join(names, "product_key", "left").select(
+        "region", "position", "product_key", "name", "category", "units", "amount")
+
+
 def top_products_by_region(star: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
     """The k best-selling known products by amount in each known region."""
     agg = star.where((F.col("region") != UNKNOWN) & (F.col("product_key") != UNKNOWN_KEY)).groupBy(

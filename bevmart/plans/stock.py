@@ -35,3 +35,14 @@ def stock_entries_by_category_year(fact_stock: DataFrame, products_flat: DataFra
             F.count_distinct(F.when(F.col("product_key") != UNKNOWN_KEY, F.col("product_key"))).alias("products"),
         )
     )
+
+
+def stock_entries_by_depot_month(fact_stock: DataFrame) -> DataFrame:
+    """Entries, units and distinct known products per depot and month; the
+    depot is the first folder of the stock file's name."""
+    depot = F.when(F.instr("file_name", "/") > 0, F.substring_index("file_name", "/", 1)).otherwise(F.lit(UNKNOWN))
+    return fact_stock.groupBy(depot.alias("depot"), month_start("movement_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.count_distinct(F.when(F.col("product_key") != UNKNOWN_KEY, F.col("product_key"))).alias("products"),
+    )

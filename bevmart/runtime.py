@@ -59,9 +59,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Largest dimension (in rows) joined by broadcast; bigger ones are joined by
-# a shuffle join, where adaptive execution splits skewed keys.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest dimension (in rows) joined by broadcast. Only the few columns a
+# join needs are shipped (tens of bytes a row), so this bounds a broadcast to
+# tens of megabytes; bigger dimensions are joined by a shuffle join, where
+# adaptive execution splits skewed keys.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
