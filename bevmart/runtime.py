@@ -66,16 +66,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Materialize a dimension once and broadcast it only if its row count,
     measured on the materialized rows, is at most ``max_rows``.
 
     The dimension is checkpointed into the shared folder, so it is computed
     once per job whichever join is chosen, and the count is exact rather
-    than a planner estimate.
+    than a planner estimate. ``max_rows`` defaults to ``BROADCAST_MAX_ROWS``.
     """
+    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     materialized = cut_lineage(df)
-    return F.broadcast(materialized) if materialized.count() <= max_rows else materialized
+    return F.broadcast(materialized) if materialized.count() <= limit else materialized
 
 
 def spread(df: DataFrame) -> DataFrame:
