@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bevmart.functions.dates import month_start, quarter_start
+from bevmart.functions.dates import quarter_start
 from bevmart.functions.labels import EMPLOYEE_AGE_BANDS, TENURE_BANDS, UNKNOWN, band_label, band_order
 from bevmart.operators.forecast import Z_95, ses_forecast
 from bevmart.operators.keys import UNKNOWN_KEY
@@ -41,11 +41,6 @@ YEARS = [2006, 2007, 2008, 2009]
 
 # --- shared pieces ---------------------------------------------------------------
 
-def _sum(c: str, t: str | None = None) -> Column:
-    s = F.sum(c)
-    return s.cast(t) if t else s
-
-
 def _sum0(c: str, t: str) -> Column:
     """Sum of the non-null values, 0 when there are none."""
     return F.coalesce(F.sum(c), F.lit(0)).cast(t)

@@ -113,24 +113,22 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the executors' Python workers.
+    """Make this package importable in a local session's Python workers.
 
     Operators that run Python on executors (workbook decoding, per-series
-    model fits) pickle references to this package's functions. The package
-    is zipped once per application into the shared checkpoint folder and
-    added with ``addPyFile``; a cluster that already installs the package
-    loses nothing by it.
+    model fits) pickle references to this package's functions. On a cluster
+    the package is part of the deployment (``--py-files`` or an installed
+    wheel). In a local session started from another folder the workers may
+    not find it, so the package is zipped once per application into the
+    checkpoint folder and added with ``addPyFile``.
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target_dir = fresh_folder(spark, "pyfiles")
-    local_dir = target_dir[len("file:"):] if target_dir.startswith("file:") else None
-    if local_dir is None:
-        # Non-local shared storage: build the archive locally, ship it from there.
-        local_dir = tempfile.mkdtemp(prefix="bevmart-pyfiles-")
+    target = fresh_folder(spark, "pyfiles")
+    local_dir = target[len("file:"):] if target.startswith("file:") else target
     os.makedirs(local_dir, exist_ok=True)
     archive = os.path.join(local_dir, "bevmart.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:

@@ -17,9 +17,6 @@ from bevmart.functions.dates import serial_to_date
 from bevmart.runtime import ship_package
 from bevmart.sources.xlsx import sheet_rows
 
-# Staged staff rows: text kept as delivered, serials as dates.
-STAFF_COLUMNS = "employee_id BIGINT, full_name STRING, gender STRING, birth_date DATE, hire_date DATE"
-
 # Decoded sheet cells before typing, one column per header of the sheet.
 STAFF_SHEET_COLUMNS = ["employee_id", "full_name", "gender", "birth_serial", "hire_serial"]
 _DECODED = "employee_id DOUBLE, full_name STRING, gender STRING, birth_serial DOUBLE, hire_serial DOUBLE"

@@ -8,7 +8,10 @@ committed batches) or a ``foreachBatch`` writer that is idempotent per batch
 id, so a batch replayed after a failure writes the same files again.
 
 The dimensions a stream needs (customers, employees, products, prices) are
-static DataFrames joined to each micro-batch.
+static DataFrames joined to each micro-batch; they are evaluated again for
+every batch, so pass stored or materialized tables (the written dimension
+tables, or ``Warehouse.customers_for_join``), never a plan that re-parses the
+raw feeds.
 """
 
 from __future__ import annotations
