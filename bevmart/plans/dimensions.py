@@ -91,58 +91,85 @@ def dim_employee(staff_sheet: DataFrame, check: bool = True) -> DataFrame:
     return add_unknown_member(dim, "employee_key", {"name": UNKNOWN, "gender": UNKNOWN})
 
 
+def _catalog_keys(catalog: DataFrame, check: bool = True) -> DataFrame:
+    """One pass over the distinct catalogue rows: cleaned category and
+    container, the category key (rank of the category name) and the
+    presentation key (rank of the volume and container pair).
+
+    Rows without a valid category or presentation sort after every valid one,
+    so they never shift the numbering, and get a NULL key. The catalogue is a
+    fixed-size reference table, so these windows are tiny.
+    """
+    rows = catalog.distinct()
+    if check:
+        rows = require_unique(rows, "product_id", "product catalogue")
+    cleaned = rows.select(
+        "product_id",
+        F.trim("name").alias("name"),
+        clean_category("category").alias("category"),
+        "volume_cm3",
+        clean_container("container").alias("container"),
+    )
+    has_pres = F.col("volume_cm3").isNotNull() & F.col("container").isNotNull()
+    by_category = Window.orderBy(F.col("category").asc_nulls_last())
+    by_pres = Window.orderBy((~has_pres).asc(), F.col("volume_cm3").asc(), F.col("container").asc())
+    return cleaned.select(
+        "*",
+        F.when(F.col("category").isNotNull(), F.dense_rank().over(by_category)).cast("int").alias("category_key"),
+        F.when(has_pres, F.dense_rank().over(by_pres)).cast("int").alias("presentation_key"),
+    )
+
+
 def dim_category(catalog: DataFrame) -> DataFrame:
     """Distinct cleaned categories of the catalogue, numbered by name from 1."""
-    names = catalog.select(clean_category("category").alias("category")).where(F.col("category").isNotNull()).distinct()
-    # The catalogue is a fixed-size reference table, so this window is tiny.
-    return names.select(
-        F.row_number().over(Window.orderBy("category")).cast("int").alias("category_key"), "category"
+    return (
+        _catalog_keys(catalog, check=False)
+        .where(F.col("category_key").isNotNull())
+        .select("category_key", "category")
+        .distinct()
     )
 
 
 def dim_presentation(catalog: DataFrame) -> DataFrame:
     """Distinct (volume, container) pairs, numbered by volume then container."""
-    pairs = (
-        catalog.select("volume_cm3", clean_container("container").alias("container"))
-        .where(F.col("volume_cm3").isNotNull() & F.col("container").isNotNull())
+    return (
+        _catalog_keys(catalog, check=False)
+        .where(F.col("presentation_key").isNotNull())
+        .select("presentation_key", "volume_cm3", "container")
         .distinct()
     )
-    return pairs.select(
-        F.row_number().over(Window.orderBy("volume_cm3", "container")).cast("int").alias("presentation_key"),
-        "volume_cm3",
-        "container",
-    )
 
 
-def dim_product(catalog: DataFrame, categories: DataFrame, presentations: DataFrame, check: bool = True) -> DataFrame:
+def dim_product(catalog: DataFrame, check: bool = True) -> DataFrame:
     """Products with keys into category and presentation and a diet flag, plus
     the unknown member. Two different catalogue rows for one id stop the load."""
-    rows = catalog.distinct()
-    if check:
-        rows = require_unique(rows, "product_id", "product catalogue")
-    cleaned = rows.select(
-        "product_id",
-        F.trim("name").alias("name"),
-        clean_category("category").alias("__cat"),
-        "volume_cm3",
-        clean_container("container").alias("__cont"),
+    dim = _catalog_keys(catalog, check).select(
+        F.col("product_id").alias("product_key"),
+        "name",
+        "category_key",
+        "presentation_key",
+        is_diet("name").alias("is_diet"),
     )
-    cats = reference_table(categories.select(F.col("category").alias("__cat"), "category_key"))
-    pres = reference_table(
-        presentations.select(F.col("volume_cm3").alias("__vol"), F.col("container").alias("__cont2"), "presentation_key")
+    return add_unknown_member(dim, "product_key", {"name": UNKNOWN})
+
+
+def product_flat(catalog: DataFrame, check: bool = True) -> DataFrame:
+    """The flattened product straight from the catalogue, in the same pass
+    that numbers its keys (see ``flatten_product``)."""
+    keyed = _catalog_keys(catalog, check).select(
+        F.col("product_id").alias("product_key"),
+        "name",
+        F.coalesce(F.when(F.col("category_key").isNotNull(), F.col("category")), F.lit(UNKNOWN)).alias("category"),
+        F.when(F.col("presentation_key").isNotNull(), F.col("volume_cm3")).alias("volume_cm3"),
+        F.coalesce(F.when(F.col("presentation_key").isNotNull(), F.col("container")), F.lit(UNKNOWN)).alias("container"),
+        is_diet("name").alias("is_diet"),
     )
-    dim = (
-        cleaned.join(cats, "__cat", "left")
-        .join(pres, (F.col("volume_cm3") == F.col("__vol")) & (F.col("__cont") == F.col("__cont2")), "left")
-        .select(
-            F.col("product_id").alias("product_key"),
-            "name",
-            "category_key",
-            "presentation_key",
-            is_diet("name").alias("is_diet"),
-        )
+    unknown = keyed.sparkSession.range(1).select(
+        F.lit(-1).cast("bigint").alias("product_key"), F.lit(UNKNOWN).alias("name"), F.lit(UNKNOWN).alias("category"),
+        F.lit(None).cast("int").alias("volume_cm3"), F.lit(UNKNOWN).alias("container"),
+        F.lit(None).cast("boolean").alias("is_diet"),
     )
-    return add_unknown_member(dim, "product_key", {"name": UNKNOWN})
+    return keyed.unionByName(unknown)
 
 
 def flatten_product(products: DataFrame, categories: DataFrame, presentations: DataFrame) -> DataFrame:

@@ -80,13 +80,11 @@ class Warehouse:
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return dims.dim_product(
-            self.sources.product_catalog, self.dim_category, self.dim_presentation, check=self.check_unique
-        )
+        return dims.dim_product(self.sources.product_catalog, check=self.check_unique)
 
     @cached_property
     def product_flat(self) -> DataFrame:
-        return dims.flatten_product(self.dim_product, self.dim_category, self.dim_presentation)
+        return dims.product_flat(self.sources.product_catalog, check=self.check_unique)
 
     @cached_property
     def price_intervals(self) -> DataFrame:
