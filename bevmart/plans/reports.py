@@ -78,6 +78,13 @@ def _zero_filled(spine: DataFrame, agg: DataFrame, on: list[str], zero_cols: dic
 
 # --- time ------------------------------------------------------------------------
 
+def sales_over_time(star: DataFrame, grain: str = "month", by: list[str] | None = None) -> DataFrame:
+    """Lines, units, amount and liters per period (``month``, ``quarter`` or
+    ``year``) and any breakdown columns of the star; dated lines only."""
+    period = F.trunc("sale_date", grain).alias("period_start")
+    return dated(star).groupBy(period, *(by or [])).agg(*_measures())
+
+
 def monthly_sales(star: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
     """Lines, units, amount and liters per month, every month of the period,
     0 for a month without sales."""

@@ -107,3 +107,13 @@ def test_seasonality_is_detected_and_forecast(spark):
     out = seasonal_forecast(df, ["k"], horizon=3).orderBy("horizon").collect()
     assert [r["month"] for r in out] == [dt.date(2010, 1, 1), dt.date(2010, 2, 1), dt.date(2010, 3, 1)]
     assert out[0]["season_length"] == 12
+
+
+def test_sales_over_time_adds_up(spark, small_root):
+    from bevmart.jobs import warehouse
+    from bevmart.plans.reports import monthly_sales, sales_over_time
+
+    star = warehouse(spark, small_root).sales_star
+    by_quarter = sales_over_time(star, "quarter", ["region"]).agg(F.sum("lines").alias("n"), F.sum("amount").alias("a"))
+    by_month = monthly_sales(star, "1990-01-01", "2030-12-31").agg(F.sum("lines").alias("n"), F.sum("amount").alias("a"))
+    assert tuple(by_quarter.first()) == tuple(by_month.first())
