@@ -32,6 +32,11 @@ def _star(spark: SparkSession, root: str) -> DataFrame:
     return warehouse(spark, root).sales_star
 
 
+def _product_star(spark: SparkSession, root: str) -> DataFrame:
+    """The narrower star for reports that read only product, price and time."""
+    return warehouse(spark, root).product_sales
+
+
 def _written(spark: SparkSession, name: str, df: DataFrame, columns: list[str] | None = None,
              partition_by: list[str] | None = None) -> DataFrame:
     path = fresh_folder(spark, name)
@@ -179,7 +184,7 @@ def stock_entries_by_category_year(spark: SparkSession, root: str) -> DataFrame:
 # --- reports -------------------------------------------------------------------------------
 
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
-    return reports.monthly_sales(_star(spark, root))
+    return reports.monthly_sales(_product_star(spark, root))
 
 
 def quarterly_sales_by_customer_type(spark: SparkSession, root: str) -> DataFrame:
@@ -191,33 +196,33 @@ def yearly_region_category_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def liters_vs_units(spark: SparkSession, root: str) -> DataFrame:
-    return reports.liters_vs_units(_star(spark, root))
+    return reports.liters_vs_units(_product_star(spark, root))
 
 
 def liters_units_correlation(spark: SparkSession, root: str) -> DataFrame:
-    return reports.liters_units_correlation(_star(spark, root))
+    return reports.liters_units_correlation(_product_star(spark, root))
 
 
 def seasonality_index(spark: SparkSession, root: str) -> DataFrame:
-    return reports.seasonality_index(_star(spark, root))
+    return reports.seasonality_index(_product_star(spark, root))
 
 
 def seasonality_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return reports.seasonality_by_category(_star(spark, root))
+    return reports.seasonality_by_category(_product_star(spark, root))
 
 
 def category_peak_months(spark: SparkSession, root: str) -> DataFrame:
-    return reports.category_peak_months(_star(spark, root))
+    return reports.category_peak_months(_product_star(spark, root))
 
 
 def sales_by_weekday(spark: SparkSession, root: str) -> DataFrame:
     wh = warehouse(spark, root)
-    return reports.sales_by_weekday(wh.sales_star, wh.dim_date())
+    return reports.sales_by_weekday(wh.product_sales, wh.dim_date())
 
 
 def presentation_mix(spark: SparkSession, root: str) -> DataFrame:
     wh = warehouse(spark, root)
-    return reports.presentation_mix(wh.sales_star, wh.product_flat)
+    return reports.presentation_mix(wh.product_sales, wh.product_flat)
 
 
 def customer_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -287,12 +292,12 @@ def category_mix_by_region(spark: SparkSession, root: str) -> DataFrame:
 
 def product_sales_ranking(spark: SparkSession, root: str) -> DataFrame:
     wh = warehouse(spark, root)
-    return reports.product_sales_ranking(wh.sales_star, wh.product_flat)
+    return reports.product_sales_ranking(wh.product_sales, wh.product_flat)
 
 
 def discontinuation_candidates(spark: SparkSession, root: str) -> DataFrame:
     wh = warehouse(spark, root)
-    return reports.discontinuation_candidates(wh.sales_star, wh.product_flat)
+    return reports.discontinuation_candidates(wh.product_sales, wh.product_flat)
 
 
 def top_products_by_region(spark: SparkSession, root: str) -> DataFrame:
@@ -301,15 +306,15 @@ def top_products_by_region(spark: SparkSession, root: str) -> DataFrame:
 
 
 def diet_trend(spark: SparkSession, root: str) -> DataFrame:
-    return reports.diet_trend(_star(spark, root))
+    return reports.diet_trend(_product_star(spark, root))
 
 
 def container_trend(spark: SparkSession, root: str) -> DataFrame:
-    return reports.container_trend(_star(spark, root))
+    return reports.container_trend(_product_star(spark, root))
 
 
 def category_yoy_change(spark: SparkSession, root: str) -> DataFrame:
-    return reports.category_yoy_change(_star(spark, root))
+    return reports.category_yoy_change(_product_star(spark, root))
 
 
 def approx_active_customers_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -317,15 +322,15 @@ def approx_active_customers_monthly(spark: SparkSession, root: str) -> DataFrame
 
 
 def approx_line_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return reports.approx_line_amount_quantiles(_star(spark, root))
+    return reports.approx_line_amount_quantiles(_product_star(spark, root))
 
 
 def forecast_total_sales(spark: SparkSession, root: str) -> DataFrame:
-    return reports.forecast_total_sales(_star(spark, root))
+    return reports.forecast_total_sales(_product_star(spark, root))
 
 
 def forecast_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return reports.forecast_by_category(_star(spark, root))
+    return reports.forecast_by_category(_product_star(spark, root))
 
 
 def forecast_by_region_category(spark: SparkSession, root: str) -> DataFrame:
@@ -333,7 +338,7 @@ def forecast_by_region_category(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_seasonal_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return reports.forecast_seasonal_by_category(_star(spark, root))
+    return reports.forecast_seasonal_by_category(_product_star(spark, root))
 
 
 def bottom_products_by_region(spark: SparkSession, root: str) -> DataFrame:

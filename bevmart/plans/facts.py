@@ -9,7 +9,7 @@ row is filtered, so the fact has exactly as many rows as the sources.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bevmart.functions.dates import completed_years, date_key, month_start
@@ -32,6 +32,18 @@ SALES_STAR_COLUMNS = [
 
 FACT_STOCK_COLUMNS = ["file_name", "line_no", "date_key", "movement_date", "year", "product_key", "quantity"]
 
+def line_amount(quantity: str, unit_price: str) -> Column:
+    """Quantity times the unit price in force, DECIMAL(18,2); NULL if either is NULL."""
+    return (F.col(quantity) * F.col(unit_price)).cast("decimal(18,2)")
+
+
+def line_liters(quantity: str, volume_cm3: str) -> Column:
+    """Quantity times the volume in cm3, in liters as DECIMAL(18,3), exact
+    (an integer scaled by 1/1000); NULL if either is NULL."""
+    units_cm3 = (F.col(quantity) * F.col(volume_cm3)).cast("decimal(20,0)")
+    return (units_cm3 * F.lit(0.001).cast("decimal(4,3)")).cast("decimal(18,3)")
+
+
 HISTORY = "history"
 CURRENT = "current"
 
@@ -78,12 +90,11 @@ def resolve_sale_lines(
 ) -> DataFrame:
     """Every fact and star column for sale lines in the common layout.
 
-    ``customers`` and ``employees`` are the dimensions (with -1 rows);
-    ``products_flat`` is the flattened product; ``intervals`` the price
-    intervals. The customer and employee joins are left to the planner,
-    which broadcasts them when their measured size is small and shuffles
-    otherwise; the product and price tables have a fixed size and are
-    broadcast.
+    ``customers`` and ``employees`` are the dimensions (with -1 rows), as
+    materialized and size-checked by ``Warehouse.customers_for_join`` (a
+    broadcast hint when small, a shuffle join otherwise); ``products_flat``
+    is the flattened product and ``intervals`` the price intervals, both of
+    fixed size and broadcast.
     """
     s = lookup_key(
         lines, "customer_id", customers, "customer_key", "customer_key",
@@ -115,10 +126,8 @@ def resolve_sale_lines(
         "product_key",
         qty.alias("quantity"),
         F.col("unit_price").cast("decimal(18,2)").alias("unit_price"),
-        (qty * F.col("unit_price")).cast("decimal(18,2)").alias("amount"),
-        ((qty * F.col("__volume")).cast("decimal(20,0)") * F.lit(0.001).cast("decimal(4,3)"))
-        .cast("decimal(18,3)")
-        .alias("liters"),
+        line_amount("quantity", "unit_price").alias("amount"),
+        line_liters("quantity", "__volume").alias("liters"),
         customer_age.alias("customer_age"),
         completed_years("__e_birth", "sale_date").alias("employee_age"),
         completed_years("__e_hire", "sale_date").alias("employee_tenure"),
@@ -134,6 +143,43 @@ def resolve_sale_lines(
     )
 
 
+PRODUCT_SALES_COLUMNS = [
+    "source_system", "order_id", "sale_date", "month", "year", "product_key", "category", "container", "is_diet",
+    "quantity", "unit_price", "amount", "liters",
+]
+
+
+def resolve_product_lines(lines: DataFrame, products_flat: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Sale lines resolved against products and prices only.
+
+    Product key, price, amount and liters are computed exactly as in
+    ``resolve_sale_lines``; customer and salesperson are not looked up. Reports
+    that use no customer or salesperson attribute read this narrower star and
+    skip those dimensions altogether.
+    """
+    s = lookup_key(
+        lines, "product_id", reference_table(products_flat), "product_key", "product_key",
+        {"volume_cm3": "__volume", "category": "__category", "container": "__container", "is_diet": "is_diet"},
+    )
+    s = price_asof(s, intervals, "product_key", "sale_date", "unit_price")
+    qty = F.col("quantity")
+    return s.select(
+        "source_system",
+        "order_id",
+        "sale_date",
+        month_start("sale_date").alias("month"),
+        F.year("sale_date").alias("year"),
+        "product_key",
+        or_unknown("__category").alias("category"),
+        or_unknown("__container").alias("container"),
+        "is_diet",
+        qty.alias("quantity"),
+        F.col("unit_price").cast("decimal(18,2)").alias("unit_price"),
+        line_amount("quantity", "unit_price").alias("amount"),
+        line_liters("quantity", "__volume").alias("liters"),
+    )
+
+
 def fact_sales(resolved: DataFrame) -> DataFrame:
     return resolved.select(*FACT_SALES_COLUMNS)
 

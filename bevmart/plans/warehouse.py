@@ -132,6 +132,12 @@ class Warehouse:
     def resolved_sales(self) -> DataFrame:
         return self.resolve(self.sale_lines)
 
+    @cached_property
+    def product_sales(self) -> DataFrame:
+        """Sale lines with product, price, amount and liters only, for reports
+        that need no customer or salesperson attribute."""
+        return facts.resolve_product_lines(self.sale_lines, self.product_flat, self.price_intervals)
+
     @cached_property
     def fact_sales(self) -> DataFrame:
         return facts.fact_sales(self.resolved_sales)

@@ -23,7 +23,14 @@ from pyspark.sql.streaming import StreamingQuery
 from bevmart.functions.labels import UNKNOWN
 from bevmart.operators.asof import price_asof
 from bevmart.operators.keys import add_unknown_member, lookup_key
-from bevmart.plans.facts import FACT_SALES_COLUMNS, FACT_STOCK_COLUMNS, current_lines, fact_stock, resolve_sale_lines
+from bevmart.plans.facts import (
+    FACT_SALES_COLUMNS,
+    FACT_STOCK_COLUMNS,
+    current_lines,
+    fact_stock,
+    line_amount,
+    resolve_sale_lines,
+)
 from bevmart.runtime import reference_table
 from bevmart.sources.customer_xml import classify_customer_docs
 from bevmart.sources.raw import raw_schema
@@ -86,7 +93,7 @@ def daily_sales_stream(bills: DataFrame, products: DataFrame, intervals: DataFra
     lines = current_lines(bills).where(F.col("sale_date").isNotNull())
     keyed = lookup_key(lines, "product_id", reference_table(products), "product_key", "product_key")
     priced = price_asof(keyed, intervals, "product_key", "sale_date", "unit_price")
-    amount = (F.col("quantity") * F.col("unit_price")).cast("decimal(18,2)")
+    amount = line_amount("quantity", "unit_price")
     return priced.groupBy("sale_date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
