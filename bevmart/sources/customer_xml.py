@@ -125,13 +125,14 @@ def quarantine_customer_docs(feed: DataFrame) -> DataFrame:
 def read_customer_xml_files(spark: SparkSession, path: str) -> DataFrame:
     """Read ``<customer>`` elements from XML files with the declared layout.
 
-    One record per customer element whatever the wrapping root; the nested
-    address becomes flat columns and the same cleaning rules as for the feed
+    Every file under ``path``, at any depth, is read; one record per customer
+    element whatever the wrapping root; the nested address becomes flat columns and the same cleaning rules as for the feed
     apply. Records that are not well-formed or lack a valid id are left out.
     """
     raw = (
         spark.read.format("xml")
         .option("rowTag", "customer")
+        .option("recursiveFileLookup", "true")
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .schema(WITH_CORRUPT)

@@ -191,3 +191,43 @@ def test_staff_workbook_rows(spark):
     staff = read_source(spark, tables("odd"), "staff_sheet")
     out = read_staff_workbook(staff)
     assert out.count() == staff.where("employee_id IS NOT NULL").count()
+
+
+def test_customer_xml_files_round_trip(spark, scratch):
+    # Made-up customer files: two documents in one file under a wrapping root,
+    # one in another, one without an id (left out).
+    from bevmart.sources.customer_xml import read_customer_xml_files
+
+    os.makedirs(os.path.join(scratch, "a"))
+    with open(os.path.join(scratch, "a", "part1.xml"), "w", encoding="utf-8") as f:
+        f.write('<customers>\n<customer id="5"><name> Zoë &amp; Co </name><type>w</type>'
+                '<birthDate>1970-02-28</birthDate><address><street>1 Elm</street><city>Olton</city>'
+                '<geoId>4</geoId></address></customer>\n'
+                '<customer id="6">\n  <name>Six</name>\n  <type>Retail</type>\n</customer>\n</customers>\n')
+    with open(os.path.join(scratch, "part2.xml"), "w", encoding="utf-8") as f:
+        f.write('<customers><customer id="7"><name>Seven</name><birthDate>2001-02-29</birthDate></customer>'
+                '<customer><name>no id</name></customer></customers>')
+    got = sorted(tuple(r) for r in read_customer_xml_files(spark, scratch).collect())
+    assert got == [
+        (5, "Zoë & Co", "W", dt.date(1970, 2, 28), "1 Elm", "Olton", 4),
+        (6, "Six", None, None, None, None, None),
+        (7, "Seven", None, None, None, None, None),
+    ]
+
+
+def test_ranged_jdbc_read_loses_and_doubles_nothing(spark):
+    # A made-up sales table in an in-memory Derby database inside the JVM.
+    import uuid
+
+    from bevmart.sources.jdbc import read_jdbc_ranged
+
+    rows = [(i % 50 if i % 7 else None, dt.date(2006, 1, 1 + i % 28), i % 3) for i in range(300)]
+    rows += rows[:20]
+    df = spark.createDataFrame(rows, "ORDER_ID long, SALE_DATE date, QUANTITY long")
+    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex[:8]}"
+    df.write.format("jdbc").option("url", f"{url};create=true").option("dbtable", "SALES").save()
+    schema = "order_id BIGINT, sale_date DATE, quantity BIGINT"
+    for parts, bounds in ((1, None), (4, (10, 20)), (7, (-100, 1000)), (3, None)):
+        out = read_jdbc_ranged(spark, url, "SALES", schema, "order_id", parts, bounds=bounds)
+        assert out.columns == ["order_id", "sale_date", "quantity"]
+        assert sorted(map(tuple, out.collect()), key=str) == sorted(rows, key=str)
