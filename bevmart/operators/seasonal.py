@@ -2,9 +2,10 @@
 
 Additive Holt-Winters (level, trend and season, the ETS(A,A,A) model that
 dashboard forecasts use), fitted per series by a grid search over the
-smoothing weights. The season length is the lag with the strongest
-autocorrelation of the de-trended series, when it is significant; otherwise
-the series has no season and the model reduces to Holt's linear trend.
+smoothing weights. The season length is the lag where the autocorrelation of
+the de-trended series peaks highest, when that peak is significant;
+otherwise the series has no season and the model reduces to Holt's linear
+trend.
 
 Each series is a bounded array of months, so every group holds at most a few
 dozen points: Spark groups the series and a numpy fit runs per group in
@@ -31,8 +32,10 @@ TREND_GRID = (0.0, 0.05, 0.1, 0.2)
 
 
 def detect_season(y: np.ndarray, max_lag: int | None = None) -> int:
-    """Season length with the largest significant autocorrelation of the
-    de-trended series; 1 when none stands out."""
+    """Season length: the lag whose autocorrelation of the de-trended series
+    is a local peak, significant, and the highest such peak; 1 when there is
+    none. Requiring a peak keeps the slow decay of a persistent series (high
+    correlation at lags 1, 2, 3, ...) from passing for a short season."""
     n = len(y)
     if n < 8:
         return 1
@@ -42,15 +45,15 @@ def detect_season(y: np.ndarray, max_lag: int | None = None) -> int:
     denom = float(np.dot(r, r))
     if denom <= 1e-12 * max(1.0, float(np.dot(y, y))):
         return 1
-    best_lag, best_acf = 1, 0.0
-    top = max_lag or n // 2
+    top = min(max_lag or n // 2, n // 2)
+    acf = {lag: float(np.dot(r[lag:], r[:-lag])) / denom for lag in range(1, top + 2) if lag < n}
+    threshold = 2.0 / np.sqrt(n)
+    best_lag, best_acf = 1, threshold
     for lag in range(2, top + 1):
-        if 2 * lag > n:
-            break
-        acf = float(np.dot(r[lag:], r[:-lag])) / denom
-        if acf > best_acf:
-            best_lag, best_acf = lag, acf
-    return best_lag if best_acf > 2.0 / np.sqrt(n) else 1
+        peak = acf[lag] > acf[lag - 1] and acf[lag] >= acf.get(lag + 1, -1.0)
+        if peak and acf[lag] > best_acf:
+            best_lag, best_acf = lag, acf[lag]
+    return best_lag
 
 
 def _fit(y: np.ndarray, m: int, alpha: float, beta: float, gamma: float):
