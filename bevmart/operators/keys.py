@@ -45,3 +45,17 @@ def lookup_key(fact: DataFrame, id_col: str, dim: DataFrame, dim_key: str, out:
     side = dim.select(F.col(dim_key).alias("__k"), *[F.col(c).alias(a) for c, a in attributes.items()])
     joined = fact.join(side, fact[id_col] == side["__k"], "left")
     return joined.withColumn(out, F.coalesce(F.col("__k"), F.lit(UNKNOWN_KEY).cast("bigint"))).drop("__k")
+
+
+def uniqueness_check(df: DataFrame, key: str, what: str, flag: str = "__unique_ok") -> DataFrame:
+    """A one-row frame whose ``flag`` column is true, or whose evaluation
+    fails when ``key`` repeats in ``df``. Attached with a filter on ``flag``,
+    it makes a plan fail on the same data a dimension build fails on."""
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    worst = per_key.agg(F.max("__n").alias("__max"))
+    return worst.select(
+        F.when(F.coalesce(F.col("__max"), F.lit(0)) > 1,
+               F.raise_error(F.lit(f"{what}: an id has conflicting rows")).cast("boolean"))
+        .otherwise(F.lit(True))
+        .alias(flag)
+    )

@@ -52,7 +52,7 @@ def test_top_k_and_shares(spark):
     assert all(math.isclose(r["t"], 1.0) for r in shares)
 
 
-def _ses_reference(y, alpha=0.3, horizon=15):
+def _ses_loop(y, alpha=0.3, horizon=15):
     level, errors = y[0], []
     for v in y[1:]:
         e = v - level
@@ -73,7 +73,7 @@ def test_ses_forecast_matches_loop(spark, values):
     series = spark.createDataFrame([(months, values)], "months array<date>, values array<double>")
     got = sorted((r["horizon"], r["forecast"], r["lower"], r["upper"], r["sigma"])
                  for r in ses_forecast(series, []).collect())
-    for g, e in zip(got, _ses_reference(values)):
+    for g, e in zip(got, _ses_loop(values)):
         assert g[0] == e[0]
         for a, b in zip(g[1:], e[1:]):
             assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
