@@ -47,15 +47,19 @@ def lookup_key(fact: DataFrame, id_col: str, dim: DataFrame, dim_key: str, out:
     return joined.withColumn(out, F.coalesce(F.col("__k"), F.lit(UNKNOWN_KEY).cast("bigint"))).drop("__k")
 
 
-def uniqueness_check(df: DataFrame, key: str, what: str, flag: str = "__unique_ok") -> DataFrame:
-    """A one-row frame whose ``flag`` column is true, or whose evaluation
-    fails when ``key`` repeats in ``df``. Attached with a filter on ``flag``,
-    it makes a plan fail on the same data a dimension build fails on."""
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    worst = per_key.agg(F.max("__n").alias("__max"))
-    return worst.select(
-        F.when(F.coalesce(F.col("__max"), F.lit(0)) > 1,
-               F.raise_error(F.lit(f"{what}: an id has conflicting rows")).cast("boolean"))
-        .otherwise(F.lit(True))
-        .alias(flag)
-    )
+def guard_unique(df: DataFrame, source: DataFrame, key: str, what: str) -> DataFrame:
+    """``df`` unchanged, except that evaluating it fails when ``key`` repeats
+    in ``source``.
+
+    The conflicting keys of ``source`` are unioned to ``df`` as rows whose
+    every column raises an error, so there are no such rows when the keys
+    are unique, and the plan fails wherever ``df``'s columns are used
+    otherwise. No join is involved.
+    """
+    conflicts = source.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
+    message = F.concat(F.lit(f"{what}: id "), F.col(key).cast("string"), F.lit(" has conflicting rows"))
+    # The condition sits inside each column too: the optimizer may evaluate
+    # pushed-down filters on these columns before the conflict filter.
+    raising = F.when(F.col("__n") > 1, F.raise_error(message))
+    failing = conflicts.select(*[raising.cast(f.dataType).alias(f.name) for f in df.schema.fields])
+    return df.unionByName(failing)

@@ -37,13 +37,6 @@ def ratio(num: Column | str, den: Column | str) -> Column:
     return F.try_divide(n.cast("double"), F.when(d != 0, d.cast("double")))
 
 
-def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate (a total, a median) to every
-    row, by a broadcast equi-join on a constant key."""
-    key = "__scalar_key"
-    return df.withColumn(key, F.lit(1)).join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key)
-
-
 def period_change(df: DataFrame, by: Sequence[str], period: str, measure: str,
                   previous_out: str, change_out: str) -> DataFrame:
     """Previous period's value and the relative change ``m / prev - 1``.
@@ -70,7 +63,8 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, by: Sequence[str] = ()
 
 
 def running_totals(df: DataFrame, order: Sequence[Column], measure: str,
-                   position: str = "position", cumulative: str = "cumulative") -> DataFrame:
+                   position: str = "position", cumulative: str = "cumulative",
+                   totals: tuple[str, str] | None = None) -> DataFrame:
     """Global position (1..n) and running sum of ``measure`` in ``order``.
 
     ``order`` must be a total order (end with a unique key). The rows are
@@ -78,7 +72,9 @@ def running_totals(df: DataFrame, order: Sequence[Column], measure: str,
     so the partition of every row is fixed. Each partition then numbers its
     own rows; the count and sum of all earlier partitions (one small row per
     partition, broadcast) are added as offsets. No step sees more than one
-    partition of rows.
+    partition of rows. ``totals``, when given, names two more columns: the
+    row count and the sum of ``measure`` over all rows, carried on every row
+    by the same offsets table.
     """
     part = "__part"
     sorted_rows = cut_lineage(df.orderBy(*order).withColumn(part, F.spark_partition_id()))
@@ -87,16 +83,25 @@ def running_totals(df: DataFrame, order: Sequence[Column], measure: str,
         "__lsum", F.sum(measure).over(local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
     sums = sorted_rows.groupBy(part).agg(F.count(F.lit(1)).alias("__n"), F.sum(measure).alias("__s"))
+    # One row per partition: these windows see only as many rows as there are partitions.
     before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy(F.lit(0))
     offsets = sums.select(
         part,
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__pos0"),
         F.sum("__s").over(before).alias("__sum0"),
+        F.sum("__n").over(everything).alias("__n_all"),
+        F.sum("__s").over(everything).alias("__s_all"),
     )
     out = local.join(F.broadcast(offsets), part)
     zero = F.lit(0).cast(df.schema[measure].dataType)
+    extra = []
+    if totals:
+        extra = [F.col("__n_all").cast("bigint").alias(totals[0]),
+                 F.col("__s_all").cast(df.schema[measure].dataType).alias(totals[1])]
     return out.select(
         *[c for c in df.columns],
         (F.col("__pos0") + F.col("__lpos")).cast("bigint").alias(position),
         (F.coalesce(F.col("__sum0"), zero) + F.col("__lsum")).cast(df.schema[measure].dataType).alias(cumulative),
+        *extra,
     )

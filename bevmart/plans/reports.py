@@ -28,7 +28,6 @@ from bevmart.operators.windows import (
     running_totals,
     share_of_total,
     top_k,
-    with_scalars,
 )
 from bevmart.runtime import reference_table
 
@@ -69,8 +68,12 @@ def _measures() -> list[Column]:
 
 
 def _zero_filled(spine: DataFrame, agg: DataFrame, on: list[str], zero_cols: dict[str, str]) -> DataFrame:
-    """Left join a small generated spine to aggregated rows, 0 where missing."""
-    joined = spine.join(agg, on, "left")
+    """Left join a small generated spine to aggregated rows, 0 where missing.
+
+    ``agg`` holds at most one row per spine key (months, years, categories),
+    so its size is bounded by the spine and it is broadcast.
+    """
+    joined = spine.join(F.broadcast(agg), on, "left")
     for name, t in zero_cols.items():
         joined = joined.withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast(t))
     return joined
@@ -275,9 +278,8 @@ def retail_pareto_curve(star: DataFrame, customer_type: str = "R") -> DataFrame:
     amount, running share of the retail amount and fraction of customers."""
     amounts = retail_customer_amounts(star, customer_type)
     ranked = running_totals(amounts, [F.col("amount").desc(), F.col("customer_key").asc()], "amount",
-                            position="position", cumulative="cumulative_amount")
-    totals = amounts.agg(F.count(F.lit(1)).alias("__n"), F.sum("amount").alias("__total"))
-    return with_scalars(ranked, totals).select(
+                            position="position", cumulative="cumulative_amount", totals=("__n", "__total"))
+    return ranked.select(
         "customer_key",
         "amount",
         "position",
@@ -292,21 +294,17 @@ def retail_pareto_share(star: DataFrame, customer_type: str = "R", fraction: flo
     by amount (ties by smaller key)."""
     amounts = retail_customer_amounts(star, customer_type)
     ranked = running_totals(amounts, [F.col("amount").desc(), F.col("customer_key").asc()], "amount",
-                            position="position", cumulative="cumulative_amount")
-    totals = ranked.agg(
-        F.count(F.lit(1)).alias("retail_customers"),
-        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("retail_amount"),
-    ).withColumn("top_customers", F.ceil(F.col("retail_customers") * F.lit(fraction)).cast("bigint"))
-    top = with_scalars(ranked, totals.select("top_customers")).where(
-        F.col("position") <= F.col("top_customers")
-    ).agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("top_amount"))
-    return with_scalars(totals, top).select(
-        "retail_customers",
-        "top_customers",
-        "top_amount",
-        "retail_amount",
-        ratio("top_amount", "retail_amount").alias("top_share"),
+                            position="position", cumulative="cumulative_amount", totals=("__n", "__total"))
+    cut = F.ceil(F.col("__n") * F.lit(fraction))
+    # A global aggregate: exactly one row, also when there are no customers.
+    summary = ranked.agg(
+        F.coalesce(F.max("__n"), F.lit(0)).cast("bigint").alias("retail_customers"),
+        F.coalesce(F.max(cut), F.lit(0)).cast("bigint").alias("top_customers"),
+        F.coalesce(F.sum(F.when(F.col("position") <= cut, F.col("amount"))), F.lit(0)).cast("decimal(38,2)")
+        .alias("top_amount"),
+        F.coalesce(F.max("__total"), F.lit(0)).cast("decimal(38,2)").alias("retail_amount"),
     )
+    return summary.withColumn("top_share", ratio("top_amount", "retail_amount"))
 
 
 # --- sales force ----------------------------------------------------------------
@@ -342,7 +340,7 @@ def best_age_band_by_gender(star: DataFrame, bands=EMPLOYEE_AGE_BANDS) -> DataFr
         F.max_by(F.struct("age_band", "amount"),
                  F.struct(F.col("amount"), -band_order("age_band", bands))).alias("b")
     )
-    return best.join(totals, "gender").select(
+    return best.join(F.broadcast(totals), "gender").select(
         "gender",
         F.col("b.age_band").alias("best_band"),
         F.col("b.amount").alias("amount"),
@@ -433,7 +431,8 @@ def product_totals(star: DataFrame, products_flat: DataFrame) -> DataFrame:
         F.sum("quantity").alias("units"), F.sum("liters").alias("liters"), F.sum("amount").alias("amount")
     )
     catalogue = products_flat.where(F.col("product_key") != UNKNOWN_KEY).select("product_key", "name", "category")
-    return catalogue.join(agg, "product_key", "left").select(
+    # One row per product at most: bounded by the catalogue.
+    return catalogue.join(F.broadcast(agg), "product_key", "left").select(
         "product_key", "name", "category",
         F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
         F.coalesce("liters", F.lit(0)).cast("decimal(38,3)").alias("liters"),
@@ -450,9 +449,12 @@ def discontinuation_candidates(star: DataFrame, products_flat: DataFrame, k: int
     """The k catalogue products with the fewest units (ties by smaller key),
     with their units relative to the catalogue's median."""
     totals = product_totals(star, products_flat)
-    med = totals.agg(F.median(F.col("units").cast("double")).alias("__median"))
-    worst = top_k(totals, [F.col("units").asc(), F.col("product_key").asc()], k)
-    return with_scalars(worst, med).select(
+    # The catalogue is a fixed-size reference table: one small window for the median.
+    with_median = totals.withColumn(
+        "__median", F.median(F.col("units").cast("double")).over(Window.partitionBy(F.lit(0)))
+    )
+    worst = top_k(with_median, [F.col("units").asc(), F.col("product_key").asc()], k)
+    return worst.select(
         "position", "product_key", "name", "category", "units", "amount",
         ratio("units", "__median").alias("median_ratio"),
     )
@@ -463,24 +465,25 @@ def bottom_products_by_region(star: DataFrame, products_flat: DataFrame, k: int
     with sales of known products, unsold products counting 0 (ties by smaller
     key): where a product is weak.
 
-    Every region is paired with the whole catalogue by exploding the
-    catalogue's key list, which has a fixed size, onto each region's row.
+    The region-by-product grid comes from pivoting the sold products by
+    region, left-joining the whole catalogue on the product and unpivoting:
+    the grid is bounded by the catalogue times the regions, and no join pairs
+    rows without a key.
     """
     sold = star.where((F.col("region") != UNKNOWN) & (F.col("product_key") != UNKNOWN_KEY)).groupBy(
         "region", "product_key").agg(F.sum("quantity").alias("units"), F.sum("amount").alias("amount"))
-    catalogue = products_flat.where(F.col("product_key") != UNKNOWN_KEY)
-    keys = catalogue.agg(F.collect_list("product_key").alias("__keys"))
-    regions = sold.select("region").distinct()
-    pairs = with_scalars(regions, keys).select("region", F.explode("__keys").alias("product_key"))
-    full = pairs.join(sold, ["region", "product_key"], "left").select(
-        "region", "product_key",
-        F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
-        F.coalesce("amount", F.lit(0)).cast("decimal(38,2)").alias("amount"),
+    by_region = sold.groupBy("product_key").pivot("region").agg(F.first(F.struct("units", "amount")))
+    regions = [c for c in by_region.columns if c != "product_key"]
+    catalogue = products_flat.where(F.col("product_key") != UNKNOWN_KEY).select("product_key", "name", "category")
+    grid = catalogue.join(F.broadcast(by_region), "product_key", "left").unpivot(
+        ["product_key", "name", "category"], regions, "region", "__sold")
+    full = grid.select(
+        "region", "product_key", "name", "category",
+        F.coalesce(F.col("__sold.units"), F.lit(0)).cast("bigint").alias("units"),
+        F.coalesce(F.col("__sold.amount"), F.lit(0)).cast("decimal(38,2)").alias("amount"),
     )
     worst = top_k(full, [F.col("units").asc(), F.col("product_key").asc()], k, by=["region"])
-    names = reference_table(catalogue.select("product_key", "name", "category"))
-    return worst.join(names, "product_key", "left").select(
-        "region", "position", "product_key", "name", "category", "units", "amount")
+    return worst.select("region", "position", "product_key", "name", "category", "units", "amount")
 
 
 def top_products_by_region(star: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from bevmart.operators.asof import price_intervals
 from bevmart.plans import dimensions as dims
-from bevmart.operators.keys import uniqueness_check
-from bevmart.operators.windows import with_scalars
+from bevmart.operators.keys import guard_unique
 from bevmart.plans import facts
 from bevmart.runtime import broadcast_if_small, spread
 from bevmart.sources.customer_xml import classify_customer_docs, parse_customer_xml, quarantine_customer_docs
@@ -138,14 +137,13 @@ class Warehouse:
     def product_sales(self) -> DataFrame:
         """Sale lines with product, price, amount and liters only, for reports
         that need no customer or salesperson attribute."""
-        lines = facts.resolve_product_lines(self.sale_lines, self.product_flat, self.price_intervals)
-        if not self.check_unique:
-            return lines
-        # The star these reports stand for needs the employee dimension, which
-        # fails on conflicting staff rows; the narrow view fails on them too.
-        staff = self.sources.staff_sheet.where(F.col("employee_id").isNotNull()).distinct()
-        check = uniqueness_check(staff, "employee_id", "staff sheet", "__staff_ok")
-        return with_scalars(lines, check).where(F.col("__staff_ok")).drop("__staff_ok")
+        products = self.product_flat
+        if self.check_unique:
+            # The star these reports stand for needs the employee dimension,
+            # which fails on conflicting staff rows; the narrow view fails too.
+            staff = self.sources.staff_sheet.where(F.col("employee_id").isNotNull()).distinct()
+            products = guard_unique(products, staff, "employee_id", "staff sheet")
+        return facts.resolve_product_lines(self.sale_lines, products, self.price_intervals)
 
     @cached_property
     def fact_sales(self) -> DataFrame:
