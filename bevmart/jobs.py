@@ -19,6 +19,7 @@ from bevmart.plans.warehouse import reload_sales_year as _reload_sales_year
 from bevmart.plans.warehouse import write_table
 from bevmart.runtime import fresh_folder
 from bevmart.sources.raw import SourceTables
+from bevmart.sources.raw import read_staging
 from bevmart.sources.raw import stage_sources as _stage_sources
 from bevmart.sources.staff import read_staff_workbook as _read_staff_workbook
 
@@ -53,8 +54,11 @@ def stage_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """Build and write the six dimensions and two facts."""
-    return _load_warehouse(warehouse(spark, root), fresh_folder(spark, "warehouse"))
+    """The two load layers: land the raw sources in staging, then build and
+    write the six dimensions and two facts from the staged copies."""
+    staging = fresh_folder(spark, "staging")
+    _stage_sources(SourceTables.from_parquet(spark, root), staging)
+    return _load_warehouse(Warehouse(read_staging(spark, staging)), fresh_folder(spark, "warehouse"))
 
 
 def reload_sales_year(spark: SparkSession, root: str, year: int = 2009) -> DataFrame:
