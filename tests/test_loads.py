@@ -78,3 +78,18 @@ def test_reports_read_only_needed_columns(spark, small_root):
     plan = region_ranking(warehouse(spark, small_root).sales_star)._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.split("\n") if "history_sales.parquet" in line][0]
     assert "order_id" not in scan.split("ReadSchema:")[1]
+
+
+def test_conflicting_staff_rows_stop_the_load(spark):
+    import pytest
+
+    from tests.conftest import tables
+
+    wh = warehouse(spark, tables("odd"))
+    # Identical repeated catalogue rows are fine; two different rows for one
+    # employee id are not, and whatever needs the employee dimension fails.
+    assert wh.dim_product.count() == wh.sources.product_catalog.distinct().count() + 1
+    with pytest.raises(Exception, match="conflicting rows"):
+        wh.dim_employee.collect()
+    with pytest.raises(Exception, match="conflicting rows"):
+        wh.product_sales.agg(F.sum("quantity")).collect()
