@@ -47,8 +47,9 @@ def _run(writer, path: str | None, available_now: bool) -> StreamingQuery:
 
 
 def read_landing(spark: SparkSession, landing: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A raw table landing as Parquet files, as a stream in file arrival order."""
-    reader = spark.readStream.schema(raw_schema(table))
+    """A raw table landing as Parquet files, at any depth under ``landing``,
+    as a stream in file arrival order."""
+    reader = spark.readStream.schema(raw_schema(table)).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing)
