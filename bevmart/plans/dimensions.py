@@ -41,35 +41,49 @@ def dim_date(spark: SparkSession, start: str | dt.date, end: str | dt.date) -> D
     )
 
 
-def dim_customer(valid_docs: DataFrame, geo_areas: DataFrame) -> DataFrame:
-    """Latest valid document per customer (latest received_at, then larger
-    doc_id), typed R or W, with state and region inline, plus the unknown
-    member."""
-    latest = valid_docs.groupBy("customer_id").agg(
-        F.max_by(
-            F.struct("name", "customer_type", "birth_date", "geo_id"),
-            F.struct("received_at", "doc_id"),
-        ).alias("c")
-    )
+def denormalize_geography(customers: DataFrame, geo_areas: DataFrame, on: str = "geo_id") -> DataFrame:
+    """Copy the trimmed state and region onto each customer row (a left join
+    on the geography id; no match, or an empty name, gives NULL). Geography is
+    a fixed-size reference table and is broadcast."""
     geo = reference_table(
-        geo_areas.select(
-            F.col("geo_id").alias("__g"),
-            F.trim("state").alias("state"),
-            F.trim("region").alias("region"),
-        )
+        geo_areas.select(F.col("geo_id").alias("__g"), F.trim("state").alias("__state"),
+                         F.trim("region").alias("__region"))
+    )
+    return customers.join(geo, F.col(on) == F.col("__g"), "left").select(
+        *customers.columns,
+        F.when(F.col("__state") != "", F.col("__state")).alias("state"),
+        F.when(F.col("__region") != "", F.col("__region")).alias("region"),
     )
-    dim = latest.join(geo, F.col("c.geo_id") == F.col("__g"), "left").select(
+
+
+def customer_rows(latest: DataFrame, geo_areas: DataFrame) -> DataFrame:
+    """Customer dimension rows from ``customer_id`` and the chosen version
+    struct ``c``, with geography inline and the unknown member added."""
+    flat = latest.select(
         F.col("customer_id").alias("customer_key"),
         F.col("c.name").alias("name"),
         F.col("c.customer_type").alias("customer_type"),
         F.col("c.birth_date").alias("birth_date"),
         F.col("c.geo_id").alias("geo_id"),
-        F.when(F.col("state") != "", F.col("state")).alias("state"),
-        F.when(F.col("region") != "", F.col("region")).alias("region"),
     )
     return add_unknown_member(
-        dim, "customer_key", {"name": UNKNOWN, "customer_type": UNKNOWN, "state": UNKNOWN, "region": UNKNOWN}
+        denormalize_geography(flat, geo_areas),
+        "customer_key",
+        {"name": UNKNOWN, "customer_type": UNKNOWN, "state": UNKNOWN, "region": UNKNOWN},
+    )
+
+
+def dim_customer(valid_docs: DataFrame, geo_areas: DataFrame) -> DataFrame:
+    """Latest valid document per customer (latest received_at, then larger
+    doc_id), typed R or W, with state and region inline, plus the unknown
+    member."""
+    latest = valid_docs.groupBy("customer_id").agg(
+        F.max_by(
+            F.struct("name", "customer_type", "birth_date", "geo_id"),
+            F.struct("received_at", "doc_id"),
+        ).alias("c")
     )
+    return customer_rows(latest, geo_areas)
 
 
 def dim_employee(staff_sheet: DataFrame, check: bool = True) -> DataFrame:

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bevmart.functions.labels import UNKNOWN
 from bevmart.operators.asof import price_asof
-from bevmart.operators.keys import add_unknown_member, lookup_key
+from bevmart.operators.keys import lookup_key
+from bevmart.plans.dimensions import customer_rows
 from bevmart.plans.facts import (
     FACT_SALES_COLUMNS,
     FACT_STOCK_COLUMNS,
@@ -155,22 +155,8 @@ def upsert_customer_dimension(
     member added) as a new snapshot. Broken documents go to the quarantine
     through an exactly-once file sink.
     """
-    geo = reference_table(
-        geo_areas.select(F.col("geo_id").alias("__g"), F.trim("state").alias("state"), F.trim("region").alias("region"))
-    )
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        dim = batch.join(geo, F.col("c.geo_id") == F.col("__g"), "left").select(
-            F.col("customer_id").alias("customer_key"),
-            F.col("c.name").alias("name"),
-            F.col("c.customer_type").alias("customer_type"),
-            F.col("c.birth_date").alias("birth_date"),
-            F.col("c.geo_id").alias("geo_id"),
-            F.when(F.col("state") != "", F.col("state")).alias("state"),
-            F.when(F.col("region") != "", F.col("region")).alias("region"),
-        )
-        dim = add_unknown_member(dim, "customer_key",
-                                 {"name": UNKNOWN, "customer_type": UNKNOWN, "state": UNKNOWN, "region": UNKNOWN})
+        dim = customer_rows(batch, geo_areas)
         dim.write.mode("overwrite").parquet(f"{dim_path.rstrip('/')}/version={batch_id:012d}")
 
     merged = (

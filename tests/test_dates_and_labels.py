@@ -110,3 +110,17 @@ def test_cleaning_rules(spark):
         (None, None, None, None, True),
         ("Soda", None, "R", None, True),
     ]
+
+
+def test_clean_columns(spark):
+    from bevmart.functions.cleaning import clean_columns
+
+    # Made-up staged rows with padded, empty and unreadable values.
+    df = spark.createDataFrame([(" 12 ", " Ana ", "2004-02-29", 36367.5, " female", "x"),
+                                ("x1", "   ", "1969-02-30", None, "?", "keep")],
+                               "id string, name string, born string, hired double, gender string, other string")
+    spec = {"id": "bigint", "name": "text", "born": "iso_date", "hired": "serial_date", "gender": "gender"}
+    rows = [tuple(r) for r in clean_columns(df, spec).collect()]
+    assert rows == [(12, "Ana", D(2004, 2, 29), D(1999, 7, 26), "F", "x"), (None, None, None, None, None, "keep")]
+    with pytest.raises(ValueError):
+        clean_columns(df, {"id": "nonsense"})
