@@ -127,7 +127,7 @@ def build_fact_sales(spark: SparkSession, root: str) -> DataFrame:
     wh = warehouse(spark, root)
     fact = _written(spark, "fact_sales", wh.fact_sales, FACT_SALES_COLUMNS, ["year"])
     written = fact.count()
-    expected = wh.sale_lines.count()
+    expected = wh.raw_sale_lines.count()
     if written != expected:
         raise RuntimeError(f"fact_sales holds {written} rows for {expected} source lines")
     return fact

@@ -103,16 +103,22 @@ class Warehouse:
 
     def fact_date_range(self) -> tuple[dt.date | None, dt.date | None]:
         """Earliest and latest date of any sale or stock movement (one small aggregate)."""
-        dates = self.sale_lines.select(F.col("sale_date").alias("d")).unionByName(
+        dates = self.raw_sale_lines.select(F.col("sale_date").alias("d")).unionByName(
             self.stock_movements.select(F.col("movement_date").alias("d"))
         )
         row = dates.agg(F.min("d").alias("lo"), F.max("d").alias("hi")).first()
         return row["lo"], row["hi"]
 
     # --- facts ------------------------------------------------------------
+    @cached_property
+    def raw_sale_lines(self) -> DataFrame:
+        """Both systems' lines as read, for counts and ranges (no reshuffle)."""
+        return facts.union_sales(self.sources.history_sales, self.sources.current_bills)
+
     @cached_property
     def sale_lines(self) -> DataFrame:
-        return spread(facts.union_sales(self.sources.history_sales, self.sources.current_bills))
+        """Both systems' lines spread over all cores for the row-heavy work."""
+        return spread(self.raw_sale_lines)
 
     @cached_property
     def customers_for_join(self) -> DataFrame:
@@ -224,7 +230,7 @@ def load_warehouse(wh: Warehouse, root: str) -> DataFrame:
         out = out.unionByName(c)
     result = out.collect()
     loaded = next(r["row_count"] for r in result if r["table_name"] == "fact_sales")
-    expected = wh.sale_lines.count()
+    expected = wh.raw_sale_lines.count()
     if loaded != expected:
         raise RuntimeError(f"fact_sales holds {loaded} rows for {expected} source lines")
     return spark.createDataFrame(result, "table_name STRING, row_count BIGINT")
