@@ -93,3 +93,17 @@ def test_conflicting_staff_rows_stop_the_load(spark):
         wh.dim_employee.collect()
     with pytest.raises(Exception, match="conflicting rows"):
         wh.product_sales.agg(F.sum("quantity")).collect()
+
+
+def test_reconcile_fails_when_a_line_is_lost(spark, small_root):
+    import pytest
+
+    from bevmart.plans.quality import reconcile_sales_load
+
+    wh = warehouse(spark, small_root)
+    full = wh.resolve(wh.sale_lines, flag_fallback=True)
+    ok = {(r["source_system"], r["year"]): (r["source_rows"], r["fact_rows"]) for r in reconcile_sales_load(wh, full).collect()}
+    assert all(a == b for a, b in ok.values())
+    lost = full.where(~((F.col("source_system") == "history") & (F.col("year") == 2007) & (F.col("quantity") == 1)))
+    with pytest.raises(Exception, match="lost or added lines"):
+        reconcile_sales_load(wh, lost).collect()
