@@ -344,6 +344,11 @@ def category_mix_by_region(spark: SparkSession, root: str) -> DataFrame:
     return reports.category_mix_by_region(_star(spark, root))
 
 
+def category_share_trend_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Each category's yearly share of a region's amount and its change."""
+    return reports.category_share_trend_by_region(_star(spark, root))
+
+
 def product_sales_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Every catalogue product's units, liters and amount, ranked."""
     wh = warehouse(spark, root)

@@ -425,6 +425,21 @@ def category_mix_by_region(star: DataFrame) -> DataFrame:
         "share_gap", F.col("region_share") - F.col("overall_share"))
 
 
+def category_share_trend_by_region(star: DataFrame, years: list[int] = YEARS) -> DataFrame:
+    """Each category's share of a region's yearly amount, every year of the
+    period for every region and category pair with dated sales, and the
+    change in share (in share points) from the previous year."""
+    d = dated(star)
+    agg = d.groupBy("region", "category", "year").agg(_sum0("amount", "decimal(38,2)").alias("amount"))
+    spine = d.select("region", "category").distinct().select(
+        "region", "category", F.explode(F.array(*[F.lit(y) for y in years])).alias("year"))
+    full = _zero_filled(spine, agg, ["region", "category", "year"], {"amount": "decimal(38,2)"})
+    full = share_of_total(full, ["region", "year"], "amount", "share")
+    prev = F.lag("share").over(Window.partitionBy("region", "category").orderBy("year"))
+    return full.select("region", "category", F.col("year").cast("int"), "amount", "share",
+                       (F.col("share") - prev).alias("share_change"))
+
+
 def product_totals(star: DataFrame, products_flat: DataFrame) -> DataFrame:
     """Every catalogue product (not -1) with its units, liters and amount, 0 if unsold."""
     agg = star.where(F.col("product_key") != UNKNOWN_KEY).groupBy("product_key").agg(
