@@ -44,7 +44,9 @@ def lookup_key(fact: DataFrame, id_col: str, dim: DataFrame, dim_key: str, out:
     attributes = attributes or {}
     side = dim.select(F.col(dim_key).alias("__k"), *[F.col(c).alias(a) for c, a in attributes.items()])
     joined = fact.join(side, fact[id_col] == side["__k"], "left")
-    return joined.withColumn(out, F.coalesce(F.col("__k"), F.lit(UNKNOWN_KEY).cast("bigint"))).drop("__k")
+    resolved = F.coalesce(F.col("__k"), F.lit(UNKNOWN_KEY).cast("bigint")).alias(out)
+    kept = [F.col(c) for c in fact.columns if c != out]
+    return joined.select(*kept, resolved, *[F.col(a) for a in attributes.values()])
 
 
 def guard_unique(df: DataFrame, source: DataFrame, key: str, what: str) -> DataFrame:
