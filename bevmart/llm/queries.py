@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bevmart.llm import licenses, mixing, sharding
+from bevmart.llm import licenses, lines, mixing, sharding, simhash, warc
 from bevmart.llm.common import table
 
 
@@ -16,6 +16,24 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
                        (F.col("copies") * F.col("size")).alias("taken"))
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, digest and record type of each page, read back from the archives written of all pages."""
+    return warc.archived(table(spark, folder, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's line counts and the checksum of what stays of it when lines of five documents or more go."""
+    kept = lines.drop_common_lines(table(spark, folder, "documents"), min_chars=40, min_docs=5)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of each document, over runs of four words and up to four bits apart."""
+    found = simhash.near_duplicates(table(spark, folder, "documents"), words=4, distance=4)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents shuffled into 16 shards whose row counts differ by one at most."""
     placed = sharding.shard_documents(table(spark, folder, "documents"), shards=16)
