@@ -49,3 +49,18 @@ def numbered(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
         *[F.col("row").getField(c).alias(c) for c in df.columns if c != name],
         (F.col("first") + F.col("place")).alias(name),
     )
+
+
+def write_files(contents: DataFrame, folder: str, ending: bytes) -> None:
+    """Write each row of ``contents``, one binary column, as a file of its own below ``folder``.
+
+    All contents end with the same ``ending``. Spark's text writer puts the
+    bytes of a row into a file as they are, and the line separator after them.
+    With one row a file and ``ending`` as separator, it writes binary files to
+    any file system that Spark reaches, and guards them against lost and
+    repeated tasks.
+    """
+    column = contents.columns[0]
+    body = F.substring(column, F.lit(1), F.octet_length(column) - len(ending))
+    contents.select(body.cast("string")).write.option("encoding", "ISO-8859-1").option(
+        "lineSep", ending.decode("latin-1")).option("maxRecordsPerFile", 1).text(folder)

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bevmart.llm import licenses, lines, mixing, sharding, simhash, warc
+from bevmart.llm import licenses, lines, mixing, sharding, simhash, tokens, warc
 from bevmart.llm.common import table
 
+# The id that closes each document in the token files.
+END_ID = 2
+
+
+def tokenizer_path() -> str:
+    """The byte-level tokenizer's file, in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from each document when sources weigh 1, 2, 3 in turn."""
@@ -44,3 +54,8 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licences stated in each document."""
     return licenses.find_licenses(table(spark, folder, "documents"))
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of each document's token ids, read back from the files written of all documents."""
+    return tokens.encoded(table(spark, folder, "documents"), tokenizer_path(), END_ID)

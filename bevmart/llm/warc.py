@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bevmart.llm.common import stored
+from bevmart.llm.common import stored, write_files
 from bevmart.runtime import fresh_folder
 
 # Numbers of the Zstandard format: skippable frames, and the end of a seek table.
@@ -165,17 +165,12 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                 body = html.encode()
                 bundle.add(page_id, _record(page_id, url, body, payload_digest(body), response_id))
                 if bundle.size >= BUNDLE_BYTES:
-                    yield pd.DataFrame({"bundle": [bundle.close()[:-4]]})
+                    yield pd.DataFrame({"bundle": [bundle.close()]})
                     bundle = Bundle()
         if bundle.index:
-            yield pd.DataFrame({"bundle": [bundle.close()[:-4]]})
-
-    # Spark's text writer puts the bytes of each row into a file as they are, and the line separator after them. One
-    # row a file, with the seek table's last four bytes as separator, makes it write whole bundles to any file system
-    # that Spark reaches, with its own protection against lost and repeated tasks.
-    ending = struct.pack("<I", SEEK_END).decode("latin-1")
-    rows.mapInPandas(bundles, "bundle binary").select(F.col("bundle").cast("string")).write.option(
-        "encoding", "ISO-8859-1").option("lineSep", ending).option("maxRecordsPerFile", 1).text(folder)
+            yield pd.DataFrame({"bundle": [bundle.close()]})
+
+    write_files(rows.mapInPandas(bundles, "bundle binary"), folder, struct.pack("<I", SEEK_END))
 
 
 def read_archives(spark: SparkSession, folder: str, id_type: str = "bigint") -> DataFrame:
