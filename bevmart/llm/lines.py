@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bevmart.llm.common import SPACES
+from bevmart.llm.common import SPACES, stored
 from bevmart.runtime import fresh_folder
 
 
@@ -88,7 +88,8 @@ class LineRuns:
 
     def repeated(self, lines: DataFrame, min_docs: int) -> DataFrame:
         """The lines that ``min_docs`` documents or more of the runs hold, one of them with a larger id."""
-        common = self._merged([path for level in self.levels for path in level]).where(F.col("docs") >= min_docs)
+        # Stored first, so that the join's inputs are plain shuffles, whose crowded parts Spark can split.
+        common = stored(self._merged([path for level in self.levels for path in level]).where(F.col("docs") >= min_docs), "common-lines")
         larger = (F.col("last_id") > F.col("doc_id")) | (F.col("doc_id").isNull() & F.col("last_id").isNotNull())
         return lines.join(common, "key").where(larger)
 
