@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bevmart.llm import licenses, lines, mixing, sharding, simhash, tokens, warc
+from bevmart.llm import decontaminate, licenses, lines, mixing, quality, sharding, simhash, tokens, warc
 from bevmart.llm.common import table
 
 # The id that closes each document in the token files.
 END_ID = 2
+# The least score of a document that is kept.
+QUALITY_THRESHOLD = 0.3
 
 
 def tokenizer_path() -> str:
@@ -19,6 +21,30 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def quality_model(spark: SparkSession, folder: str) -> quality.Model:
+    """The quality model, fitted without the documents held out to test it."""
+    labels = table(spark, folder, "labels").where(~held_out("doc_id"))
+    return quality.fit_quality(table(spark, folder, "documents"), labels)
+
+
+def held_out(id_col: str) -> Column:
+    """Whether a document's label is kept back: a fifth of all ids, by checksum."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document, and whether it is good enough to keep."""
+    model = quality_model(spark, folder)
+    scored = table(spark, folder, "documents").select("doc_id", held_out("doc_id").alias("held_out"),
+                                                      quality.quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document that holds a benchmark item, with the item and where it lies."""
+    return decontaminate.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from each document when sources weigh 1, 2, 3 in turn."""
     plan = mixing.plan_mix(table(spark, folder, "documents"), weights=(1, 2, 3), max_repeats=3)
