@@ -18,54 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bevmart.llm.common import stored
+from bevmart.llm.words import mixed, word_hashes
 
 # Positions of a window of words: 1 counts, 0 is ignored. With a word exchanged in every five, one of them still hits.
 MASKS = ("11111", "110011", "101101", "1100011", "111000011")
 # Characters of benchmark text in one pass over the documents; a larger benchmark takes several.
 PASS_CHARS = 20_000_000
 
-_FACTOR = 0x9E3779B97F4A7C15 | 1
-_STEP = 1 << 20
-
-# What each byte counts as within words: letters in lower case, digits and all bytes of other scripts; 0 separates words.
-_LETTERS = np.zeros(256, dtype=np.uint8)
-for _byte in range(256):
-    if _byte >= 128 or chr(_byte).isalnum():
-        _LETTERS[_byte] = ord(chr(_byte).lower()) if _byte < 128 else _byte
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """Spread every bit of a hash over all others."""
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
-    return x ^ (x >> np.uint64(33))
-
-
-def _powers(factor: int, count: int) -> np.ndarray:
-    return np.concatenate((np.ones(1, np.uint64), np.cumprod(np.full(count, factor, dtype=np.uint64))))
-
-
-_UP, _DOWN = _powers(_FACTOR, _STEP), _powers(pow(_FACTOR, -1, 1 << 64), _STEP)
-
-
-def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash of each word of a text, computed for all words at once."""
-    octets = _LETTERS[np.frombuffer((text or "").encode(), dtype=np.uint8)]
-    inside = np.concatenate(([False], octets > 0, [False]))
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    out, done = [], 0
-    while done < len(starts):
-        # Words that begin within one step of bytes; a longer word has a step of its own, from which its end is cut.
-        first = int(starts[done])
-        stop = max(done + 1, int(np.searchsorted(ends, first + _STEP, side="right")))
-        part = octets[first:min(int(ends[stop - 1]), first + _STEP)].astype(np.uint64)
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(part * _UP[:len(part)])))
-        a, b = starts[done:stop] - first, np.minimum(ends[done:stop] - first, len(part))
-        out.append((sums[b] - sums[a]) * _DOWN[a])
-        done = stop
-    return _mixed(np.concatenate(out)) if out else np.empty(0, np.uint64)
-
 
 def seeds(words: np.ndarray, mask: str) -> np.ndarray:
     """The hash of each window of words under a mask."""
@@ -78,7 +37,7 @@ def seeds(words: np.ndarray, mask: str) -> np.ndarray:
             value = value * np.uint64(0xD6E8FEB86659FD93) + words[at:at + count]
         else:
             value = value * np.uint64(0xA24BAED4963EE407)
-    return _mixed(value)
+    return mixed(value)
 
 
 class Benchmark:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bevmart.llm import decontaminate, licenses, lines, mixing, quality, sharding, simhash, tokens, warc
+from bevmart.llm import decontaminate, licenses, lines, mixing, quality, search, sharding, simhash, tokens, warc
 from bevmart.llm.common import table
 
 # The id that closes each document in the token files.
@@ -70,6 +70,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches among all documents for every document whose id is a multiple of 20, by its whole text."""
+    docs = table(spark, folder, "documents")
+    return search.search(docs, docs.where("doc_id % 20 = 0"), k=10)
+
+
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents shuffled into 16 shards whose row counts differ by one at most."""
     placed = sharding.shard_documents(table(spark, folder, "documents"), shards=16)
