@@ -150,8 +150,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS, id_col
     chosen = F.broadcast(stored(chosen.orderBy(F.xxhash64("labelled"), "labelled").limit(rows), "chosen-labels"))
     found = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(chosen, F.col("doc_id") == F.col("labelled"))
 
-    sample = found.select("doc_id", "label", "text").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(rows).toPandas()
-    return fit(sample["text"].tolist(), sample["label"].tolist())
+    sample = found.select("doc_id", "label", "text").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(rows).toArrow()
+    return fit(sample["text"].to_pylist(), sample["label"].to_pylist())
 
 
 def quality_score(text: Column, model: Model) -> Column:
