@@ -16,7 +16,7 @@ from bevmart.plans import quality, reports, stock
 from bevmart.plans.facts import FACT_SALES_COLUMNS, FACT_STOCK_COLUMNS
 from bevmart.plans.warehouse import Warehouse, load_warehouse as _load_warehouse
 from bevmart.plans.warehouse import reload_sales_year as _reload_sales_year
-from bevmart.plans.warehouse import write_table
+from bevmart.plans.warehouse import write_load, write_table
 from bevmart.runtime import fresh_folder
 from bevmart.sources.raw import SourceTables
 from bevmart.sources.raw import read_staging
@@ -48,24 +48,28 @@ def _written(spark: SparkSession, name: str, df: DataFrame, columns: list[str] |
 
 # --- staging and loads --------------------------------------------------------------
 
-def stage_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Land the eight raw sources unchanged as staging tables."""
-    return _stage_sources(SourceTables.from_parquet(spark, root), fresh_folder(spark, "staging"))
+def stage_sources(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Land the eight raw sources unchanged as staging tables below ``target``,
+    in place of earlier ones; by default in a fresh folder."""
+    return _stage_sources(SourceTables.from_parquet(spark, root), target or fresh_folder(spark, "staging"))
 
 
-def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
+def load_warehouse(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The two load layers: land the raw sources in staging, then build and
-    write the six dimensions and two facts from the staged copies."""
+    write the six dimensions and two facts from the staged copies.
+
+    With a ``target`` folder, a load that succeeds takes the place of the one
+    before; by default the warehouse goes to a fresh folder."""
     staging = fresh_folder(spark, "staging")
     _stage_sources(SourceTables.from_parquet(spark, root), staging)
-    return _load_warehouse(Warehouse(read_staging(spark, staging)), fresh_folder(spark, "warehouse"))
+    return _load_warehouse(Warehouse(read_staging(spark, staging)), target or fresh_folder(spark, "warehouse"))
 
 
 def reload_sales_year(spark: SparkSession, root: str, year: int = 2009) -> DataFrame:
     """Write the sales fact, then rebuild one year of it in place."""
     wh = warehouse(spark, root)
     path = fresh_folder(spark, "fact_sales")
-    write_table(wh.fact_sales, path, ["year"])
+    write_load(wh.fact_sales, path, partition_by=["year"])
     return _reload_sales_year(wh, path, year)
 
 

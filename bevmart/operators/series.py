@@ -41,18 +41,21 @@ def monthly_series(
     """Gap-free series per ``keys`` group from (keys, month, value) rows.
 
     Returns ``keys, months, values``; ``values[i]`` is the sum of ``value`` in
-    ``months[i]``, 0 where there is none. Months outside the window are
-    ignored.
+    ``months[i]``, 0 where there is none. Months outside the window add
+    nothing, but a group whose dated rows all lie outside still gets its series
+    of zeros. Rows without a month are ignored.
     """
     lo = F.trunc(F.lit(start).cast("date"), "month")
     hi = F.trunc(F.lit(end).cast("date"), "month")
+    inside = (F.col(month) >= lo) & (F.col(month) <= hi)
     per_month = (
-        monthly.where((F.col(month) >= lo) & (F.col(month) <= hi))
+        monthly.where(F.col(month).isNotNull())
+        .select(*keys, F.when(inside, F.col(month)).alias(month), value)
         .groupBy(*keys, month)
         .agg(F.sum(value).alias("__v"))
     )
     grouped = per_month.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(month), F.col("__v")))).alias("__m")
+        F.map_from_entries(F.collect_list(F.when(F.col(month).isNotNull(), F.struct(F.col(month), F.col("__v"))))).alias("__m")
     )
     months = month_sequence(start, end)
     zero = F.lit(0).cast(monthly.schema[value].dataType)

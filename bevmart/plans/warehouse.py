@@ -10,17 +10,19 @@ the sales fact in place.
 from __future__ import annotations
 
 import datetime as dt
+import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bevmart.operators.asof import price_intervals
 from bevmart.plans import dimensions as dims
 from bevmart.operators.keys import guard_unique
 from bevmart.plans import facts
-from bevmart.runtime import broadcast_if_small, spread
+from bevmart.runtime import broadcast_if_small, cut_lineage, spread
 from bevmart.sources.customer_xml import classify_customer_docs, parse_customer_xml, quarantine_customer_docs
 from bevmart.sources.raw import SourceTables
 from bevmart.sources.stock_text import classify_stock_lines, parse_stock_text, quarantine_stock_lines
@@ -180,6 +182,22 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     w.parquet(path)
 
 
+# Partition of a fact that says which load wrote a row: the batch load, or one batch of a stream.
+BATCH_LOAD = "batch"
+
+
+def write_load(df: DataFrame, path: str, load: str = BATCH_LOAD, partition_by: Sequence[str] = (),
+               max_records_per_file: int = 5_000_000) -> None:
+    """Put the rows of one load into a table that several loads share.
+
+    The load's name is the innermost partition. Writing it again replaces the
+    rows that it wrote to the same partitions and nothing else, so a repeated
+    batch doesn't repeat its rows, and other loads' rows stay.
+    """
+    rows = df.withColumn("load", F.lit(load)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows.option("maxRecordsPerFile", max_records_per_file).partitionBy(*partition_by, "load").parquet(path)
+
+
 DIMENSION_TABLES = ["dim_date", "dim_customer", "dim_employee", "dim_category", "dim_presentation", "dim_product"]
 FACT_TABLES = ["fact_sales", "fact_stock"]
 
@@ -187,17 +205,23 @@ FACT_TABLES = ["fact_sales", "fact_stock"]
 def load_warehouse(wh: Warehouse, root: str) -> DataFrame:
     """Write the six dimensions, then the two facts, and the quarantines.
 
+    Every load writes all its tables into a new folder below ``root``, beside
+    those in use. Only when all are written and checked does an entry in
+    ``root/finished`` put them in place of the earlier ones (see
+    ``current_tables``), so a load that fails changes nothing for readers.
+    Folders of earlier loads stay until whoever runs the storage removes them.
+
     Dimensions are written first and read back, so the facts resolve their
-    keys against exactly the stored dimension rows. Every table is fully
-    overwritten, so a second run leaves the same tables. Returns
+    keys against exactly the stored dimension rows. Returns
     ``table_name, row_count`` counted from the written tables; the load fails
     if ``fact_sales`` does not hold every source line.
     """
     spark = wh.sources.history_sales.sparkSession
     root = root.rstrip("/")
+    folder = f"load-{time.time_ns():020d}"
 
     def path(name: str) -> str:
-        return f"{root}/{name}"
+        return f"{root}/{folder}/{name}"
 
     built = {
         "dim_date": wh.dim_date(),
@@ -211,15 +235,15 @@ def load_warehouse(wh: Warehouse, root: str) -> DataFrame:
         write_table(built[name], path(name))
     stored = {name: spark.read.parquet(path(name)) for name in DIMENSION_TABLES}
 
-    write_table(wh.quarantined_customer_docs, path("quarantine_customer_docs"))
-    write_table(wh.quarantined_stock_lines, path("quarantine_stock_lines"))
+    write_load(wh.quarantined_customer_docs, path("quarantine_customer_docs"))
+    write_load(wh.quarantined_stock_lines, path("quarantine_stock_lines"))
 
     product_flat = dims.flatten_product(stored["dim_product"], stored["dim_category"], stored["dim_presentation"])
     resolved = facts.resolve_sale_lines(
         wh.sale_lines, stored["dim_customer"], stored["dim_employee"], product_flat, wh.price_intervals
     )
-    write_table(facts.fact_sales(resolved), path("fact_sales"), partition_by=["year"])
-    write_table(facts.fact_stock(wh.stock_movements, stored["dim_product"]), path("fact_stock"))
+    write_load(facts.fact_sales(resolved), path("fact_sales"), partition_by=["year"])
+    write_load(facts.fact_stock(wh.stock_movements, stored["dim_product"]), path("fact_stock"))
 
     counts = [
         spark.read.parquet(path(name)).select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
@@ -233,24 +257,34 @@ def load_warehouse(wh: Warehouse, root: str) -> DataFrame:
     expected = wh.raw_sale_lines.count()
     if loaded != expected:
         raise RuntimeError(f"fact_sales holds {loaded} rows for {expected} source lines")
+    spark.createDataFrame([(folder,)], "folder STRING").write.mode("append").parquet(f"{root}/finished")
     return spark.createDataFrame(result, "table_name STRING, row_count BIGINT")
 
 
+def current_tables(spark: SparkSession, root: str) -> str:
+    """The folder with the tables of the last finished load below ``root``."""
+    root = root.rstrip("/")
+    return f"{root}/{spark.read.schema('folder STRING').parquet(f'{root}/finished').agg(F.max('folder')).first()[0]}"
+
+
 def reload_sales_year(wh: Warehouse, fact_path: str, year: int) -> DataFrame:
     """Rebuild one year of a written ``fact_sales`` in place.
 
-    Only the chosen year's partition is replaced (dynamic partition
-    overwrite); files of other years are not touched. Returns per year
-    (NULL included) the row count and summed amount of the table afterwards.
+    The year is built from that year's source lines only, and in full before
+    its partition is replaced, whichever loads wrote to it; a year that the
+    sources no longer hold ends up empty. Files of other years are not
+    touched. Returns per year (NULL included) the row count and summed amount
+    of the table afterwards.
     """
     spark = wh.sources.history_sales.sparkSession
-    fresh = wh.fact_sales.where(F.col("year") == year)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        fresh.write.mode("overwrite").partitionBy("year").parquet(fact_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    start, end = dt.date(year, 1, 1), dt.date(year + 1, 1, 1)
+    lines = facts.union_sales(
+        wh.sources.history_sales.where((F.col("sale_date") >= F.lit(start)) & (F.col("sale_date") < F.lit(end))),
+        wh.sources.current_bills.where((F.col("billed_at") >= F.lit(start)) & (F.col("billed_at") < F.lit(end))),
+    )
+    fresh = cut_lineage(facts.fact_sales(wh.resolve(spread(lines))))
+    write = fresh.drop("year").withColumn("load", F.lit(BATCH_LOAD)).write.mode("overwrite")
+    write.option("partitionOverwriteMode", "static").partitionBy("load").parquet(f"{fact_path.rstrip('/')}/year={year}")
     table = spark.read.parquet(fact_path)
     return table.groupBy(F.col("year").cast("int").alias("year")).agg(
         F.count(F.lit(1)).alias("row_count"),

@@ -79,19 +79,24 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return F.broadcast(materialized) if materialized.count() <= limit else materialized
 
 
+# Inputs of fewer splits than this are small enough to shuffle whole (a split is 128 MB by default).
+SPREAD_BELOW = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a small, CPU-heavy input over all cores.
 
     A small source file is a single split, so a costly per-row step (parsing
     documents) would run in one task. When the input has fewer partitions
-    than the cluster has cores, rows are dealt round-robin; large inputs are
-    already split by the file source and pass through unchanged, as do
-    streams, whose parallelism comes from the files taken per trigger.
+    than ``SPREAD_BELOW``, and than the cluster has cores, rows are dealt
+    round-robin. Anything larger passes through unchanged, however many cores
+    there are, as do streams, whose parallelism comes from the files taken per
+    trigger.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, SPREAD_BELOW):
         return df.repartition(cores)
     return df
 

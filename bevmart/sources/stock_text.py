@@ -79,14 +79,16 @@ def quarantine_stock_lines(lines: DataFrame) -> DataFrame:
 
 
 def _relative_name(path_col: Column, folder: str) -> Column:
-    """Path of a file relative to ``folder``, whatever URI scheme the listing uses."""
-    tail = folder.rstrip("/")
-    if "://" in tail:
-        tail = tail.split("://", 1)[1]
-        tail = tail[tail.index("/"):] if "/" in tail else ""
-    elif tail.startswith("file:"):
-        tail = tail[len("file:"):]
-    return F.substring_index(path_col, tail + "/", -1)
+    """Path of a file relative to ``folder``, as it is named on storage.
+
+    Spark lists files as URLs: the scheme, the host and the folder's own path
+    are cut off by length, and what is left is decoded (a plus sign stands for
+    itself in a path).
+    """
+    jvm = SparkSession.getActiveSession()._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder).toUri().getRawPath().rstrip("/")
+    path = F.regexp_replace(path_col, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.url_decode(F.replace(F.substr(path, F.lit(len(root) + 2)), F.lit("+"), F.lit("%2B")))
 
 
 def lines_of_files(files: DataFrame, folder: str) -> DataFrame:

@@ -3,9 +3,9 @@
 Every job reads a landing folder as a file stream, so each file is taken
 once and progress survives stops: the source log and the sink's commit log
 live in the job's checkpoint folder, and a restarted query resumes from
-them. Sinks are either Spark's file sink (exactly once: readers see only
-committed batches) or a ``foreachBatch`` writer that is idempotent per batch
-id, so a batch replayed after a failure writes the same files again.
+them. Every sink is a ``foreachBatch`` writer that is idempotent per batch id:
+a batch replayed after a failure replaces what it wrote before. Facts and
+quarantines may hold rows of other loads already; those stay.
 
 The dimensions a stream needs (customers, employees, products, prices) are
 static DataFrames joined to each micro-batch; they are evaluated again for
@@ -16,6 +16,8 @@ raw feeds.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,6 +33,7 @@ from bevmart.plans.facts import (
     line_amount,
     resolve_sale_lines,
 )
+from bevmart.plans.warehouse import write_load
 from bevmart.runtime import reference_table
 from bevmart.sources.customer_xml import classify_customer_docs
 from bevmart.sources.raw import raw_schema
@@ -46,6 +49,17 @@ def _run(writer, path: str | None, available_now: bool) -> StreamingQuery:
     return query
 
 
+def _append(rows: DataFrame, path: str, checkpoint: str, available_now: bool, partition_by: list[str] | None = None) -> StreamingQuery:
+    """Add streamed rows to a table, each batch as a load of its own, named after the stream and the batch."""
+    stream = f"stream-{zlib.crc32(checkpoint.encode()):08x}"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_load(batch, path, f"{stream}-{batch_id:012d}", partition_by or [])
+
+    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _run(writer, None, available_now)
+
+
 def read_landing(spark: SparkSession, landing: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A raw table landing as Parquet files, at any depth under ``landing``,
     as a stream in file arrival order."""
@@ -70,19 +84,11 @@ def ingest_current_bills(
     """Convert streamed bill lines exactly as the batch load does and append
     them to the sales fact (partitioned by year).
 
-    The file sink commits each micro-batch atomically in its log, so after
-    any number of restarts every line is in the fact once, repeats kept and
-    late lines included.
+    Rows that the fact holds already stay. After any number of restarts every
+    streamed line is in the fact once, repeats kept and late lines included.
     """
     rows = resolve_sale_lines(current_lines(bills), customers, employees, products_flat, intervals)
-    writer = (
-        rows.select(*FACT_SALES_COLUMNS)
-        .writeStream.format("parquet")
-        .partitionBy("year")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    return _run(writer, fact_path, available_now)
+    return _append(rows.select(*FACT_SALES_COLUMNS), fact_path, checkpoint, available_now, ["year"])
 
 
 def daily_sales_stream(bills: DataFrame, products: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -152,8 +158,8 @@ def upsert_customer_dimension(
 
     The newest version per customer is kept in streaming state; every
     micro-batch writes the merged dimension (geography attached, unknown
-    member added) as a new snapshot. Broken documents go to the quarantine
-    through an exactly-once file sink.
+    member added) as a new snapshot. Broken documents are added to the
+    quarantine.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         dim = customer_rows(batch, geo_areas)
@@ -165,15 +171,10 @@ def upsert_customer_dimension(
         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/dimension")
         .foreachBatch(write)
     )
-    broken = (
-        classify_customer_docs(docs)
-        .where(F.col("reason").isNotNull())
-        .select("doc_id", "received_at", "reason", "payload")
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/quarantine")
-        .outputMode("append")
-    )
-    return _run(merged, None, available_now), _run(broken, quarantine_path, available_now)
+    broken = classify_customer_docs(docs).where(F.col("reason").isNotNull()).select(
+        "doc_id", "received_at", "reason", "payload")
+    return (_run(merged, None, available_now),
+            _append(broken, quarantine_path, f"{checkpoint.rstrip('/')}/quarantine", available_now))
 
 
 # --- stock text files into the stock fact ---------------------------------------------------
@@ -197,22 +198,13 @@ def ingest_stock_files(
     available_now: bool = True,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Append the valid movements of new files to the stock fact and the bad
-    lines to the quarantine, each through an exactly-once file sink."""
+    lines to the quarantine; rows that either holds already stay."""
     classified = classify_stock_lines(lines)
     valid = classified.where(F.col("outcome") == "valid").select("file_name", "line_no", "product_id",
                                                                  "movement_date", "quantity")
-    facts = (
-        fact_stock(valid, products)
-        .select(*FACT_STOCK_COLUMNS)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/fact")
-        .outputMode("append")
-    )
-    bad = (
-        classified.where(~F.col("outcome").isin("valid", "skipped"))
-        .select("file_name", "line_no", "line", F.col("outcome").alias("reason"))
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/quarantine")
-        .outputMode("append")
-    )
-    return _run(facts, fact_path, available_now), _run(bad, quarantine_path, available_now)
+    bad = classified.where(~F.col("outcome").isin("valid", "skipped")).select(
+        "file_name", "line_no", "line", F.col("outcome").alias("reason"))
+    facts = fact_stock(valid, products).select(*FACT_STOCK_COLUMNS)
+    checkpoint = checkpoint.rstrip("/")
+    return (_append(facts, fact_path, f"{checkpoint}/fact", available_now),
+            _append(bad, quarantine_path, f"{checkpoint}/quarantine", available_now))
