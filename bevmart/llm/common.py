@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bevmart.runtime import fresh_folder
+from bevmart.runtime import fresh_folder, ship_package
 
 # White space that separates words: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = " \t\n\x0b\x0c\r"
@@ -15,6 +15,7 @@ SPACES = " \t\n\x0b\x0c\r"
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of a folder of tables."""
+    ship_package(spark)  # the operators' Python functions are looked up in the package
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
