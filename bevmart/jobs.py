@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from bevmart.plans import quality, reports, stock
 from bevmart.plans.facts import FACT_SALES_COLUMNS, FACT_STOCK_COLUMNS
+from bevmart.plans.stored import StoredWarehouse, publish_reports
 from bevmart.plans.warehouse import Warehouse, load_warehouse as _load_warehouse
 from bevmart.plans.warehouse import reload_sales_year as _reload_sales_year
-from bevmart.plans.warehouse import write_load, write_table
+from bevmart.plans.warehouse import current_tables, write_load, write_table
 from bevmart.runtime import fresh_folder
 from bevmart.sources.raw import SourceTables
 from bevmart.sources.raw import read_staging
@@ -112,6 +113,11 @@ def customer_feed_versions(spark: SparkSession, root: str) -> DataFrame:
 
 # --- dimensions and facts ------------------------------------------------------------
 
+def build_dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar of every day from 2000 to 2009, and of the whole year of any fact date outside."""
+    return _written(spark, "dim_date", warehouse(spark, root).dim_date())
+
+
 def build_dim_customer(spark: SparkSession, root: str) -> DataFrame:
     """Write and return the customer dimension: newest valid document per customer, geography inline."""
     return _written(spark, "dim_customer", warehouse(spark, root).dim_customer)
@@ -333,6 +339,18 @@ def promising_sellers(spark: SparkSession, root: str) -> DataFrame:
     return reports.promising_sellers(wh.sales_star, wh.dim_employee)
 
 
+def seller_customer_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each salesperson's amount held by their top fifth of customers."""
+    return reports.seller_customer_concentration(_star(spark, root))
+
+
+def publish_management_reports(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load the warehouse, then compute and store the dashboard's reports from the stored tables alone."""
+    folder = fresh_folder(spark, "warehouse")
+    _load_warehouse(warehouse(spark, root), folder)
+    return publish_reports(StoredWarehouse(spark, current_tables(spark, folder)), target or fresh_folder(spark, "reports"))
+
+
 def region_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Regions ranked by liters sold."""
     return reports.region_ranking(_star(spark, root))

@@ -392,6 +392,26 @@ def promising_sellers(star: DataFrame, employees: DataFrame, year: int = 2009, k
     )
 
 
+def seller_customer_concentration(star: DataFrame, fraction: float = 0.2) -> DataFrame:
+    """Share of each known salesperson's amount held by their top
+    ceil(n * fraction) known customers by amount (ties by smaller key)."""
+    by_customer = star.where((F.col("employee_key") != UNKNOWN_KEY) & (F.col("customer_key") != UNKNOWN_KEY)).groupBy(
+        "employee_key", "customer_key").agg(_sum0("amount", "decimal(38,2)").alias("amount"))
+    seller = Window.partitionBy("employee_key")
+    ranked = by_customer.select(
+        "employee_key", "amount",
+        F.row_number().over(seller.orderBy(F.col("amount").desc(), F.col("customer_key").asc())).alias("__position"),
+        F.ceil(F.count(F.lit(1)).over(seller) * F.lit(fraction)).alias("__top"),
+    )
+    result = ranked.groupBy("employee_key").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.max("__top").cast("bigint").alias("top_customers"),
+        F.sum(F.when(F.col("__position") <= F.col("__top"), F.col("amount"))).cast("decimal(38,2)").alias("top_amount"),
+        F.sum("amount").cast("decimal(38,2)").alias("seller_amount"),
+    )
+    return result.withColumn("top_share", ratio("top_amount", "seller_amount"))
+
+
 # --- geography and products -----------------------------------------------------------
 
 def region_ranking(star: DataFrame) -> DataFrame:

@@ -47,6 +47,12 @@ def _close(a, b, rel=1e-6):
     return True
 
 
+def normalized(df) -> list[tuple]:
+    """All rows in a fixed order, with floating-point numbers to nine digits."""
+    short = lambda v: float(f"{v:.9g}") if isinstance(v, float) else v
+    return sorted((tuple(short(_norm(v)) for v in r) for r in df.collect()), key=_key)
+
+
 def assert_same_rows(df, con, sql: str) -> None:
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
