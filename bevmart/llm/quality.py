@@ -1,10 +1,11 @@
 """Text quality by Naive Bayes support vectors.
 
 A text is the set of its character n-grams, hashed to a fixed number of
-features; a few more say how often a word repeats the one before. Each feature is scaled by its log-count ratio, the log of how much
-more often it is found in texts of label 1 than in those of label 0, and a
-linear model with hinge loss is fitted by dual coordinate descent. A
-logistic curve, fitted on texts left out of that, turns margins into scores.
+features; a few more say how often a word repeats the one before. Each feature
+is scaled by its log-count ratio, the log of how much more often it is found in
+texts of label 1 than in those of label 0, and a linear model with hinge loss is
+fitted by dual coordinate descent. A logistic curve, fitted on texts left out of
+that, turns margins into scores.
 """
 
 from __future__ import annotations
