@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bevmart.plans import quality, reports, stock
+from bevmart.plans import analysis, history, quality, reports, stock
 from bevmart.plans.facts import FACT_SALES_COLUMNS, FACT_STOCK_COLUMNS
 from bevmart.plans.stored import StoredWarehouse, publish_reports
 from bevmart.plans.warehouse import Warehouse, load_warehouse as _load_warehouse
@@ -70,7 +70,7 @@ def reload_sales_year(spark: SparkSession, root: str, year: int = 2009) -> DataF
     """Write the sales fact, then rebuild one year of it in place."""
     wh = warehouse(spark, root)
     path = fresh_folder(spark, "fact_sales")
-    write_load(wh.fact_sales, path, partition_by=["year"])
+    write_load(wh.stored_sales, path, partition_by=["year"])
     return _reload_sales_year(wh, path, year)
 
 
@@ -438,3 +438,49 @@ def bottom_products_by_region(spark: SparkSession, root: str) -> DataFrame:
     """The three products with the fewest units in each region."""
     wh = warehouse(spark, root)
     return reports.bottom_products_by_region(wh.sales_star, wh.product_flat)
+
+
+# --- analyses ---------------------------------------------------------------------------
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return totals for every way to split sales by year, region, category and customer type."""
+    return _written(spark, "sales_cube", analysis.sales_cube(_star(spark, root)))
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Each quarter's new customers followed through every later quarter."""
+    return analysis.customer_retention(_star(spark, root))
+
+
+def sales_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's change in amount from 2008 to 2009 by volume, mix and price."""
+    return analysis.sales_change_drivers(_product_star(spark, root))
+
+
+def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of the monthly forecast on months already known, per category and horizon."""
+    return analysis.forecast_accuracy(_product_star(spark, root))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products found in the same order, with support, confidence and lift."""
+    wh = warehouse(spark, root)
+    return analysis.products_bought_together(wh.raw_sale_lines, wh.dim_product)
+
+
+def build_customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return the periods in which each customer kept type and region."""
+    wh = warehouse(spark, root)
+    return _written(spark, "customer_history", history.customer_history(wh.valid_customer_docs, wh.sources.geo_areas))
+
+
+def sales_by_region_as_sold(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly sales by the customers' region and type on the sale date, beside today's."""
+    wh = warehouse(spark, root)
+    return history.sales_by_region_as_sold(
+        wh.resolved_sales, history.customer_history(wh.valid_customer_docs, wh.sources.geo_areas))
+
+
+def cleaned_values_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Values that cleaning kept, changed, discarded or found missing, per source column."""
+    return quality.cleaned_values_audit(warehouse(spark, root))

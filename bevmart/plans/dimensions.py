@@ -12,17 +12,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bevmart.functions.dates import date_key, serial_to_date
-from bevmart.functions.labels import (
-    UNKNOWN,
-    clean_category,
-    clean_container,
-    clean_gender,
-    is_diet,
-)
+from bevmart.functions.cleaning import clean_columns
+from bevmart.functions.dates import date_key
+from bevmart.functions.labels import UNKNOWN, is_diet
 from bevmart.operators.keys import add_unknown_member, require_unique
 from bevmart.runtime import reference_table
 
+# How each source's columns are cleaned; see ``functions.cleaning``.
+STAFF_CLEANING = {"full_name": "label", "gender": "gender", "birth_serial": "serial_date", "hire_serial": "serial_date"}
+CATALOG_CLEANING = {"name": "label", "category": "category", "container": "container"}
+GEOGRAPHY_CLEANING = {"state": "text", "region": "text"}
+
 
 def dim_date(spark: SparkSession, start: str | dt.date, end: str | dt.date) -> DataFrame:
     """Daily calendar with a real DATE column and its parts; key yyyyMMdd."""
@@ -45,15 +45,8 @@ def denormalize_geography(customers: DataFrame, geo_areas: DataFrame, on: str =
     """Copy the trimmed state and region onto each customer row (a left join
     on the geography id; no match, or an empty name, gives NULL). Geography is
     a fixed-size reference table and is broadcast."""
-    geo = reference_table(
-        geo_areas.select(F.col("geo_id").alias("__g"), F.trim("state").alias("__state"),
-                         F.trim("region").alias("__region"))
-    )
-    return customers.join(geo, F.col(on) == F.col("__g"), "left").select(
-        *customers.columns,
-        F.when(F.col("__state") != "", F.col("__state")).alias("state"),
-        F.when(F.col("__region") != "", F.col("__region")).alias("region"),
-    )
+    geo = reference_table(clean_columns(geo_areas, GEOGRAPHY_CLEANING).select(F.col("geo_id").alias("__g"), "state", "region"))
+    return customers.join(geo, F.col(on) == F.col("__g"), "left").select(*customers.columns, "state", "region")
 
 
 def customer_rows(latest: DataFrame, geo_areas: DataFrame) -> DataFrame:
@@ -95,12 +88,12 @@ def dim_employee(staff_sheet: DataFrame, check: bool = True) -> DataFrame:
     rows = staff_sheet.where(F.col("employee_id").isNotNull()).distinct()
     if check:
         rows = require_unique(rows, "employee_id", "staff sheet")
-    dim = rows.select(
+    dim = clean_columns(rows, STAFF_CLEANING).select(
         F.col("employee_id").alias("employee_key"),
-        F.trim("full_name").alias("name"),
-        clean_gender("gender").alias("gender"),
-        serial_to_date("birth_serial").alias("birth_date"),
-        serial_to_date("hire_serial").alias("hire_date"),
+        F.col("full_name").alias("name"),
+        "gender",
+        F.col("birth_serial").alias("birth_date"),
+        F.col("hire_serial").alias("hire_date"),
     )
     return add_unknown_member(dim, "employee_key", {"name": UNKNOWN, "gender": UNKNOWN})
 
@@ -117,13 +110,7 @@ def _catalog_keys(catalog: DataFrame, check: bool = True) -> DataFrame:
     rows = catalog.distinct()
     if check:
         rows = require_unique(rows, "product_id", "product catalogue")
-    cleaned = rows.select(
-        "product_id",
-        F.trim("name").alias("name"),
-        clean_category("category").alias("category"),
-        "volume_cm3",
-        clean_container("container").alias("container"),
-    )
+    cleaned = clean_columns(rows, CATALOG_CLEANING).select("product_id", "name", "category", "volume_cm3", "container")
     has_pres = F.col("volume_cm3").isNotNull() & F.col("container").isNotNull()
     by_category = Window.orderBy(F.col("category").asc_nulls_last())
     by_pres = Window.orderBy((~has_pres).asc(), F.col("volume_cm3").asc(), F.col("container").asc())

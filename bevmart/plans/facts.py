@@ -24,6 +24,9 @@ FACT_SALES_COLUMNS = [
     "employee_tenure", "age_group",
 ]
 
+# A stored fact also keeps the source's customer id, so that lines can be moved off the unknown customer later.
+STORED_SALES_COLUMNS = [*FACT_SALES_COLUMNS, "customer_id"]
+
 SALES_STAR_COLUMNS = [
     "source_system", "order_id", "sale_date", "month", "year", "customer_key", "customer_type", "region",
     "state", "employee_key", "gender", "product_key", "category", "container", "is_diet", "quantity",
@@ -121,6 +124,7 @@ def resolve_sale_lines(
         F.year("sale_date").alias("year"),
         date_key("sale_date").alias("date_key"),
         month_start("sale_date").alias("month"),
+        "customer_id",
         "customer_key",
         "employee_key",
         "product_key",
@@ -184,6 +188,10 @@ def fact_sales(resolved: DataFrame) -> DataFrame:
     return resolved.select(*FACT_SALES_COLUMNS)
 
 
+def stored_sales(resolved: DataFrame) -> DataFrame:
+    return resolved.select(*STORED_SALES_COLUMNS)
+
+
 def sales_star(resolved: DataFrame) -> DataFrame:
     return resolved.select(*SALES_STAR_COLUMNS)
 

@@ -40,7 +40,7 @@ YEARS = [2006, 2007, 2008, 2009]
 
 # --- shared pieces ---------------------------------------------------------------
 
-def _sum0(c: str, t: str) -> Column:
+def _sum0(c: str | Column, t: str) -> Column:
     """Sum of the non-null values, 0 when there are none."""
     return F.coalesce(F.sum(c), F.lit(0)).cast(t)
 
@@ -79,6 +79,13 @@ def _zero_filled(spine: DataFrame, agg: DataFrame, on: list[str], zero_cols: dic
     return joined
 
 
+def _every_year(sales: DataFrame, keys: list[str], years: list[int]) -> DataFrame:
+    """Amount of each group that has sales in each of ``years``, 0 without any, in one pass."""
+    by_year = [F.struct(F.lit(y).alias("year"), _sum0(F.when(F.col("year") == y, F.col("amount")), "decimal(38,2)").alias("amount"))
+               for y in years]
+    return sales.groupBy(*keys).agg(F.array(*by_year).alias("__years")).select(*keys, F.inline("__years"))
+
+
 # --- time ------------------------------------------------------------------------
 
 def sales_over_time(star: DataFrame, grain: str = "month", by: list[str] | None = None) -> DataFrame:
@@ -449,11 +456,7 @@ def category_share_trend_by_region(star: DataFrame, years: list[int] = YEARS) ->
     """Each category's share of a region's yearly amount, every year of the
     period for every region and category pair with dated sales, and the
     change in share (in share points) from the previous year."""
-    d = dated(star)
-    agg = d.groupBy("region", "category", "year").agg(_sum0("amount", "decimal(38,2)").alias("amount"))
-    spine = d.select("region", "category").distinct().select(
-        "region", "category", F.explode(F.array(*[F.lit(y) for y in years])).alias("year"))
-    full = _zero_filled(spine, agg, ["region", "category", "year"], {"amount": "decimal(38,2)"})
+    full = _every_year(dated(star), ["region", "category"], years)
     full = share_of_total(full, ["region", "year"], "amount", "share")
     prev = F.lag("share").over(Window.partitionBy("region", "category").orderBy("year"))
     return full.select("region", "category", F.col("year").cast("int"), "amount", "share",
@@ -569,11 +572,7 @@ def container_trend(star: DataFrame, start: str = PERIOD_START, end: str = PERIO
 
 def category_yoy_change(star: DataFrame, years: list[int] = YEARS) -> DataFrame:
     """Amount per category and year, with the previous year and the change."""
-    d = dated(star)
-    agg = d.groupBy("category", "year").agg(_sum0("amount", "decimal(38,2)").alias("amount"))
-    spine = d.select("category").distinct().select(
-        "category", F.explode(F.array(*[F.lit(y) for y in years])).alias("year"))
-    full = _zero_filled(spine, agg, ["category", "year"], {"amount": "decimal(38,2)"})
+    full = _every_year(dated(star), ["category"], years)
     full = period_change(full, ["category"], "year", "amount", "previous_amount", "change")
     return full.select("category", F.col("year").cast("int"), "amount",
                        F.col("previous_amount").cast("decimal(38,2)"), "change")
@@ -598,7 +597,8 @@ def approx_line_amount_quantiles(star: DataFrame, accuracy: int = 10000) -> Data
 
 # --- forecasts ---------------------------------------------------------------------------
 
-def _amount_series(star: DataFrame, keys: list[str], start: str, end: str) -> DataFrame:
+def amount_series(star: DataFrame, keys: list[str], start: str, end: str) -> DataFrame:
+    """Monthly amounts of each group as a gap-free series."""
     rows = dated(star).select(*keys, "month", F.coalesce("amount", F.lit(0)).cast("decimal(38,2)").alias("amount"))
     return monthly_series(rows, keys, "month", "amount", start, end)
 
@@ -615,19 +615,19 @@ def forecast_total_sales(star: DataFrame, alpha: float = 0.3, horizon: int = 15,
 def forecast_by_category(star: DataFrame, alpha: float = 0.3, horizon: int = 15,
                          start: str = PERIOD_START, end: str = PERIOD_END, z: float = Z_95) -> DataFrame:
     """One forecast per category label, all in one job."""
-    return ses_forecast(_amount_series(star, ["category"], start, end), ["category"], alpha, horizon, z)
+    return ses_forecast(amount_series(star, ["category"], start, end), ["category"], alpha, horizon, z)
 
 
 def forecast_by_region_category(star: DataFrame, alpha: float = 0.3, horizon: int = 15,
                                 start: str = PERIOD_START, end: str = PERIOD_END, z: float = Z_95) -> DataFrame:
     """One forecast per region and category pair, all in one job."""
     keys = ["region", "category"]
-    return ses_forecast(_amount_series(star, keys, start, end), keys, alpha, horizon, z)
+    return ses_forecast(amount_series(star, keys, start, end), keys, alpha, horizon, z)
 
 
 def forecast_seasonal_by_category(star: DataFrame, horizon: int = 15,
                                   start: str = PERIOD_START, end: str = PERIOD_END, z: float = Z_95) -> DataFrame:
     """Seasonal forecast per category: additive Holt-Winters with the season
     length detected from each category's own series."""
-    series = _amount_series(star, ["category"], start, end)
+    series = amount_series(star, ["category"], start, end)
     return seasonal_forecast(explode_series(series, ["category"]), ["category"], horizon=horizon, z=z)

@@ -157,6 +157,10 @@ class Warehouse:
     def fact_sales(self) -> DataFrame:
         return facts.fact_sales(self.resolved_sales)
 
+    @cached_property
+    def stored_sales(self) -> DataFrame:
+        return facts.stored_sales(self.resolved_sales)
+
     @cached_property
     def sales_star(self) -> DataFrame:
         return facts.sales_star(self.resolved_sales)
@@ -242,7 +246,7 @@ def load_warehouse(wh: Warehouse, root: str) -> DataFrame:
     resolved = facts.resolve_sale_lines(
         wh.sale_lines, stored["dim_customer"], stored["dim_employee"], product_flat, wh.price_intervals
     )
-    write_load(facts.fact_sales(resolved), path("fact_sales"), partition_by=["year"])
+    write_load(facts.stored_sales(resolved), path("fact_sales"), partition_by=["year"])
     write_load(facts.fact_stock(wh.stock_movements, stored["dim_product"]), path("fact_stock"))
 
     counts = [
@@ -282,7 +286,7 @@ def reload_sales_year(wh: Warehouse, fact_path: str, year: int) -> DataFrame:
         wh.sources.history_sales.where((F.col("sale_date") >= F.lit(start)) & (F.col("sale_date") < F.lit(end))),
         wh.sources.current_bills.where((F.col("billed_at") >= F.lit(start)) & (F.col("billed_at") < F.lit(end))),
     )
-    fresh = cut_lineage(facts.fact_sales(wh.resolve(spread(lines))))
+    fresh = cut_lineage(facts.stored_sales(wh.resolve(spread(lines))))
     write = fresh.drop("year").withColumn("load", F.lit(BATCH_LOAD)).write.mode("overwrite")
     write.option("partitionOverwriteMode", "static").partitionBy("load").parquet(f"{fact_path.rstrip('/')}/year={year}")
     table = spark.read.parquet(fact_path)

@@ -1,20 +1,24 @@
 """Customer master data delivered as XML documents.
 
-Parsing runs inside the JVM with Spark's XML support (``from_xml`` for
-documents held in a column, the ``xml`` reader for files), so no document
-crosses into Python. Every document ends up either as a typed row or in the
-quarantine with a reason; none disappears.
+Fields are read inside the JVM with Spark's XML support (``from_xml`` for
+documents held in a column, the ``xml`` reader for files). That reader is
+lenient about what surrounds an element, so a strict parser decides, in Arrow
+batches, whether a document is well-formed and what its root is. Every document
+ends up either as a typed row or in the quarantine with a reason; none
+disappears.
 """
 
 from __future__ import annotations
 
+from xml.parsers import expat
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from bevmart.functions.dates import strict_iso_date
-from bevmart.functions.labels import clean_customer_type
-from bevmart.runtime import spread
+from bevmart.functions.cleaning import RULES
+from bevmart.runtime import ship_package, spread
 
 CORRUPT = "_corrupt_record"
 
@@ -44,23 +48,38 @@ WITH_CORRUPT = StructType(CUSTOMER_ELEMENT.fields + [StructField(CORRUPT, String
 
 PARSED_COLUMNS = ["customer_id", "name", "customer_type", "birth_date", "street", "city", "geo_id"]
 
-_XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+# Texts are kept as written; the cleaning rules remove outer white space.
+_XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "ignoreSurroundingSpaces": "false"}
+
+# How the elements that the customer dimension uses are cleaned; see ``functions.cleaning``.
+CUSTOMER_CLEANING = {"name": "text", "type": "customer_type", "birthDate": "iso_date", "geoId": "int"}
+
+ROOT = StructType([StructField("root", StringType()), StructField("id", StringType())])
+
+
+@F.pandas_udf(ROOT)
+def root_element(documents: pd.Series) -> pd.DataFrame:
+    """Name and ``id`` attribute of each document's root; no name if it isn't well-formed."""
+    def of(text: str | None) -> tuple[str | None, str | None]:
+        found = []
 
-# The root element must be <customer>, optionally after an XML declaration,
-# and nothing but white space may follow its end.
-_ROOT_IS_CUSTOMER = r"^\s*(<\?xml[^>]*\?>\s*)?<customer[\s/>]"
-_ENDS_AFTER_ROOT = r"(</customer>|/>)\s*$"
-_ROOT_HAS_ID = r"^\s*(<\?xml[^>]*\?>\s*)?<customer\s[^>]*?(?<![\w.:-])id\s*="
+        def start(name: str, attributes: dict[str, str]) -> None:
+            found.append((name, attributes.get("id")))
+            parser.StartElementHandler = None
 
+        parser = expat.ParserCreate()
+        parser.StartElementHandler = start
+        try:
+            parser.Parse(text or "", True)
+        except (expat.ExpatError, UnicodeError):
+            return None, None
+        return found[0]
 
-def _strip(c: Column) -> Column:
-    """Outer white space (spaces, tabs, line breaks) removed; empty becomes NULL."""
-    t = F.regexp_replace(c, r"^\s+|\s+$", "")
-    return F.when(t != "", t)
+    return pd.DataFrame([of(text) for text in documents], columns=["root", "id"], dtype=object)
 
 
 def _positive_id(id_text: Column) -> Column:
-    t = _strip(id_text)
+    t = RULES["text"](id_text)
     n = t.try_cast("bigint")
     return F.when(t.rlike(r"^[0-9]+\z") & (n > 0), n)
 
@@ -69,15 +88,30 @@ def typed_customer(x: Column) -> list[Column]:
     """Typed columns from a parsed customer element ``x``."""
     return [
         _positive_id(x["_id"]).alias("customer_id"),
-        _strip(x["name"]).alias("name"),
-        clean_customer_type(_strip(x["type"])).alias("customer_type"),
-        strict_iso_date(_strip(x["birthDate"])).alias("birth_date"),
-        _strip(x["address"]["street"]).alias("street"),
-        _strip(x["address"]["city"]).alias("city"),
-        _strip(x["address"]["geoId"]).try_cast("int").alias("geo_id"),
+        RULES[CUSTOMER_CLEANING["name"]](x["name"]).alias("name"),
+        RULES[CUSTOMER_CLEANING["type"]](x["type"]).alias("customer_type"),
+        RULES[CUSTOMER_CLEANING["birthDate"]](x["birthDate"]).alias("birth_date"),
+        RULES["text"](x["address"]["street"]).alias("street"),
+        RULES["text"](x["address"]["city"]).alias("city"),
+        RULES[CUSTOMER_CLEANING["geoId"]](x["address"]["geoId"]).alias("geo_id"),
     ]
 
 
+def _judged(feed: DataFrame) -> DataFrame:
+    """Every document with its parsed element ``x`` and the reason against it."""
+    ship_package(feed.sparkSession)
+    # The parse sits in a generator so that later filters on its fields are
+    # not pushed below it: each document is parsed exactly once.
+    parsed = spread(feed).select("doc_id", "received_at", "payload", F.inline(F.array(F.struct(
+        F.from_xml("payload", WITH_CORRUPT, _XML_OPTIONS).alias("x"), root_element("payload").alias("root")))))
+    reason = (
+        F.when(F.col("root.root").isNull() | (F.col("root.root") != "customer"), "malformed")
+        .when(F.col("root.id").isNull(), "no_id")
+        .when(_positive_id(F.col("root.id")).isNull(), "bad_id")
+    )
+    return parsed.select("doc_id", "received_at", "payload", "x", reason.alias("reason"))
+
+
 def classify_customer_docs(feed: DataFrame) -> DataFrame:
     """Parse every document once and attach its fate.
 
@@ -86,26 +120,12 @@ def classify_customer_docs(feed: DataFrame) -> DataFrame:
     well-formed, or a root other than customer), ``no_id`` (no id attribute)
     or ``bad_id`` (id not a positive integer).
     """
-    # The parse sits in a generator so that later filters on its fields are
-    # not pushed below it: each document is parsed exactly once.
-    parsed = spread(feed).select(
-        "doc_id",
-        "received_at",
-        "payload",
-        F.explode(F.array(F.from_xml("payload", WITH_CORRUPT, _XML_OPTIONS))).alias("x"),
-    )
-    well_formed = (
-        F.col("x")[CORRUPT].isNull()
-        & F.col("payload").rlike(_ROOT_IS_CUSTOMER)
-        & F.col("payload").rlike(_ENDS_AFTER_ROOT)
-    )
-    typed = typed_customer(F.col("x"))
-    reason = (
-        F.when(~well_formed, "malformed")
-        .when(~F.col("payload").rlike(_ROOT_HAS_ID), "no_id")
-        .when(typed[0].isNull(), "bad_id")
-    )
-    return parsed.select("doc_id", "received_at", "payload", reason.alias("reason"), *typed)
+    return _judged(feed).select("doc_id", "received_at", "payload", "reason", *typed_customer(F.col("x")))
+
+
+def customer_texts(feed: DataFrame) -> DataFrame:
+    """The valid documents' elements as written, one column for each of ``CUSTOMER_CLEANING``."""
+    return _judged(feed).where(F.col("reason").isNull()).select("x.name", "x.type", "x.birthDate", "x.address.geoId")
 
 
 def parse_customer_xml(feed: DataFrame) -> DataFrame:

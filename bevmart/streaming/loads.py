@@ -26,12 +26,12 @@ from bevmart.operators.asof import price_asof
 from bevmart.operators.keys import lookup_key
 from bevmart.plans.dimensions import customer_rows
 from bevmart.plans.facts import (
-    FACT_SALES_COLUMNS,
     FACT_STOCK_COLUMNS,
     current_lines,
     fact_stock,
     line_amount,
     resolve_sale_lines,
+    stored_sales,
 )
 from bevmart.plans.warehouse import write_load
 from bevmart.runtime import reference_table
@@ -88,7 +88,7 @@ def ingest_current_bills(
     streamed line is in the fact once, repeats kept and late lines included.
     """
     rows = resolve_sale_lines(current_lines(bills), customers, employees, products_flat, intervals)
-    return _append(rows.select(*FACT_SALES_COLUMNS), fact_path, checkpoint, available_now, ["year"])
+    return _append(stored_sales(rows), fact_path, checkpoint, available_now, ["year"])
 
 
 def daily_sales_stream(bills: DataFrame, products: DataFrame, intervals: DataFrame) -> DataFrame:
