@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bevmart.functions.cleaning import clean_columns
 from bevmart.functions.dates import date_key
 from bevmart.functions.labels import UNKNOWN, is_diet
-from bevmart.operators.keys import add_unknown_member, require_unique
+from bevmart.operators.keys import UNKNOWN_KEY, add_unknown_member, require_unique
 from bevmart.runtime import reference_table
 
 # How each source's columns are cleaned; see ``functions.cleaning``.
@@ -49,34 +49,35 @@ def denormalize_geography(customers: DataFrame, geo_areas: DataFrame, on: str =
     return customers.join(geo, F.col(on) == F.col("__g"), "left").select(*customers.columns, "state", "region")
 
 
-def customer_rows(latest: DataFrame, geo_areas: DataFrame) -> DataFrame:
-    """Customer dimension rows from ``customer_id`` and the chosen version
-    struct ``c``, with geography inline and the unknown member added."""
-    flat = latest.select(
-        F.col("customer_id").alias("customer_key"),
-        F.col("c.name").alias("name"),
-        F.col("c.customer_type").alias("customer_type"),
-        F.col("c.birth_date").alias("birth_date"),
-        F.col("c.geo_id").alias("geo_id"),
-    )
+# A stored customer dimension also keeps the version of the document behind each row,
+# so that documents arriving later can be merged into it.
+CUSTOMER_COLUMNS = ["customer_key", "name", "customer_type", "birth_date", "geo_id", "state", "region"]
+CUSTOMER_VERSION = ["received_at", "doc_id"]
+
+
+def stored_customers(valid_docs: DataFrame, geo_areas: DataFrame) -> DataFrame:
+    """The customer dimension with the version of each row: latest received_at, then larger doc_id."""
+    latest = valid_docs.groupBy(F.col("customer_id").alias("customer_key")).agg(F.max_by(
+        F.struct("name", "customer_type", "birth_date", "geo_id", *CUSTOMER_VERSION), F.struct(*CUSTOMER_VERSION)).alias("c"))
     return add_unknown_member(
-        denormalize_geography(flat, geo_areas),
+        denormalize_geography(latest.select("customer_key", "c.*"), geo_areas),
         "customer_key",
         {"name": UNKNOWN, "customer_type": UNKNOWN, "state": UNKNOWN, "region": UNKNOWN},
-    )
+    ).select(*CUSTOMER_COLUMNS, *CUSTOMER_VERSION)
+
+
+def merge_customers(stored: DataFrame, valid_docs: DataFrame, geo_areas: DataFrame) -> DataFrame:
+    """A stored customer dimension after more documents: the newest version of each
+    customer wins, so older or repeated documents change nothing."""
+    fields = ["name", "customer_type", "birth_date", "geo_id", *CUSTOMER_VERSION]
+    known = stored.where(F.col("customer_key") != UNKNOWN_KEY).select(F.col("customer_key").alias("customer_id"), *fields)
+    return stored_customers(known.unionByName(valid_docs.select("customer_id", *fields)), geo_areas)
 
 
 def dim_customer(valid_docs: DataFrame, geo_areas: DataFrame) -> DataFrame:
-    """Latest valid document per customer (latest received_at, then larger
-    doc_id), typed R or W, with state and region inline, plus the unknown
-    member."""
-    latest = valid_docs.groupBy("customer_id").agg(
-        F.max_by(
-            F.struct("name", "customer_type", "birth_date", "geo_id"),
-            F.struct("received_at", "doc_id"),
-        ).alias("c")
-    )
-    return customer_rows(latest, geo_areas)
+    """Latest valid document per customer, typed R or W, with state and region
+    inline, plus the unknown member."""
+    return stored_customers(valid_docs, geo_areas).select(*CUSTOMER_COLUMNS)
 
 
 def dim_employee(staff_sheet: DataFrame, check: bool = True) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from bevmart.functions.dates import completed_years
 from bevmart.functions.labels import CUSTOMER_AGE_GROUPS, UNKNOWN, band_label, or_unknown
 from bevmart.operators.keys import UNKNOWN_KEY
-from bevmart.plans.dimensions import denormalize_geography
+from bevmart.plans.dimensions import denormalize_geography, merge_customers
+from bevmart.plans.warehouse import latest_version, read_snapshot, write_snapshot
 from bevmart.runtime import broadcast_if_small, cut_lineage
 
 
@@ -63,8 +64,7 @@ def rekey_sales(spark: SparkSession, fact_path: str, known: DataFrame, customers
     """Correct a stored sales fact after customers were added or their birth dates changed.
 
     ``known`` is the customer dimension that the fact was built with and
-    ``customers`` the new one; neither may be a table that the caller replaces
-    before this returns. Lines move off the unknown customer and ages are
+    ``customers`` the new one. Lines move off the unknown customer and ages are
     restated; only years with such lines are written again, each as a whole, by
     the loads that wrote them. A repeated call finds the same rows already in
     place. Returns ``year, lines, rekeyed_lines, restated_lines, rekeyed_amount``.
@@ -100,3 +100,18 @@ def rekey_sales(spark: SparkSession, fact_path: str, known: DataFrame, customers
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("year", "load").parquet(fact_path)
     return spark.createDataFrame(summary, years.schema)
+
+
+def take_in_late_customers(spark: SparkSession, dim_path: str, fact_path: str, valid_docs: DataFrame, geo_areas: DataFrame) -> DataFrame:
+    """Merge customer documents into the stored dimension, and correct the sales fact built with it.
+
+    ``dim_path`` holds the dimension in snapshots. The fact is corrected first,
+    so a run that stops in between can be repeated. Returns what ``rekey_sales``
+    returns.
+    """
+    version = latest_version(spark, dim_path)
+    known = read_snapshot(spark, dim_path, version)
+    merged = cut_lineage(merge_customers(known, valid_docs, geo_areas))
+    summary = rekey_sales(spark, fact_path, known, merged)
+    write_snapshot(merged, dim_path, version + 1)
+    return summary

@@ -15,9 +15,13 @@ SQL_DIR = Path(__file__).with_name("sql")
 VIEWS = "warehouse_views"
 
 
+def over_views(sql: str) -> str:
+    """A statement over the derived warehouse: a SELECT, or further views after a comma and a SELECT."""
+    return (SQL_DIR / f"{VIEWS}.sql").read_text() + "\n" + sql
+
+
 def oracle_sql_for(name: str) -> str:
-    views = (SQL_DIR / f"{VIEWS}.sql").read_text()
-    return views + "\n" + (SQL_DIR / f"{name}.sql").read_text()
+    return over_views((SQL_DIR / f"{name}.sql").read_text())
 
 
 def oracle_queries() -> dict[str, str]:

@@ -69,6 +69,10 @@ class Warehouse:
     def dim_customer(self) -> DataFrame:
         return dims.dim_customer(self.valid_customer_docs, self.sources.geo_areas)
 
+    @cached_property
+    def stored_customers(self) -> DataFrame:
+        return dims.stored_customers(self.valid_customer_docs, self.sources.geo_areas)
+
     @cached_property
     def dim_employee(self) -> DataFrame:
         return dims.dim_employee(self.sources.staff_sheet, check=self.check_unique)
@@ -202,6 +206,24 @@ def write_load(df: DataFrame, path: str, load: str = BATCH_LOAD, partition_by: S
     rows.option("maxRecordsPerFile", max_records_per_file).partitionBy(*partition_by, "load").parquet(path)
 
 
+def write_snapshot(df: DataFrame, path: str, version: int) -> None:
+    """Write ``df`` as one version of a table kept in snapshots; readers see it once it is finished."""
+    path = path.rstrip("/")
+    df.write.mode("overwrite").parquet(f"{path}/snapshot-{version:012d}")
+    df.sparkSession.createDataFrame([(version,)], "version BIGINT").write.mode("append").parquet(f"{path}/finished")
+
+
+def latest_version(spark: SparkSession, path: str) -> int:
+    """The newest finished version of a table kept in snapshots."""
+    return spark.read.schema("version BIGINT").parquet(f"{path.rstrip('/')}/finished").agg(F.max("version")).first()[0]
+
+
+def read_snapshot(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """One version of a table kept in snapshots, by default the newest finished one."""
+    version = latest_version(spark, path) if version is None else version
+    return spark.read.parquet(f"{path.rstrip('/')}/snapshot-{version:012d}")
+
+
 DIMENSION_TABLES = ["dim_date", "dim_customer", "dim_employee", "dim_category", "dim_presentation", "dim_product"]
 FACT_TABLES = ["fact_sales", "fact_stock"]
 
@@ -229,7 +251,7 @@ def load_warehouse(wh: Warehouse, root: str) -> DataFrame:
 
     built = {
         "dim_date": wh.dim_date(),
-        "dim_customer": wh.dim_customer,
+        "dim_customer": wh.stored_customers,
         "dim_employee": wh.dim_employee,
         "dim_category": wh.dim_category,
         "dim_presentation": wh.dim_presentation,

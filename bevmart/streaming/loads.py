@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bevmart.operators.asof import price_asof
 from bevmart.operators.keys import lookup_key
-from bevmart.plans.dimensions import customer_rows
+from bevmart.plans.dimensions import merge_customers, stored_customers
 from bevmart.plans.facts import (
     FACT_STOCK_COLUMNS,
     current_lines,
@@ -33,9 +33,9 @@ from bevmart.plans.facts import (
     resolve_sale_lines,
     stored_sales,
 )
-from bevmart.plans.warehouse import write_load
+from bevmart.plans.warehouse import read_snapshot, write_load, write_snapshot
 from bevmart.runtime import reference_table
-from bevmart.sources.customer_xml import classify_customer_docs
+from bevmart.sources.customer_xml import parse_customer_xml, quarantine_customer_docs
 from bevmart.sources.raw import raw_schema
 from bevmart.sources.stock_text import classify_stock_lines, lines_of_files
 
@@ -111,13 +111,13 @@ def daily_sales_stream(bills: DataFrame, products: DataFrame, intervals: DataFra
 def write_snapshots(totals: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep a streaming aggregate as versioned snapshots of a table.
 
-    Each micro-batch writes the complete aggregate to ``version=<batch id>``
-    (overwrite, so a replayed batch rewrites the same folder). Readers take
-    the highest version; see ``read_latest_snapshot``.
+    Each micro-batch writes the complete aggregate as the version with its
+    number, so a replayed batch rewrites the same one. Readers take the newest
+    finished version; see ``warehouse.read_snapshot``.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/version={batch_id:012d}")
+        write_snapshot(batch, table_path, batch_id)
 
     writer = (
         totals.writeStream.outputMode("complete")
@@ -127,24 +127,8 @@ def write_snapshots(totals: DataFrame, table_path: str, checkpoint: str, availab
     return _run(writer, None, available_now)
 
 
-def read_latest_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest snapshot written by ``write_snapshots``."""
-    versions = spark.read.parquet(table_path)
-    latest = versions.agg(F.max("version").alias("__v"))
-    return versions.join(F.broadcast(latest), F.col("version") == F.col("__v")).drop("version", "__v")
-
-
 # --- customer documents into the customer dimension -----------------------------------------
 
-def latest_customer_versions(docs: DataFrame) -> DataFrame:
-    """Streaming aggregate: per customer the valid document with the latest
-    received_at, then the larger doc_id. An older version arriving later
-    loses to the stored one."""
-    valid = classify_customer_docs(docs).where(F.col("reason").isNull())
-    newest = F.max(F.struct("received_at", "doc_id", "name", "customer_type", "birth_date", "geo_id"))
-    return valid.groupBy("customer_id").agg(newest.alias("c"))
-
-
 def upsert_customer_dimension(
     docs: DataFrame,
     geo_areas: DataFrame,
@@ -152,29 +136,28 @@ def upsert_customer_dimension(
     quarantine_path: str,
     checkpoint: str,
     available_now: bool = True,
+    initial: DataFrame | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Merge arriving customer documents into the customer dimension and set
     broken documents aside.
 
-    The newest version per customer is kept in streaming state; every
-    micro-batch writes the merged dimension (geography attached, unknown
-    member added) as a new snapshot. Broken documents are added to the
-    quarantine.
+    The dimension is kept in snapshots (``warehouse.read_snapshot``): a
+    micro-batch merges its documents into the snapshot of the batch before, and
+    the newest version of each customer wins. The first batch starts from
+    ``initial``, a stored ``dim_customer``, or from nothing. Broken documents
+    are added to the quarantine.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        dim = customer_rows(batch, geo_areas)
-        dim.write.mode("overwrite").parquet(f"{dim_path.rstrip('/')}/version={batch_id:012d}")
-
-    merged = (
-        latest_customer_versions(docs)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/dimension")
-        .foreachBatch(write)
-    )
-    broken = classify_customer_docs(docs).where(F.col("reason").isNotNull()).select(
-        "doc_id", "received_at", "reason", "payload")
-    return (_run(merged, None, available_now),
-            _append(broken, quarantine_path, f"{checkpoint.rstrip('/')}/quarantine", available_now))
+        if batch_id:
+            known = read_snapshot(batch.sparkSession, dim_path, batch_id - 1)
+        else:
+            known = initial
+        merged = stored_customers(batch, geo_areas) if known is None else merge_customers(known, batch, geo_areas)
+        write_snapshot(merged, dim_path, batch_id)
+
+    valid = parse_customer_xml(docs).writeStream.option("checkpointLocation", f"{checkpoint.rstrip('/')}/dimension").foreachBatch(write)
+    return (_run(valid, None, available_now),
+            _append(quarantine_customer_docs(docs), quarantine_path, f"{checkpoint.rstrip('/')}/quarantine", available_now))
 
 
 # --- stock text files into the stock fact ---------------------------------------------------

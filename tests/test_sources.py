@@ -13,7 +13,7 @@ import zipfile
 import pytest
 
 from bevmart.sources.customer_xml import classify_customer_docs, parse_customer_xml, quarantine_customer_docs
-from bevmart.sources.raw import read_source
+from bevmart.sources.raw import raw_schema, read_source
 from bevmart.sources.staff import read_staff_workbook, read_staff_xlsx_files
 from bevmart.sources.stock_text import (
     classify_stock_lines,
@@ -231,3 +231,24 @@ def test_ranged_jdbc_read_loses_and_doubles_nothing(spark):
         out = read_jdbc_ranged(spark, url, "SALES", schema, "order_id", parts, bounds=bounds)
         assert out.columns == ["order_id", "sale_date", "quantity"]
         assert sorted(map(tuple, out.collect()), key=str) == sorted(rows, key=str)
+
+
+@pytest.mark.parametrize("payload, reason", [
+    ('<!-- before --><customer id="1"/><!-- after -->', None),
+    ('<customer id="1"></customer >', None),
+    ('<customer note="a > b" id=" 1 "/>', None),
+    ('<?xml version="1.0" encoding="UTF-16"?>\n<customer id="1"/>\n', None),
+    ('<customer id="1"/><customer id="2"/>', "malformed"),
+    ('<customer id="1"></customer> text </customer>', "malformed"),
+    ('<client id="1"/>', "malformed"),
+    ('', "malformed"),
+    ('<customer note="id = 5"/>', "no_id"),
+    ('<customer id=""/>', "bad_id"),
+    ('<customer id="-3"/>', "bad_id"),
+])
+def test_a_parser_decides_whether_a_document_is_valid(spark, payload, reason):
+    # Documents made up for the test, some of them broken on purpose.
+    feed = spark.createDataFrame([(1, dt.datetime(2009, 1, 1), payload)], raw_schema("customer_feed"))
+    row = classify_customer_docs(feed).first()
+    assert row.reason == reason
+    assert reason or row.customer_id == 1
