@@ -43,17 +43,15 @@ def price_asof(sales: DataFrame, intervals: DataFrame, product: str, on: str,
     A sale takes the interval holding its date, or the first interval when it
     precedes every price. No date or no price history gives NULL.
     ``fallback_col``, when given, flags rows priced by that oldest-price rule.
-    ``intervals`` must be small (one row per product and price change); it is
-    broadcast.
+    There is no broadcast hint: Spark broadcasts ``intervals`` while they are
+    under its size threshold, as price lists are, and shuffles beyond it.
     """
-    iv = F.broadcast(
-        intervals.select(
-            F.col("product_id").alias("__p"),
-            F.col("valid_from").alias("__from"),
-            F.col("valid_to").alias("__to"),
-            F.col("is_first").alias("__first"),
-            F.col("price").alias(price_col),
-        )
+    iv = intervals.select(
+        F.col("product_id").alias("__p"),
+        F.col("valid_from").alias("__from"),
+        F.col("valid_to").alias("__to"),
+        F.col("is_first").alias("__first"),
+        F.col("price").alias(price_col),
     )
     d = F.col(on)
     cond = (

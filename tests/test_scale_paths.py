@@ -24,7 +24,8 @@ def test_large_dimensions_use_a_shuffle_join_with_the_same_rows(spark, small_roo
             spark.conf.set(k, "-1")
         fact = warehouse(spark, small_root).fact_sales
         plan = fact._jdf.queryExecution().executedPlan().toString()
-        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+        # Customers, employees and prices.
+        assert plan.count("SortMergeJoin") + plan.count("ShuffledHashJoin") == 3
         assert _rows(fact) == broadcast
     finally:
         for k, v in saved.items():
