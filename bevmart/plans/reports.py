@@ -192,13 +192,18 @@ def category_peak_months(star: DataFrame, start: str = PERIOD_START, end: str =
 
 
 def sales_by_weekday(star: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Lines, units, amount and selling days per ISO weekday, via the calendar."""
+    """Lines, units, amount and selling days per ISO weekday, via the calendar.
+
+    Lines are summed up to days first, so the calendar is joined to one row a day.
+    """
     cal = reference_table(calendar.select(F.col("full_date").alias("sale_date"), "iso_weekday"))
-    agg = dated(star).join(cal, "sale_date").groupBy("iso_weekday").agg(
-        F.count(F.lit(1)).alias("lines"),
+    days = dated(star).groupBy("sale_date").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount"))
+    agg = days.join(cal, "sale_date").groupBy("iso_weekday").agg(
+        F.sum("lines").alias("lines"),
         _sum0("quantity", "bigint").alias("units"),
         _sum0("amount", "decimal(38,2)").alias("amount"),
-        F.count_distinct("sale_date").alias("days"),
+        F.count(F.lit(1)).alias("days"),
     )
     return agg.select(F.col("iso_weekday").cast("int"), "lines", "units", "amount", "days",
                       ratio("amount", "days").alias("amount_per_day"))
