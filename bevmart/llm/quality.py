@@ -10,6 +10,7 @@ that, turns margins into scores.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from operator import eq
 
@@ -79,18 +80,18 @@ def _descend(found: list[np.ndarray], labels: np.ndarray, scale: np.ndarray, cos
     """
     order = np.random.default_rng(0)
     squares = np.square(scale)
-    rows = [(f, s / (length := np.sqrt(s.sum()) or 1.0), length) for f in found for s in [squares[f]]]
-    weight, bias, alpha = np.zeros(BUCKETS + RUNS), 0.0, np.zeros(len(rows))
+    lengths = [float(np.sqrt(squares[f].sum())) or 1.0 for f in found]
+    weight, bias, alpha = np.zeros(BUCKETS + RUNS), 0.0, np.zeros(len(found))
     for _ in range(passes):
         moved = 0.0
-        for i in order.permutation(len(rows)):
-            f, step, length = rows[i]
+        for i in order.permutation(len(found)):
+            f, length = found[i], lengths[i]
             sign = 1.0 if labels[i] else -1.0
             gradient = sign * (weight[f].sum() / length + bias) - 1
             new = min(max(alpha[i] - gradient / 2, 0.0), cost)
             change = sign * (new - alpha[i])
             if change:
-                weight[f] += change * step
+                weight[f] += squares[f] * (change / length)
                 bias += change
                 alpha[i] = new
                 moved = max(moved, abs(change))
@@ -115,7 +116,7 @@ def _curve(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(max(at[0], 0.0)), float(at[1])
 
 
-def fit(texts: list[str | None], labels: list[int], cost: float = 1.0, passes: int = 20) -> Model:
+def fit(texts: Iterable[str | None], labels: list[int], cost: float = 1.0, passes: int = 20) -> Model:
     """A model from labelled texts. Every fifth text is left to the curve.
 
     With one label only, or no texts, every score is the smoothed share of label 1.
@@ -124,7 +125,12 @@ def fit(texts: list[str | None], labels: list[int], cost: float = 1.0, passes: i
     if len(set(labels)) < 2:
         share = (y.sum() + 1) / (len(y) + 2)
         return Model(np.zeros(BUCKETS + RUNS), np.zeros(BUCKETS + RUNS), 0.0, 0.0, float(np.log(share / (1 - share))))
-    found = [features(t) for t in texts]
+    # One buffer for all texts: unlike many small arrays, it goes back to the system whole after the fit.
+    flat, ends = bytearray(), []
+    for text in texts:
+        flat += features(text).tobytes()
+        ends.append(len(flat) // 4)
+    found = np.split(np.frombuffer(flat, np.int32), ends[:-1])
     left = np.arange(len(y)) % 5 == 4
     if len(set(y[left])) < 2 or len(set(y[~left])) < 2:
         left = np.zeros(len(y), dtype=bool)
@@ -152,7 +158,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS, id_col
     found = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(chosen, F.col("doc_id") == F.col("labelled"))
 
     sample = found.select("doc_id", "label", "text").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(rows).toArrow()
-    return fit(sample["text"].to_pylist(), sample["label"].to_pylist())
+    return fit((text.as_py() for text in sample["text"]), sample["label"].to_pylist())
 
 
 def quality_score(text: Column, model: Model) -> Column:
