@@ -1,4 +1,4 @@
-"""Every report against rows worked out by hand.
+"""Reports against rows worked out by hand; forecasts, estimates and the Pareto view have tests of their own.
 
 The sales are made up for the test: repeated days, a line without a date, one
 without a price, unknown customers, sellers and products, a product that
