@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import functools
+import sys
+import unicodedata
+
 import numpy as np
 
 _FACTOR = 0x9E3779B97F4A7C15 | 1
 _STEP = 1 << 20
 
-# What each byte counts as within words: letters in lower case, digits and all bytes of other scripts; 0 separates words.
-_LETTERS = np.zeros(256, dtype=np.uint8)
-for _byte in range(256):
-    if _byte >= 128 or chr(_byte).isalnum():
-        _LETTERS[_byte] = ord(chr(_byte).lower()) if _byte < 128 else _byte
+
+@functools.cache
+def _in_words() -> np.ndarray:
+    """Whether each code point belongs to a word: letters, the marks on them, and digits of all scripts."""
+    return np.array([unicodedata.category(chr(c))[0] in "LMN" for c in range(sys.maxunicode + 1)])
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -29,17 +33,21 @@ _UP, _DOWN = _powers(_FACTOR, _STEP), _powers(pow(_FACTOR, -1, 1 << 64), _STEP)
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash of each word of a text, computed for all words at once."""
-    octets = _LETTERS[np.frombuffer((text or "").encode(), dtype=np.uint8)]
-    inside = np.concatenate(([False], octets > 0, [False]))
+    """A 64-bit hash of each word of a text, computed for all words at once.
+
+    Letter case doesn't count in any script, nor does it where capitals are
+    written with other letters, as SS for ß.
+    """
+    points = np.frombuffer((text or "").casefold().encode("utf-32-le"), dtype=np.uint32)
+    inside = np.concatenate(([False], _in_words()[points], [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     out, done = [], 0
     while done < len(starts):
-        # Words that begin within one step of bytes; a longer word has a step of its own, from which its end is cut.
+        # Words that begin within one step of characters; a longer word has a step of its own, from which its end is cut.
         first = int(starts[done])
         stop = max(done + 1, int(np.searchsorted(ends, first + _STEP, side="right")))
-        part = octets[first:min(int(ends[stop - 1]), first + _STEP)].astype(np.uint64)
+        part = points[first:min(int(ends[stop - 1]), first + _STEP)].astype(np.uint64)
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(part * _UP[:len(part)])))
         a, b = starts[done:stop] - first, np.minimum(ends[done:stop] - first, len(part))
         out.append((sums[b] - sums[a]) * _DOWN[a])

@@ -289,6 +289,19 @@ def test_word_hashes_know_words_only():
     assert len(found) == 6 and found[0] == found[2] and found[1] == found[3] == found[5] and len(word_hashes(None)) == 0
 
 
+def test_words_are_the_same_in_capitals():
+    text = "Élan, «straße» über señor… ça—été ΟΔΟΣ"
+    assert word_hashes(text).tolist() == word_hashes(text.upper()).tolist() and len(word_hashes(text)) == 7
+    assert word_hashes(text).tolist() == word_hashes("élan straße über señor ça été οδος").tolist()
+
+
+def test_benchmark_passage_in_accented_capitals(spark):
+    passage = "À l'été, l'élève préféré répète où déjà près des forêts dorées naît une légère fumée bleutée"
+    frame = spark.createDataFrame([(1, f"Some text before. {passage.upper()}! And after."), (2, "Some other text.")], "doc_id long, text string")
+    found = decontaminate.contaminated(frame, spark.createDataFrame([(7, passage)], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(1, 7)]
+
+
 def test_search_against_brute_force(spark, docs, nothing, monkeypatch):
     rng = np.random.default_rng(4)
     vocabulary = words(77, 400).split()
