@@ -9,15 +9,17 @@ first and a short notice inside them is not reported again.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Known sentences in normal form: lower case, letters and digits, single blanks.
+# Known sentences in normal form: lower case, letters and digits, single blanks. Stops are kept where a text is cut at them.
 SENTENCES = (
     ("mit-notice", "released under the mit license"),
     ("mit-notice", "licensed under the mit license"),
     ("mit-notice", "this project is licensed under the mit license"),
-    ("mit-notice", "spdx license identifier mit"),
+    ("mit-notice", "spdx license identifier: mit"),
     ("mit-grant", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions"),
     ("mit-keep", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
     ("as-is", "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement"),
@@ -25,21 +27,21 @@ SENTENCES = (
     ("isc-grant", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
     ("apache-notice", "licensed under the apache license version 2 0"),
     ("apache-notice", "licensed under the apache license version 2 0 the license"),
-    ("apache-notice", "spdx license identifier apache 2 0"),
+    ("apache-notice", "spdx license identifier: apache 2 0"),
     ("apache-comply", "you may not use this file except in compliance with the license"),
     ("apache-as-is", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied"),
     ("gpl3-notice", "this work is licensed under the gnu general public license version 3"),
     ("gpl3-notice", "licensed under the gnu general public license version 3"),
-    ("gpl3-notice", "spdx license identifier gpl 3 0 only"),
+    ("gpl3-notice", "spdx license identifier: gpl 3 0 only"),
     ("gpl2-notice", "licensed under the gnu general public license version 2"),
-    ("gpl2-notice", "spdx license identifier gpl 2 0 only"),
-    ("gpl3-later", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version"),
-    ("gpl2-later", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version"),
+    ("gpl2-notice", "spdx license identifier: gpl 2 0 only"),
+    ("gpl3-later", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation; either version 3 of the license or at your option any later version"),
+    ("gpl2-later", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation; either version 2 of the license or at your option any later version"),
     ("bsd-grant", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     ("bsd-source", "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"),
     ("bsd-binary", "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution"),
     ("bsd-names", "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
-    ("mpl2-notice", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("mpl2-notice", "this source code form is subject to the terms of the mozilla public license v. 2 0"),
     ("cc-by-notice", "licensed under cc by 4 0"),
     ("cc-by-sa-notice", "licensed under cc by sa 4 0"),
     ("cc-by-nc-notice", "licensed under cc by nc 4 0"),
@@ -72,22 +74,43 @@ RULES = (
 ANCHORS = ("licen", "permission", "redistribut", "warrant", "liable", "public domain", "rights reserved")
 
 
+_STOPS = r"[.!?;:]+(?=\s|$)"
+
+
 def _sentences(text: Column) -> Column:
-    """Normalised sentences. A full stop inside a number or name does not end one; an empty line does."""
-    pieces = F.split(F.lower(text), r"[.!?;:]+(?=\s|$)|\n\s*\n")
+    """Normalised sentences.
+
+    A full stop inside a number or name does not end one; an empty line does,
+    and so does the end of a line with an SPDX tag, after which code may follow.
+    """
+    tagged = F.regexp_replace(F.lower(text), r"(spdx-license-identifier:[^\r\n]*)", "$1\n\n")
+    pieces = F.split(tagged, rf"{_STOPS}|\n\s*\n")
     plain = lambda s: F.btrim(F.regexp_replace(s, r"[^\p{L}\p{N}]+", " "))
     return F.filter(F.transform(pieces, plain), lambda s: s != "")
 
 
-def _identifiers(sentence: Column, known: tuple[tuple[str, str], ...]) -> Column:
-    """The known sentence that ``sentence`` is or, after a heading or table row without a full stop, ends with.
+def _identifiers(sentences: Column, known: tuple[tuple[str, str], ...]) -> Column:
+    """The known sentences that sentences are or, after a heading or table row without a full stop, end with.
 
-    Of several, the longest counts; null if there is none.
+    A known sentence with stops inside is looked for in a sentence together
+    with those before it. Of several, the longest counts.
     """
-    found = F.lit(None).cast("string")
-    for name, words in sorted(known, key=lambda x: len(x[1])):
-        found = F.when((sentence == words) | F.endswith(sentence, F.lit(f" {words}")), F.lit(name)).otherwise(found)
-    return found
+    whole = sorted(((name, re.sub(_STOPS, "", words), len(re.findall(_STOPS, words))) for name, words in known),
+                   key=lambda x: len(x[1]))
+    before = max((stops for _, _, stops in whole), default=0)
+
+    def identifier(sentence: Column) -> Column:
+        found = F.lit(None).cast("string")
+        for name, words, stops in whole:
+            own = sentence["joined" if stops else "own"]
+            found = F.when((own == words) | F.endswith(own, F.lit(f" {words}")), F.lit(name)).otherwise(found)
+        return found
+
+    # The array is an element of another one, so that it is computed once and not for each sentence.
+    joined = F.transform(F.array(sentences), lambda every: F.transform(every, lambda own, at: F.struct(
+        own.alias("own"),
+        F.array_join(F.slice(every, F.greatest(at + 1 - before, F.lit(1)), F.least(at, F.lit(before)) + 1), " ").alias("joined"))))
+    return F.filter(F.transform(F.get(joined, F.lit(0)), identifier), lambda x: x.isNotNull())
 
 
 def find_licenses(docs: DataFrame, known: tuple[tuple[str, str], ...] = SENTENCES,
@@ -108,7 +131,7 @@ def find_licenses(docs: DataFrame, known: tuple[tuple[str, str], ...] = SENTENCE
     worth = F.lit(False)
     for word in anchors:
         worth = worth | F.contains(lower, F.lit(word))
-    names = F.filter(F.transform(_sentences(text), lambda s: _identifiers(s, known)), lambda x: x.isNotNull())
+    names = _identifiers(_sentences(text), known)
     nothing = F.array().cast("array<string>")
     found = docs.select(F.col(id_col).alias("doc_id"), F.when(worth, names).otherwise(nothing).alias("sentences"))
 

@@ -120,6 +120,60 @@ SOFTWARE."""
     assert all(any(a in s for a in licenses.ANCHORS) for _, s in licenses.SENTENCES)
 
 
+def test_licence_headers_as_published(spark):
+    headers = [
+        ("MIT", "// SPDX-License-Identifier: MIT\npragma solidity ^0.8.0;\n"),
+        ("Apache-2.0", "/* SPDX-License-Identifier: Apache-2.0 */\n\nint x;"),
+        ("GPL-3.0-only", "# SPDX-License-Identifier: GPL-3.0-only"),
+        ("GPL-2.0-only", "<!-- SPDX-License-Identifier: GPL-2.0-only -->\n<a/>"),
+        ("MPL-2.0", """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""),
+        ("GPL-2.0-or-later", """# This program is free software; you can redistribute it and/or
+# modify it under the terms of the GNU General Public License
+# as published by the Free Software Foundation; either version 2
+# of the License, or (at your option) any later version."""),
+        ("GPL-3.0-or-later", """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""),
+        ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""),
+        ("ISC", """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""),
+        ("BSD-3-Clause", """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""),
+    ]
+    frame = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(headers)], "doc_id long, text string")
+    found = {r.doc_id: (r.licenses, r.unexplained) for r in licenses.find_licenses(frame).collect()}
+    assert found == {i: ([name], 0) for i, (name, _) in enumerate(headers)}
+
+
+def test_every_known_licence_sentence_is_found(spark):
+    frame = spark.createDataFrame([(i, f"Some words. {s.capitalize()}.") for i, (_, s) in enumerate(licenses.SENTENCES)], "doc_id long, text string")
+    found = {r.doc_id: r.sentences for r in licenses.find_licenses(frame).collect()}
+    assert found == {i: [name] for i, (name, _) in enumerate(licenses.SENTENCES)}
+
+
 def test_archives_round_trip(spark, nothing):
     pages = [(3, "http://a/1", "<p>same</p>"), (1, "http://a/2", "<p>same</p>"), (2, None, None), (4, "u", ""), (5, "x: y", "é" * 300_000),
              (5, "x: y", "é" * 300_000), (None, "http://n", "<p>same</p>"), (6, "http://c", "\r\n\r\nWARC/1.1\r\n")]
