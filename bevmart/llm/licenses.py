@@ -70,8 +70,9 @@ RULES = (
     ("all-rights-reserved", ("reserved",)),
 )
 
-# Every known sentence holds one of these words, so a text without any needs no closer look.
-ANCHORS = ("licen", "permission", "redistribut", "warrant", "liable", "public domain", "rights reserved")
+# Every known sentence holds one of these, so a text without any needs no closer look. They are looked for in the text
+# as it is, so each is part of a single word, which no line break or comment mark divides.
+ANCHORS = ("licen", "permission", "redistribut", "warrant", "liable", "domain", "reserved")
 
 
 _STOPS = r"[.!?;:]+(?=\s|$)"
@@ -121,7 +122,7 @@ def find_licenses(docs: DataFrame, known: tuple[tuple[str, str], ...] = SENTENCE
     ``licenses`` are the rules that matched, in rule order, each once;
     ``sentences`` the identifiers found in the order of the text;
     ``unexplained`` is how many of them no rule took. ``anchors`` must hold,
-    for every known sentence, a piece of it. All three columns are empty or 0
+    for every known sentence, a piece of one of its words. All three columns are empty or 0
     for a null or empty text and for a text without a known sentence. Rows are
     handled one by one, so repeated rows and null ids come back as they are.
     Other columns are not read.

@@ -168,6 +168,12 @@ modification, are permitted provided that the following conditions are met:
     assert found == {i: ([name], 0) for i, (name, _) in enumerate(headers)}
 
 
+def test_wrapped_notices_without_another_licence_word(spark):
+    rows = [(1, "# All rights\n# reserved."), (2, "This work is dedicated to the public\n * domain under CC0 1.0."), (3, "All  rights  reserved")]
+    found = {r.doc_id: r.licenses for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: ["all-rights-reserved"], 2: ["CC0-1.0"], 3: ["all-rights-reserved"]}
+
+
 def test_every_known_licence_sentence_is_found(spark):
     frame = spark.createDataFrame([(i, f"Some words. {s.capitalize()}.") for i, (_, s) in enumerate(licenses.SENTENCES)], "doc_id long, text string")
     found = {r.doc_id: r.sentences for r in licenses.find_licenses(frame).collect()}
