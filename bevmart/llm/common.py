@@ -30,6 +30,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def with_row_keys(df: DataFrame, name: str) -> DataFrame:
+    """Write a copy of ``df`` in which each row has a number of its own, ``name``.
+
+    Ids may be null or repeated; these numbers are neither, and every read of
+    the copy gives a row the same one.
+    """
+    return stored(df.select("*", F.monotonically_increasing_id().alias(name)), "keyed-rows")
+
+
 def numbered(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Add ``name``: each row's place (from 0) in ``order``, without a global window.
 

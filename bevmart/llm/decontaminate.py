@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from bevmart.llm.common import stored
 from bevmart.llm.words import mixed, word_hashes
@@ -108,21 +109,27 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, sha
     side gives an empty result. A benchmark of more than ``PASS_CHARS``
     characters is looked up in blocks, each in a pass over the documents.
     """
-    items = stored(benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text")).where(
-        F.length("text") > 0), "benchmark")
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = chars // PASS_CHARS + 1
     rows = docs.select(F.col(id_col).cast("string").alias("doc_id"), F.col(text_col).alias("text"))
     found = None
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).select(F.col("item_id").cast("string"), "text")
-        part = rows.mapInPandas(_finder(own.collect(), docs, min_words, share),
+    for items in _blocks(benchmark, item_col, item_text_col):
+        part = rows.mapInPandas(_finder(items, docs, min_words, share),
                                 "doc_id string, item_id string, matched_words int, at_word int")
         found = part if found is None else found.union(part)
     return found.withColumns({"doc_id": F.col("doc_id").cast(docs.schema[id_col].dataType),
                               "item_id": F.col("item_id").cast(benchmark.schema[item_col].dataType)})
 
 
+def _blocks(benchmark: DataFrame, item_col: str, item_text_col: str) -> Iterator[list]:
+    """The benchmark's items, id and text, in blocks of about ``PASS_CHARS`` characters; at least one block."""
+    items = stored(benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text")).where(
+        F.length("text") > 0), "benchmark")
+    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = chars // PASS_CHARS + 1
+    for block in range(blocks):
+        own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
+        yield own.select(F.col("item_id").cast("string"), "text").collect()
+
+
 def _finder(items: list, docs: DataFrame, min_words: int, share: float):
     """A function for ``mapInPandas`` that looks for these items; they are broadcast, a block at a time."""
     shared = docs.sparkSession.sparkContext.broadcast([(row[0], row[1]) for row in items])
@@ -137,7 +144,22 @@ def _finder(items: list, docs: DataFrame, min_words: int, share: float):
     return of
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item; rows that share an id go together, and null ids stay."""
-    held = contaminated(docs, benchmark, id_col=id_col, **settings).select(F.col("doc_id").alias("held")).distinct()
-    return docs.join(held, docs[id_col] == held["held"], "left_anti")
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, share: float = 0.8,
+                      text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item, as ``contaminated`` finds them; each row is judged by its own text."""
+    for items in _blocks(benchmark, item_col, item_text_col):
+        docs = docs.where(~_holds(items, docs, min_words, share)(F.col(text_col)))
+    return docs
+
+
+def _holds(items: list, docs: DataFrame, min_words: int, share: float):
+    """A function of a text column: whether the text holds one of these items."""
+    shared = docs.sparkSession.sparkContext.broadcast([(row[0], row[1]) for row in items])
+
+    @pandas_udf("boolean")
+    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = Benchmark(shared.value)
+        for texts in batches:
+            yield pd.Series([bool(known.overlaps(text, min_words, share)) for text in texts], dtype=bool)
+
+    return of

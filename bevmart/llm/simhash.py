@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from bevmart.llm.common import stored
+from bevmart.llm.common import stored, with_row_keys
 from bevmart.llm.components import smallest_reachable
 
 SEED = 42
@@ -192,11 +192,14 @@ def near_duplicates(docs: DataFrame, words: int, distance: int,
 
 def without_near_duplicates(docs: DataFrame, words: int, distance: int,
                             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` less near duplicates: of each group, the document with the smallest id stays.
+    """The rows of ``docs`` less near duplicates: of each group, one row with the smallest id stays.
 
-    Rows that share an id are one document and stay or go together; rows with
-    a null id stay.
+    Rows are told apart by keys of their own, so of rows that share an id or
+    have none, one stays too; a row without an id stays only if no row of its
+    group has one.
     """
-    found = near_duplicates(docs, words, distance, id_col, text_col)
-    extra = found.where("doc_id <> component_id").select(F.col("doc_id").alias("extra")).distinct()
-    return docs.join(extra, docs[id_col] == extra["extra"], "left_anti")
+    rows = with_row_keys(docs, "key of a row")
+    own = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col("key of a row").alias("key"))
+    found = near_duplicates(rows.select(own.alias("doc_id"), F.col(text_col).alias("text")), words, distance)
+    extra = found.where("doc_id <> component_id").select(F.col("doc_id.key").alias("key of an extra row"))
+    return rows.join(extra, F.col("key of a row") == F.col("key of an extra row"), "left_anti").drop("key of a row")

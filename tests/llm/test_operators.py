@@ -252,10 +252,16 @@ def test_near_duplicates_against_all_pairs(spark, docs, nothing, monkeypatch):
         assert Counter((r.doc_id, r.fingerprint % (1 << 64), r.component_id) for r in found) == expected
     kept = simhash.without_near_duplicates(frame, words=4, distance=4)
     assert kept.columns == frame.columns
-    assert Counter(r.doc_id for r in kept.collect()) == Counter(i for (i, _, c), n in expected.items() for _ in range(n) if i is None or i == c)
+    assert Counter(r.doc_id for r in kept.collect()) == Counter(least[g] for g in set(group))
     assert simhash.near_duplicates(nothing, 4, 4).count() == 0 and simhash.without_near_duplicates(nothing, 4, 4).count() == 0
 
 
+def test_one_row_of_each_group_stays_without_ids(spark):
+    rows = [(None, words(1, 90), 1), (None, words(1, 90), 2), (None, words(2, 90), 3), (5, words(2, 90), 4), (6, words(3, 90), 5), (6, words(3, 90), 6), (6, words(4, 90), 7)]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, n int"), words=4, distance=4)
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(None, rows[0][1]), (5, rows[3][1]), (6, rows[4][1]), (6, rows[6][1])])
+
+
 def test_bit_counts_never_exceed_the_distance():
     a, b = np.random.default_rng(2).integers(0, 1 << 63, (2, 10_000), dtype=np.uint64)
     assert (np.bitwise_count(simhash._embedded(a) ^ simhash._embedded(b)) <= np.bitwise_count(a ^ b)).all()
@@ -362,6 +368,14 @@ def test_benchmark_passage_in_accented_capitals(spark):
     assert [(r.doc_id, r.item_id) for r in found.collect()] == [(1, 7)]
 
 
+def test_benchmark_rows_go_without_ids(spark):
+    passage = words(950, 30)
+    rows = [(None, f"start {passage} end"), (None, words(951, 50)), (4, passage), (4, words(952, 50))]
+    benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    kept = decontaminate.without_benchmark(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {rows[1], rows[3]}
+
+
 def test_search_against_brute_force(spark, docs, nothing, monkeypatch):
     rng = np.random.default_rng(4)
     vocabulary = words(77, 400).split()
