@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bevmart.llm.common import numbered, stored
+from bevmart.llm.common import numbered, stored, with_row_keys
 from bevmart.runtime import broadcast_if_small
 
 
@@ -56,16 +56,21 @@ def plan_mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeats: i
     columns other than the three named are not read; an empty table gives an
     empty plan.
     """
-    small = stored(docs.select(
+    return _drawn(docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
-    ), "mix-sizes")
+    ), (), weights, max_repeats, seed)
+
+
+def _drawn(rows: DataFrame, ties: Sequence[str], weights: Sequence[int], max_repeats: int, seed: int) -> DataFrame:
+    """The plan for rows of doc_id, source and size; the columns ``ties`` order rows that are equal in these, and stay."""
+    small = stored(rows, "mix-sizes")
     sources = small.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
     sources = numbered(sources, [F.col("source").asc_nulls_last()], "place")
     sources = stored(sources.withColumn(
         "weight", F.element_at(F.array(*map(F.lit, weights)), (F.col("place") % len(weights) + 1).cast("int"))), "sources")
     sources = _targets(sources, max_repeats)
 
-    order = [F.col("source").asc_nulls_last(), F.col("size").asc(), F.col("doc_id").asc_nulls_last()]
+    order = [F.col("source").asc_nulls_last(), F.col("size").asc(), F.col("doc_id").asc_nulls_last(), *map(F.col, ties)]
     rows = numbered(small, order, "row_number")
     first = rows.groupBy("source").agg(F.min("row_number").alias("first"))
     sources = broadcast_if_small(sources.alias("s").join(first.alias("f"), F.col("s.source").eqNullSafe(F.col("f.source"))).select(
@@ -77,15 +82,23 @@ def plan_mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeats: i
     place = F.col("row_number") - F.col("first")
     crossed = F.floor((place + 1) * part + offset) - F.floor(place * part + offset)
     return rows.join(sources, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "source", "size", "source_size", "target", (whole + crossed).alias("copies"))
+        "doc_id", "source", "size", *ties, "source_size", "target", (whole + crossed).alias("copies"))
 
 
-def mix(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as often as ``plan_mix`` says, with its own columns only.
+def mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeats: int = 3, seed: int = 0,
+        id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The mixed corpus: each row of ``docs`` as often as it was drawn by the rules of ``plan_mix``, with its own columns only.
 
-    Rows that share an id count as one document here: all get the most copies
-    that one of them was drawn.
+    Rows are told apart by keys of their own, so those that share an id or
+    have none are drawn one by one. Of the same size and id, they are drawn in
+    the order of their texts' hashes, so reruns agree.
     """
-    copies = plan_mix(docs, id_col=id_col, **settings).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    joined = docs.alias("d").join(copies.alias("c"), F.col(f"d.{id_col}").eqNullSafe(F.col("c.doc_id")))
-    return joined.select("d.*", F.explode(F.array_repeat(F.lit(0), F.col("c.copies").cast("int"))).alias("copy of a row")).drop("copy of a row")
+    rows = with_row_keys(docs, "key of a row")
+    plan = _drawn(rows.select(
+        F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
+        F.xxhash64(text_col).alias("text_hash"), F.col("key of a row").alias("key"),
+    ), ("text_hash", "key"), weights, max_repeats, seed)
+    copies = plan.where("copies > 0").select(F.col("key").alias("key of a drawn row"), F.col("copies").cast("int").alias("copies of a row"))
+    drawn = rows.join(copies, F.col("key of a row") == F.col("key of a drawn row"))
+    return drawn.withColumn("copy of a row", F.explode(F.array_repeat(F.lit(0), F.col("copies of a row")))).drop(
+        "key of a row", "key of a drawn row", "copies of a row", "copy of a row")

@@ -87,12 +87,28 @@ def test_mix_handles_odd_rows(docs, nothing):
     assert sorted(plan["size"]) == sorted(len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for _, t, _ in ROWS)
     mixed = mixing.mix(docs)
     assert mixed.columns == docs.columns
-    copies = plan.groupby("doc_id", dropna=False)["copies"].max()
-    rows = Counter(i for i, _, _ in ROWS)
-    assert mixed.count() == sum(copies[copies.index == i].iloc[0] * n if i is not None else copies[copies.index.isna()].iloc[0] * n for i, n in rows.items())
+    size = lambda text: len(re.findall(r"[^\x20\x09-\x0D]+", text or ""))
+    drawn = Counter()
+    for r in plan.itertuples():
+        drawn[r.source if isinstance(r.source, str) else None, r.size] += r.copies
+    assert Counter((r.source, size(r.text)) for r in mixed.collect()) == drawn
     assert mixing.plan_mix(nothing).count() == 0 and mixing.mix(nothing).count() == 0
 
 
+def test_mix_draws_rows_without_ids_one_by_one(spark):
+    # Half of the rows have no id, the others share one.
+    rows = [(None if i % 2 else 7, words(i, 20 + i % 50), "abc"[i % 3], i) for i in range(300)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, n int")
+    plan = mixing.plan_mix(frame).toPandas()
+    mixed = mixing.mix(frame).toPandas()
+    assert len(mixed) == plan["copies"].sum()
+    taken = mixed["text"].str.split().str.len().groupby(mixed["source"]).sum()
+    assert (abs(taken - plan.groupby("source")["target"].first()) <= 70).all()
+    by_row = mixed.groupby(["source", "n"]).size().reindex([(s, i) for _, _, s, i in rows], fill_value=0)
+    assert (by_row.groupby("source").max() - by_row.groupby("source").min() <= 1).all()
+    assert sorted(mixing.mix(frame.repartition(5)).toPandas()["n"]) == sorted(mixed["n"])
+
+
 def test_licences_by_their_sentences(spark, docs, nothing):
     mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
