@@ -11,6 +11,7 @@ over a long enough stretch.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -41,17 +42,32 @@ def seeds(words: np.ndarray, mask: str) -> np.ndarray:
     return mixed(value)
 
 
+def _short_masks(span: int, share: float) -> list[str]:
+    """Masks as long as a short stretch, one for each choice of words that may be exchanged in it."""
+    exchanged = sum(span - n >= share * span for n in range(1, span))
+    return ["".join("0" if at in free else "1" for at in range(span)) for free in combinations(range(span), exchanged)]
+
+
 class Benchmark:
-    """Benchmark texts with their seeds, ready to be looked up."""
+    """Benchmark texts with their seeds, ready to be looked up.
+
+    Where a stretch that must agree is no longer than the shortest of
+    ``MASKS``, masks of its own length are used.
+    """
 
-    def __init__(self, items: list[tuple[int, str | None]]):
+    def __init__(self, items: list[tuple[int, str | None]], min_words: int, share: float):
         words = [word_hashes(text) for _, text in items]
+        spans = [min(min_words, len(w)) for w in words]
+        least = min(map(len, MASKS))
+        masks = [(mask, None) for mask in MASKS] + [
+            (mask, span) for span in sorted(set(spans)) if 0 < span <= least for mask in _short_masks(span, share)]
         self.ids = [name for name, _ in items]
         self.words = np.concatenate([np.empty(0, np.uint64), *words])
         self.firsts = np.cumsum([0, *map(len, words)])
         self.tables = []
-        for mask in MASKS:
-            found = [seeds(w, mask) for w in words]
+        for mask, only in masks:
+            fits = [span == only if only else span > least for span in spans]
+            found = [seeds(w if fit else w[:0], mask) for w, fit in zip(words, fits)]
             value = np.concatenate([np.empty(0, np.uint64), *found])
             at = np.concatenate([np.empty(0, np.int64), *(np.arange(len(f)) + first for f, first in zip(found, self.firsts))])
             order = np.argsort(value, kind="stable")
@@ -103,8 +119,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, sha
     whole item, if it is shorter), the share ``share`` of words or more stand
     in the same places. Letter case and punctuation don't count.
     ``matched_words`` are all words that agree with the item where it lies.
-    Items of fewer words than the shortest mask match nothing, as do null and
-    empty texts. Repeated items and documents give repeated rows; null ids
+    In scripts without blanks between words, each character counts as a word.
+    Null and empty texts match nothing. Repeated items and documents give repeated rows; null ids
     come back as null. Other columns are not read; an empty table on either
     side gives an empty result. A benchmark of more than ``PASS_CHARS``
     characters is looked up in blocks, each in a pass over the documents.
@@ -135,7 +151,7 @@ def _finder(items: list, docs: DataFrame, min_words: int, share: float):
     shared = docs.sparkSession.sparkContext.broadcast([(row[0], row[1]) for row in items])
 
     def of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = Benchmark(shared.value)
+        known = Benchmark(shared.value, min_words, share)
         for frame in frames:
             rows = [(doc_id, *found) for doc_id, text in zip(frame["doc_id"], frame["text"])
                     for found in known.overlaps(text, min_words, share)]
@@ -158,7 +174,7 @@ def _holds(items: list, docs: DataFrame, min_words: int, share: float):
 
     @pandas_udf("boolean")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = Benchmark(shared.value)
+        known = Benchmark(shared.value, min_words, share)
         for texts in batches:
             yield pd.Series([bool(known.overlaps(text, min_words, share)) for text in texts], dtype=bool)
 

@@ -354,6 +354,7 @@ def test_benchmark_passages_with_exchanged_words(spark, docs, nothing, monkeypat
         held[i % 5::6] = ["other"] * len(held[i % 5::6])
         rows.append((i, words(i, 200) + ", " + " ".join(held).upper() + "! " + words(i + 1, 100)))
         expected.add((i, i))
+    expected.add((102, 52))
     rows += [(100, " ".join(items[0][1].split()[:8])), (101, None), (102, "one two")]
     frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn("item_id", F.lit("x"))
     for chars in (decontaminate.PASS_CHARS, 500):  # the smaller one takes several passes
@@ -361,7 +362,7 @@ def test_benchmark_passages_with_exchanged_words(spark, docs, nothing, monkeypat
         found = decontaminate.contaminated(frame, benchmark).collect()
         assert {(r.doc_id, r.item_id) for r in found} == expected and len(found) == len(expected)
     kept = decontaminate.without_benchmark(frame, benchmark)
-    assert kept.columns == frame.columns and {r.doc_id for r in kept.collect()} == {100, 101, 102}
+    assert kept.columns == frame.columns and {r.doc_id for r in kept.collect()} == {100, 101}
     assert decontaminate.without_benchmark(docs, benchmark).count() == len(ROWS)
     assert decontaminate.contaminated(nothing, benchmark).count() == 0 and decontaminate.contaminated(frame, benchmark.where("false")).count() == 0
 
@@ -377,6 +378,27 @@ def test_words_are_the_same_in_capitals():
     assert word_hashes(text).tolist() == word_hashes("élan straße über señor ça été οδος").tolist()
 
 
+def test_long_words_count_to_their_end():
+    long = "x" * 2_500_000
+    found = word_hashes(f"a {long}y {long}z {long}Y b")
+    assert len(set(found.tolist())) == 4 and found[1] == found[3] and found[4] == word_hashes("b")[0]
+
+
+def test_characters_are_words_in_scripts_without_blanks():
+    assert word_hashes("他说abc。").tolist() == [word_hashes(x)[0] for x in ("他", "说", "abc")]
+    assert len(word_hashes("ひらがな")) == 4 and len(word_hashes("한국어 문장")) == 2
+
+
+@pytest.mark.parametrize("item,text,held", [
+    ("one two three four", "zero ONE two, three four five", True), ("one two three four", "one two other four", False),
+    *[("a b c d e", " ".join(["x", *["other" if i == at else w for i, w in enumerate("abcde")], "y"]), True) for at in range(5)],
+    ("a b c d e", "a other c other e", False), ("word", "a word", True), ("word", "words", False),
+    ("今天天气很好我们去公园散步吧", "他说：今天天气很好，我们去公园散步吧。", True),
+])
+def test_short_benchmark_items(item, text, held):
+    assert bool(decontaminate.Benchmark([(1, item)], 13, 0.8).overlaps(text, 13, 0.8)) == held
+
+
 def test_benchmark_passage_in_accented_capitals(spark):
     passage = "À l'été, l'élève préféré répète où déjà près des forêts dorées naît une légère fumée bleutée"
     frame = spark.createDataFrame([(1, f"Some text before. {passage.upper()}! And after."), (2, "Some other text.")], "doc_id long, text string")
