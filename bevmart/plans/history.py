@@ -11,8 +11,8 @@ from bevmart.functions.dates import completed_years
 from bevmart.functions.labels import CUSTOMER_AGE_GROUPS, UNKNOWN, band_label, or_unknown
 from bevmart.operators.keys import UNKNOWN_KEY
 from bevmart.plans.dimensions import denormalize_geography, merge_customers
-from bevmart.plans.warehouse import latest_version, read_snapshot, write_snapshot
 from bevmart.runtime import broadcast_if_small, cut_lineage
+from bevmart.versions import newest, write_version
 
 
 def customer_history(valid_docs: DataFrame, geo_areas: DataFrame) -> DataFrame:
@@ -105,13 +105,13 @@ def rekey_sales(spark: SparkSession, fact_path: str, known: DataFrame, customers
 def take_in_late_customers(spark: SparkSession, dim_path: str, fact_path: str, valid_docs: DataFrame, geo_areas: DataFrame) -> DataFrame:
     """Merge customer documents into the stored dimension, and correct the sales fact built with it.
 
-    ``dim_path`` holds the dimension in snapshots. The fact is corrected first,
+    ``dim_path`` holds the dimension in versions. The fact is corrected first,
     so a run that stops in between can be repeated. Returns what ``rekey_sales``
     returns.
     """
-    version = latest_version(spark, dim_path)
-    known = read_snapshot(spark, dim_path, version)
+    version = newest(spark, dim_path)
+    known = spark.read.parquet(version.folder)
     merged = cut_lineage(merge_customers(known, valid_docs, geo_areas))
     summary = rekey_sales(spark, fact_path, known, merged)
-    write_snapshot(merged, dim_path, version + 1)
+    write_version(merged, dim_path, after=version.number)
     return summary

@@ -58,9 +58,10 @@ def dated(star: DataFrame) -> DataFrame:
     return star.where(F.col("sale_date").isNotNull())
 
 
-def _measures() -> list[Column]:
+def _measures(sales: DataFrame) -> list[Column]:
+    """Lines and sums; rows that stand for several lines have their number in a column ``lines``."""
     return [
-        F.count(F.lit(1)).alias("lines"),
+        (_sum0("lines", "bigint") if "lines" in sales.columns else F.count(F.lit(1))).alias("lines"),
         _sum0("quantity", "bigint").alias("units"),
         _sum0("amount", "decimal(38,2)").alias("amount"),
         _sum0("liters", "decimal(38,3)").alias("liters"),
@@ -92,13 +93,13 @@ def sales_over_time(star: DataFrame, grain: str = "month", by: list[str] | None
     """Lines, units, amount and liters per period (``month``, ``quarter`` or
     ``year``) and any breakdown columns of the star; dated lines only."""
     period = F.trunc("sale_date", grain).alias("period_start")
-    return dated(star).groupBy(period, *(by or [])).agg(*_measures())
+    return dated(star).groupBy(period, *(by or [])).agg(*_measures(star))
 
 
 def monthly_sales(star: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
     """Lines, units, amount and liters per month, every month of the period,
     0 for a month without sales."""
-    agg = dated(star).groupBy("month").agg(*_measures())
+    agg = dated(star).groupBy("month").agg(*_measures(star))
     spine = month_spine(star, start, end)
     out = _zero_filled(spine, agg, ["month"], {"lines": "bigint", "units": "bigint",
                                                "amount": "decimal(38,2)", "liters": "decimal(38,3)"})
@@ -250,7 +251,7 @@ def slice_retail_category_period(star: DataFrame, customer_type: str = "R", cate
                                  start: str = "2008-01-01", end: str = "2008-12-31") -> DataFrame:
     """Monthly lines, units, liters and amount for one customer type, one
     category and one period, every month of the period present."""
-    agg = slice_sales(star, customer_type, category, start, end).groupBy("month").agg(*_measures())
+    agg = slice_sales(star, customer_type, category, start, end).groupBy("month").agg(*_measures(star))
     out = _zero_filled(month_spine(star, start, end), agg, ["month"],
                        {"lines": "bigint", "units": "bigint", "liters": "decimal(38,3)", "amount": "decimal(38,2)"})
     return out.select("month", "lines", "units", "liters", "amount")

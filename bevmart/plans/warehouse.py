@@ -10,7 +10,6 @@ the sales fact in place.
 from __future__ import annotations
 
 import datetime as dt
-import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -23,9 +22,10 @@ from bevmart.plans import dimensions as dims
 from bevmart.operators.keys import guard_unique
 from bevmart.plans import facts
 from bevmart.runtime import broadcast_if_small, cut_lineage, spread
-from bevmart.sources.customer_xml import classify_customer_docs, parse_customer_xml, quarantine_customer_docs
+from bevmart.sources.customer_xml import broken_docs, classify_customer_docs, valid_docs
 from bevmart.sources.raw import SourceTables
 from bevmart.sources.stock_text import classify_stock_lines, parse_stock_text, quarantine_stock_lines
+from bevmart.versions import finish, new_folder, newest, read_version, write_version
 
 # The calendar covers at least these years; it is widened to hold every fact date.
 CALENDAR_START = dt.date(2000, 1, 1)
@@ -46,11 +46,11 @@ class Warehouse:
 
     @cached_property
     def valid_customer_docs(self) -> DataFrame:
-        return parse_customer_xml(self.sources.customer_feed)
+        return valid_docs(self.customer_docs)
 
     @cached_property
     def quarantined_customer_docs(self) -> DataFrame:
-        return quarantine_customer_docs(self.sources.customer_feed)
+        return broken_docs(self.customer_docs)
 
     @cached_property
     def stock_lines(self) -> DataFrame:
@@ -176,18 +176,14 @@ class Warehouse:
 
 # --- writing ------------------------------------------------------------------
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                max_records_per_file: int = 5_000_000) -> None:
-    """Write one warehouse table with full overwrite.
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), max_records_per_file: int = 5_000_000) -> None:
+    """Write a table to a new folder; an existing one is an error (see ``versions`` for tables that are replaced).
 
     A partitioned table is written by every task for the partition values it
     holds (no shuffle to gather a year into one task); files are capped in
     rows so a large year is spread over many files.
     """
-    w = df.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    df.write.option("maxRecordsPerFile", max_records_per_file).parquet(path, partitionBy=list(partition_by) or None)
 
 
 # Partition of a fact that says which load wrote a row: the batch load, or one batch of a stream.
@@ -206,24 +202,6 @@ def write_load(df: DataFrame, path: str, load: str = BATCH_LOAD, partition_by: S
     rows.option("maxRecordsPerFile", max_records_per_file).partitionBy(*partition_by, "load").parquet(path)
 
 
-def write_snapshot(df: DataFrame, path: str, version: int) -> None:
-    """Write ``df`` as one version of a table kept in snapshots; readers see it once it is finished."""
-    path = path.rstrip("/")
-    df.write.mode("overwrite").parquet(f"{path}/snapshot-{version:012d}")
-    df.sparkSession.createDataFrame([(version,)], "version BIGINT").write.mode("append").parquet(f"{path}/finished")
-
-
-def latest_version(spark: SparkSession, path: str) -> int:
-    """The newest finished version of a table kept in snapshots."""
-    return spark.read.schema("version BIGINT").parquet(f"{path.rstrip('/')}/finished").agg(F.max("version")).first()[0]
-
-
-def read_snapshot(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
-    """One version of a table kept in snapshots, by default the newest finished one."""
-    version = latest_version(spark, path) if version is None else version
-    return spark.read.parquet(f"{path.rstrip('/')}/snapshot-{version:012d}")
-
-
 DIMENSION_TABLES = ["dim_date", "dim_customer", "dim_employee", "dim_category", "dim_presentation", "dim_product"]
 FACT_TABLES = ["fact_sales", "fact_stock"]
 
@@ -232,10 +210,10 @@ def load_warehouse(wh: Warehouse, root: str) -> DataFrame:
     """Write the six dimensions, then the two facts, and the quarantines.
 
     Every load writes all its tables into a new folder below ``root``, beside
-    those in use. Only when all are written and checked does an entry in
-    ``root/finished`` put them in place of the earlier ones (see
-    ``current_tables``), so a load that fails changes nothing for readers.
-    Folders of earlier loads stay until whoever runs the storage removes them.
+    those in use, and puts them in place of the earlier ones together, when all
+    are written and checked (see ``versions`` and ``current_tables``). Each
+    dimension is a table with versions of its own in there, so that customers
+    who arrive later can be merged into it.
 
     Dimensions are written first and read back, so the facts resolve their
     keys against exactly the stored dimension rows. Returns
@@ -243,11 +221,11 @@ def load_warehouse(wh: Warehouse, root: str) -> DataFrame:
     if ``fact_sales`` does not hold every source line.
     """
     spark = wh.sources.history_sales.sparkSession
-    root = root.rstrip("/")
-    folder = f"load-{time.time_ns():020d}"
+    folder = new_folder(root)
+    wh.customer_docs = cut_lineage(wh.customer_docs)  # each document is parsed once, for dimension and quarantine
 
     def path(name: str) -> str:
-        return f"{root}/{folder}/{name}"
+        return f"{folder}/{name}"
 
     built = {
         "dim_date": wh.dim_date(),
@@ -258,8 +236,8 @@ def load_warehouse(wh: Warehouse, root: str) -> DataFrame:
         "dim_product": wh.dim_product,
     }
     for name in DIMENSION_TABLES:
-        write_table(built[name], path(name))
-    stored = {name: spark.read.parquet(path(name)) for name in DIMENSION_TABLES}
+        write_version(built[name], path(name))
+    stored = {name: read_version(spark, path(name)) for name in DIMENSION_TABLES}
 
     write_load(wh.quarantined_customer_docs, path("quarantine_customer_docs"))
     write_load(wh.quarantined_stock_lines, path("quarantine_stock_lines"))
@@ -271,10 +249,8 @@ def load_warehouse(wh: Warehouse, root: str) -> DataFrame:
     write_load(facts.stored_sales(resolved), path("fact_sales"), partition_by=["year"])
     write_load(facts.fact_stock(wh.stock_movements, stored["dim_product"]), path("fact_stock"))
 
-    counts = [
-        spark.read.parquet(path(name)).select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
-        for name in DIMENSION_TABLES + FACT_TABLES
-    ]
+    stored |= {name: spark.read.parquet(path(name)) for name in FACT_TABLES}
+    counts = [df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for name, df in stored.items()]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
@@ -283,14 +259,16 @@ def load_warehouse(wh: Warehouse, root: str) -> DataFrame:
     expected = wh.raw_sale_lines.count()
     if loaded != expected:
         raise RuntimeError(f"fact_sales holds {loaded} rows for {expected} source lines")
-    spark.createDataFrame([(folder,)], "folder STRING").write.mode("append").parquet(f"{root}/finished")
+    finish(spark, root, folder)
     return spark.createDataFrame(result, "table_name STRING, row_count BIGINT")
 
 
 def current_tables(spark: SparkSession, root: str) -> str:
     """The folder with the tables of the last finished load below ``root``."""
-    root = root.rstrip("/")
-    return f"{root}/{spark.read.schema('folder STRING').parquet(f'{root}/finished').agg(F.max('folder')).first()[0]}"
+    last = newest(spark, root)
+    if last is None:
+        raise FileNotFoundError(f"no finished load below {root}")
+    return last.folder
 
 
 def reload_sales_year(wh: Warehouse, fact_path: str, year: int) -> DataFrame:

@@ -128,18 +128,19 @@ def customer_texts(feed: DataFrame) -> DataFrame:
     return _judged(feed).where(F.col("reason").isNull()).select("x.name", "x.type", "x.birthDate", "x.address.geoId")
 
 
-def parse_customer_xml(feed: DataFrame) -> DataFrame:
-    """Valid customer documents as typed rows, every version kept."""
-    return classify_customer_docs(feed).where(F.col("reason").isNull()).select(
-        "doc_id", "received_at", *PARSED_COLUMNS
-    )
+def valid_docs(classified: DataFrame) -> DataFrame:
+    """The classified documents that can be loaded, as typed rows."""
+    return classified.where(F.col("reason").isNull()).select("doc_id", "received_at", *PARSED_COLUMNS)
 
 
-def quarantine_customer_docs(feed: DataFrame) -> DataFrame:
-    """Documents that cannot be loaded, with the reason and the text unchanged."""
-    return classify_customer_docs(feed).where(F.col("reason").isNotNull()).select(
-        "doc_id", "received_at", "reason", "payload"
-    )
+def broken_docs(classified: DataFrame) -> DataFrame:
+    """The classified documents that can't be loaded, with the reason and the text unchanged."""
+    return classified.where(F.col("reason").isNotNull()).select("doc_id", "received_at", "reason", "payload")
+
+
+def parse_customer_xml(feed: DataFrame) -> DataFrame:
+    """Valid customer documents as typed rows, every version kept."""
+    return valid_docs(classify_customer_docs(feed))
 
 
 def read_customer_xml_files(spark: SparkSession, path: str) -> DataFrame:

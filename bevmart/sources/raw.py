@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bevmart.versions import finish, new_folder, newest
+
 # Declared layout of every raw source, as delivered.
 RAW_SCHEMAS: dict[str, str] = {
     "history_sales": "order_id BIGINT, sale_date DATE, customer_id BIGINT, employee_id BIGINT, "
@@ -60,18 +62,20 @@ class SourceTables:
 def stage_sources(sources: SourceTables, staging_root: str) -> DataFrame:
     """Land every source unchanged as one Parquet staging table each.
 
-    No transformation: the same rows, repeats, NULLs, values and types. Each
-    table is written with overwrite, so a rerun replaces staging rather than
-    appending to it. The staged copies are then counted from what was written.
-    Returns ``table_name, row_count``.
+    No transformation: the same rows, repeats, NULLs, values and types. All
+    tables of a run take the place of the earlier ones together, when the last
+    is written, so a run that fails leaves the earlier staging as it was. The
+    staged copies are counted from what was written. Returns ``table_name,
+    row_count``.
     """
     spark = sources.history_sales.sparkSession
-    counts = []
+    counts, folder = [], new_folder(staging_root)
     for name, df in sources.as_dict().items():
-        path = f"{staging_root.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{folder}/{name}"
+        df.write.parquet(path)
         staged = spark.read.schema(df.schema).parquet(path)
         counts.append(staged.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
+    finish(spark, staging_root, folder)
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
@@ -79,8 +83,10 @@ def stage_sources(sources: SourceTables, staging_root: str) -> DataFrame:
 
 
 def read_staging(spark: SparkSession, staging_root: str) -> SourceTables:
-    """Read the staging layer back with the declared schemas."""
-    root = staging_root.rstrip("/")
+    """Read the last finished staging back with the declared schemas."""
+    last = newest(spark, staging_root)
+    if last is None:
+        raise FileNotFoundError(f"no finished staging below {staging_root}")
     return SourceTables(
-        **{f.name: spark.read.schema(raw_schema(f.name)).parquet(f"{root}/{f.name}") for f in fields(SourceTables)}
+        **{f.name: spark.read.schema(raw_schema(f.name)).parquet(f"{last.folder}/{f.name}") for f in fields(SourceTables)}
     )

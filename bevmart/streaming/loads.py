@@ -33,11 +33,12 @@ from bevmart.plans.facts import (
     resolve_sale_lines,
     stored_sales,
 )
-from bevmart.plans.warehouse import read_snapshot, write_load, write_snapshot
+from bevmart.plans.warehouse import write_load
 from bevmart.runtime import reference_table
-from bevmart.sources.customer_xml import parse_customer_xml, quarantine_customer_docs
+from bevmart.sources.customer_xml import broken_docs, classify_customer_docs, valid_docs
 from bevmart.sources.raw import raw_schema
 from bevmart.sources.stock_text import classify_stock_lines, lines_of_files
+from bevmart.versions import newest, write_version
 
 
 def _run(writer, path: str | None, available_now: bool) -> StreamingQuery:
@@ -49,12 +50,15 @@ def _run(writer, path: str | None, available_now: bool) -> StreamingQuery:
     return query
 
 
+def _load_name(checkpoint: str, batch_id: int) -> str:
+    return f"stream-{zlib.crc32(checkpoint.encode()):08x}-{batch_id:012d}"
+
+
 def _append(rows: DataFrame, path: str, checkpoint: str, available_now: bool, partition_by: list[str] | None = None) -> StreamingQuery:
     """Add streamed rows to a table, each batch as a load of its own, named after the stream and the batch."""
-    stream = f"stream-{zlib.crc32(checkpoint.encode()):08x}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_load(batch, path, f"{stream}-{batch_id:012d}", partition_by or [])
+        write_load(batch, path, _load_name(checkpoint, batch_id), partition_by or [])
 
     writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(writer, None, available_now)
@@ -109,20 +113,15 @@ def daily_sales_stream(bills: DataFrame, products: DataFrame, intervals: DataFra
 
 
 def write_snapshots(totals: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep a streaming aggregate as versioned snapshots of a table.
+    """Keep a streaming aggregate as a table with versions.
 
-    Each micro-batch writes the complete aggregate as the version with its
-    number, so a replayed batch rewrites the same one. Readers take the newest
-    finished version; see ``warehouse.read_snapshot``.
+    Each micro-batch writes the complete aggregate as the newest version; read
+    it with ``versions.read_version``.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(batch, table_path, batch_id)
-
     writer = (
         totals.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
+        .foreachBatch(lambda batch, _: write_version(batch, table_path))
     )
     return _run(writer, None, available_now)
 
@@ -136,28 +135,29 @@ def upsert_customer_dimension(
     quarantine_path: str,
     checkpoint: str,
     available_now: bool = True,
-    initial: DataFrame | None = None,
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> StreamingQuery:
     """Merge arriving customer documents into the customer dimension and set
     broken documents aside.
 
-    The dimension is kept in snapshots (``warehouse.read_snapshot``): a
-    micro-batch merges its documents into the snapshot of the batch before, and
-    the newest version of each customer wins. The first batch starts from
-    ``initial``, a stored ``dim_customer``, or from nothing. Broken documents
-    are added to the quarantine.
+    The dimension is a table with versions (see ``versions``), such as a load has
+    written it, or none yet. A micro-batch merges its documents into the newest
+    version, whoever wrote it. The newest document of each customer wins, so a
+    repeated batch changes nothing. If another job finishes a version in the
+    meantime, the batch fails and its repetition starts from that one. Broken
+    documents are added to the quarantine. Each document is parsed once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_id:
-            known = read_snapshot(batch.sparkSession, dim_path, batch_id - 1)
+        judged = classify_customer_docs(batch).persist()
+        last = newest(batch.sparkSession, dim_path)
+        if last is None:
+            merged = stored_customers(valid_docs(judged), geo_areas)
         else:
-            known = initial
-        merged = stored_customers(batch, geo_areas) if known is None else merge_customers(known, batch, geo_areas)
-        write_snapshot(merged, dim_path, batch_id)
+            merged = merge_customers(batch.sparkSession.read.parquet(last.folder), valid_docs(judged), geo_areas)
+        write_version(merged, dim_path, after=last.number if last else -1)
+        write_load(broken_docs(judged), quarantine_path, _load_name(checkpoint, batch_id))
+        judged.unpersist()
 
-    valid = parse_customer_xml(docs).writeStream.option("checkpointLocation", f"{checkpoint.rstrip('/')}/dimension").foreachBatch(write)
-    return (_run(valid, None, available_now),
-            _append(quarantine_customer_docs(docs), quarantine_path, f"{checkpoint.rstrip('/')}/quarantine", available_now))
+    return _run(docs.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), None, available_now)
 
 
 # --- stock text files into the stock fact ---------------------------------------------------

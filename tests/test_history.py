@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from bevmart.plans import history
 from bevmart.plans.dimensions import merge_customers, stored_customers
-from bevmart.plans.warehouse import read_snapshot, write_load, write_snapshot
+from bevmart.plans.warehouse import write_load
 from bevmart.sources.raw import raw_schema
+from bevmart.versions import read_version, write_version
 
 DOCS = ("doc_id long, received_at timestamp_ntz, customer_id long, name string, customer_type string, birth_date date, "
         "street string, city string, geo_id int")
@@ -65,7 +66,7 @@ def test_merging_documents_in_any_order_gives_the_newest(spark):
 
 def test_late_documents_correct_the_stored_fact(spark, scratch):
     geo, dim, fact = _geo(spark), f"{scratch}/dim", f"{scratch}/fact"
-    write_snapshot(stored_customers(_docs(spark, [(1, T(2007, 1, 1), 7, "R", D(1980, 1, 1), 1)]), geo), dim, 0)
+    write_version(stored_customers(_docs(spark, [(1, T(2007, 1, 1), 7, "R", D(1980, 1, 1), 1)]), geo), dim)
     lines = [(1, D(2008, 6, 1), 2008, 7, 7, 28, "20-39", 5), (2, D(2008, 6, 1), 2008, -1, 8, None, "Unknown", 3),
              (2, D(2008, 6, 1), 2008, -1, 8, None, "Unknown", 3), (3, None, None, -1, 8, None, "Unknown", None),
              (4, D(2009, 6, 1), 2009, -1, 9, None, "Unknown", 1), (5, D(2009, 6, 1), 2009, -1, None, None, "Unknown", 1)]
@@ -82,4 +83,4 @@ def test_late_documents_correct_the_stored_fact(spark, scratch):
     assert corrected == [(1, 7, 58, "51-65"), (2, 8, 18, "0-19"), (2, 8, 18, "0-19"), (3, 8, None, "Unknown"),
                          (4, -1, None, "Unknown"), (5, -1, None, "Unknown")]
     assert run() == {2008: (3, 0, 0, 0), None: (1, 0, 0, 0), 2009: (2, 0, 0, 0)}
-    assert read_snapshot(spark, dim).count() == 3
+    assert read_version(spark, dim).count() == 3

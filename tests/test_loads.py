@@ -13,6 +13,7 @@ from bevmart.jobs import warehouse
 from bevmart.plans.warehouse import Warehouse, current_tables, load_warehouse, reload_sales_year, write_load
 from bevmart.sources.raw import SourceTables, read_staging, stage_sources
 from bevmart.streaming import loads
+from bevmart.versions import read_version
 
 
 def test_staging_rerun_replaces(spark, small_root, scratch):
@@ -39,7 +40,7 @@ def test_warehouse_load_is_rerunnable(spark, small_root, scratch):
     sources = wh.sources
     assert first["fact_sales"] == sources.history_sales.count() + sources.current_bills.count()
     for key, dim in [("customer_key", "dim_customer"), ("employee_key", "dim_employee"), ("product_key", "dim_product")]:
-        keys = spark.read.parquet(f"{tables}/{dim}").select(key)
+        keys = read_version(spark, f"{tables}/{dim}").select(key)
         assert fact2.select(key).join(keys, key, "left_anti").count() == 0
     assert os.path.isdir(f"{tables}/quarantine_customer_docs") and os.path.isdir(f"{tables}/quarantine_stock_lines")
 
@@ -74,7 +75,7 @@ def test_failed_load_leaves_the_old_tables(spark, small_root, scratch):
     with pytest.raises(Exception, match="conflicting rows"):
         load_warehouse(warehouse(spark, tables("odd")), scratch)
     assert current_tables(spark, scratch) == before
-    assert spark.read.parquet(f"{before}/dim_employee").count() > 1
+    assert read_version(spark, f"{before}/dim_employee").count() > 1
 
 
 def test_streams_add_to_loaded_facts(spark, small_root, scratch):

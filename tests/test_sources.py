@@ -12,7 +12,7 @@ import zipfile
 
 import pytest
 
-from bevmart.sources.customer_xml import classify_customer_docs, parse_customer_xml, quarantine_customer_docs
+from bevmart.sources.customer_xml import broken_docs, classify_customer_docs, parse_customer_xml
 from bevmart.sources.raw import raw_schema, read_source
 from bevmart.sources.staff import read_staff_workbook, read_staff_xlsx_files
 from bevmart.sources.stock_text import (
@@ -63,7 +63,7 @@ def test_customer_documents_made_up(spark):
     assert tuple(parsed[1])[2:] == (7, "A & B", "W", dt.date(1951, 1, 5), "1 Main", "Noliñ", 12)
     assert tuple(parsed[6])[2:] == (11, "x", None, None, None, None, None)
     assert tuple(parsed[9])[2:] == (12, None, None, None, None, None, None)
-    assert quarantine_customer_docs(feed).count() + parse_customer_xml(feed).count() == len(docs)
+    assert broken_docs(classify_customer_docs(feed)).count() + parse_customer_xml(feed).count() == len(docs)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

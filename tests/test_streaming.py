@@ -7,9 +7,9 @@ import datetime as dt
 import os
 from decimal import Decimal
 
-from bevmart.plans.warehouse import read_snapshot
 from bevmart.sources.raw import raw_schema
 from bevmart.streaming import loads
+from bevmart.versions import read_version
 
 T = dt.datetime
 
@@ -37,7 +37,7 @@ def test_customer_upsert_keeps_the_newest_version(spark, scratch):
         docs = loads.read_landing(spark, landing, "customer_feed", max_files_per_trigger=1)
         loads.upsert_customer_dimension(docs, geo, dim, quarantine, ck)
     got = {r["customer_key"]: (r["name"], r["customer_type"], r["region"])
-           for r in read_snapshot(spark, dim).collect()}
+           for r in read_version(spark, dim).collect()}
     assert got == {5: ("New", "R", "Midwest"), 6: ("Six B", "R", "South"), -1: ("Unknown", "Unknown", "Unknown")}
     assert [(r["doc_id"], r["reason"]) for r in spark.read.parquet(quarantine).collect()] == [(4, "malformed")]
 
@@ -58,7 +58,7 @@ def test_daily_sales_count_late_lines_in_their_day(spark, scratch):
         _drop(spark, rows, "current_bills", landing, f"drop{i}")
         bills = loads.read_landing(spark, landing, "current_bills", max_files_per_trigger=1)
         loads.write_snapshots(loads.daily_sales_stream(bills, products, intervals), table, ck)
-    got = {r["sale_date"]: (r["lines"], r["units"], r["amount"]) for r in read_snapshot(spark, table).collect()}
+    got = {r["sale_date"]: (r["lines"], r["units"], r["amount"]) for r in read_version(spark, table).collect()}
     assert got == {dt.date(2009, 3, 1): (3, 11, Decimal("22.00")), dt.date(2009, 3, 2): (1, 4, Decimal("0.00"))}
 
 
