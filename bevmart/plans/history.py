@@ -11,6 +11,7 @@ from bevmart.functions.dates import completed_years
 from bevmart.functions.labels import CUSTOMER_AGE_GROUPS, UNKNOWN, band_label, or_unknown
 from bevmart.operators.keys import UNKNOWN_KEY
 from bevmart.plans.dimensions import denormalize_geography, merge_customers
+from bevmart.plans.warehouse import correct_years
 from bevmart.runtime import broadcast_if_small, cut_lineage
 from bevmart.versions import newest, write_version
 
@@ -88,17 +89,11 @@ def rekey_sales(spark: SparkSession, fact_path: str, known: DataFrame, customers
     summary = years.collect()  # one row for each year
     touched = [row.year for row in summary if row.rekeyed_lines or row.restated_lines]
     if touched:
-        in_touched = F.col("year").isin([y for y in touched if y is not None])
-        if None in touched:
-            in_touched = in_touched | F.col("year").isNull()
-        corrected = {
+        correct_years(marked, fact_path, touched, {
             "customer_key": F.coalesce("new_key", "customer_key"),
             "customer_age": F.col("new_age"),
             "age_group": band_label("new_age", CUSTOMER_AGE_GROUPS, UNKNOWN),
-        }
-        rows = cut_lineage(marked.where(in_touched).select(*[corrected.get(c, F.col(c)).alias(c) for c in fact.columns]))
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("year", "load").parquet(fact_path)
+        })
     return spark.createDataFrame(summary, years.schema)
 
 

@@ -9,7 +9,7 @@ sketches of them, which merge without counting a customer twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bevmart.functions.dates import quarter_start
@@ -27,7 +27,7 @@ GRAINS = {
 SKETCH = 14
 
 
-def _sums() -> list:
+def _sums() -> list[Column]:
     return [F.count(F.lit(1)).alias("lines"), *[F.sum(c).alias(c) for c in ("quantity", "amount", "liters")]]
 
 
@@ -56,7 +56,8 @@ def add_load(sales: DataFrame, root: str, load: str) -> bool:
     ``sales`` are its lines with keys and labels, as ``facts.resolve_sale_lines``
     gives them. Nothing else is read. A load that the rollup holds already,
     known by its name, changes nothing; one that failed can be given again.
-    Returns whether the load was new.
+    Returns whether the load was new. ``versions.read_loads`` reads the parts
+    ``days`` (see ``by_day``) and ``sums`` (see ``summed``) of all loads.
     """
     spark = sales.sparkSession
     if not finished(spark, root).where(F.col("name") == load).isEmpty():
@@ -70,11 +71,6 @@ def add_load(sales: DataFrame, root: str, load: str) -> bool:
     return True
 
 
-def read_rollup(spark: SparkSession, root: str, part: str) -> DataFrame:
-    """The rows of all loads: ``days`` (see ``by_day``) or ``sums`` (see ``summed``)."""
-    return spark.read.parquet(*[f"{root.rstrip('/')}/{entry.folder}/{part}" for entry in finished(spark, root).collect()])
-
-
 def quarterly_regions(days: DataFrame) -> DataFrame:
     """Sales of each quarter and region, with the estimated number of customers, from the days of a rollup."""
     total = lambda c, t: F.coalesce(F.sum(c), F.lit(0)).cast(t)

@@ -12,9 +12,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bevmart.operators.asof import price_intervals
@@ -271,25 +271,50 @@ def current_tables(spark: SparkSession, root: str) -> str:
     return last.folder
 
 
+def _in_years(date: str, years: Sequence[int | None]) -> Column:
+    """Whether ``date`` lies in one of ``years``, or is NULL where they hold None; as ranges, which sources can prune by."""
+    within = [(F.col(date) >= F.lit(dt.date(y, 1, 1))) & (F.col(date) < F.lit(dt.date(y + 1, 1, 1))) for y in years if y is not None]
+    return reduce(Column.__or__, within + [F.col(date).isNull()] * (None in years))
+
+
+def rebuild_years(wh: Warehouse, fact_path: str, years: Sequence[int | None]) -> None:
+    """Build years of a written ``fact_sales`` again from their source lines, in place; None stands for undated lines.
+
+    They are built in full before the first is replaced, whichever loads wrote
+    to it; a year that the sources no longer hold ends up empty. Files of other
+    years are not touched.
+    """
+    lines = facts.union_sales(wh.sources.history_sales.where(_in_years("sale_date", years)),
+                              wh.sources.current_bills.where(_in_years("billed_at", years)))
+    fresh = cut_lineage(facts.stored_sales(wh.resolve(spread(lines))).withColumn("load", F.lit(BATCH_LOAD)))
+    for year in years:
+        rows = fresh.where(F.col("year").eqNullSafe(F.lit(year))).drop("year")
+        name = "__HIVE_DEFAULT_PARTITION__" if year is None else year
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("load").parquet(f"{fact_path.rstrip('/')}/year={name}")
+
+
+def correct_years(rows: DataFrame, fact_path: str, years: Sequence[int | None], corrected: dict[str, Column]) -> None:
+    """Write years of a stored fact again, with other values in the columns ``corrected``.
+
+    ``rows`` are the fact's rows with whatever the new values are made from. Every
+    row stays with the load that wrote it.
+    """
+    columns = rows.sparkSession.read.parquet(fact_path).columns
+    in_years = F.col("year").isin([y for y in years if y is not None])
+    if None in years:
+        in_years = F.coalesce(in_years, F.lit(True))
+    fresh = cut_lineage(rows.where(in_years).select(*[corrected.get(c, F.col(c)).alias(c) for c in columns]))
+    fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "load").parquet(fact_path)
+
+
 def reload_sales_year(wh: Warehouse, fact_path: str, year: int) -> DataFrame:
-    """Rebuild one year of a written ``fact_sales`` in place.
+    """Rebuild one year of a written ``fact_sales`` in place (see ``rebuild_years``).
 
-    The year is built from that year's source lines only, and in full before
-    its partition is replaced, whichever loads wrote to it; a year that the
-    sources no longer hold ends up empty. Files of other years are not
-    touched. Returns per year (NULL included) the row count and summed amount
-    of the table afterwards.
+    Returns per year (NULL included) the row count and summed amount of the
+    table afterwards.
     """
-    spark = wh.sources.history_sales.sparkSession
-    start, end = dt.date(year, 1, 1), dt.date(year + 1, 1, 1)
-    lines = facts.union_sales(
-        wh.sources.history_sales.where((F.col("sale_date") >= F.lit(start)) & (F.col("sale_date") < F.lit(end))),
-        wh.sources.current_bills.where((F.col("billed_at") >= F.lit(start)) & (F.col("billed_at") < F.lit(end))),
-    )
-    fresh = cut_lineage(facts.stored_sales(wh.resolve(spread(lines))))
-    write = fresh.drop("year").withColumn("load", F.lit(BATCH_LOAD)).write.mode("overwrite")
-    write.option("partitionOverwriteMode", "static").partitionBy("load").parquet(f"{fact_path.rstrip('/')}/year={year}")
-    table = spark.read.parquet(fact_path)
+    rebuild_years(wh, fact_path, [year])
+    table = wh.sources.history_sales.sparkSession.read.parquet(fact_path)
     return table.groupBy(F.col("year").cast("int").alias("year")).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("amount"),

@@ -82,3 +82,8 @@ def read_version(spark: SparkSession, root: str) -> DataFrame:
     if last is None:
         raise FileNotFoundError(f"no finished version below {root}")
     return spark.read.parquet(last.folder)
+
+
+def read_loads(spark: SparkSession, root: str, part: str = "") -> DataFrame:
+    """All finished folders below ``root`` together, for a table to which every load adds rows; ``part`` is a folder in each."""
+    return spark.read.parquet(*[f"{root.rstrip('/')}/{entry.folder}/{part}" for entry in finished(spark, root).collect()])

@@ -13,13 +13,13 @@ from bevmart import jobs
 from bevmart.operators.series import monthly_series
 from bevmart.plans import reports
 from bevmart.plans.history import rekey_sales, take_in_late_customers
-from bevmart.plans.rollup import add_load, quarterly_regions, read_rollup, summed
+from bevmart.plans.rollup import add_load, quarterly_regions, summed
 from bevmart.plans.stored import DASHBOARD, StoredWarehouse, publish_reports
 from bevmart.plans.warehouse import Warehouse, current_tables, load_warehouse
 from bevmart.sources.customer_xml import parse_customer_xml
 from bevmart.sources.raw import SourceTables
 from bevmart.streaming import loads
-from bevmart.versions import read_version, write_version
+from bevmart.versions import read_loads, read_version, write_version
 from tests.compare import normalized
 
 
@@ -55,7 +55,7 @@ def test_reports_from_a_rollup_of_several_loads(spark, small_root, scratch, load
     for part in (0, 1, 2, 1):  # the last is given twice
         assert add_load(wh.resolve(lines.where(late == part)), f"{scratch}/rollup", f"part {part}") == (part not in seen)
         seen.add(part)
-    publish_reports(loaded, f"{scratch}/reports", read_rollup(spark, f"{scratch}/rollup", "sums"))
+    publish_reports(loaded, f"{scratch}/reports", read_loads(spark, f"{scratch}/rollup", "sums"))
     publish_reports(loaded, f"{scratch}/whole")
     for name in DASHBOARD:
         one, other = (spark.read.parquet(f"{current_tables(spark, f'{scratch}/{of}')}/{name}") for of in ("reports", "whole"))
@@ -65,7 +65,7 @@ def test_reports_from_a_rollup_of_several_loads(spark, small_root, scratch, load
     exact = {(r.quarter, r.region): r for r in star.groupBy("quarter", "region").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), F.sum("amount").alias("amount"),
         F.count_distinct(F.expr("nullif(customer_key, -1)")).alias("customers")).collect()}
-    found = quarterly_regions(read_rollup(spark, f"{scratch}/rollup", "days")).collect()
+    found = quarterly_regions(read_loads(spark, f"{scratch}/rollup", "days")).collect()
     assert len(found) == len(exact)
     for row in found:
         of = exact[row.quarter, row.region]
