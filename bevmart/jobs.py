@@ -12,15 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bevmart.plans import analysis, history, quality, reports, stock
-from bevmart.plans.facts import FACT_SALES_COLUMNS, FACT_STOCK_COLUMNS
+from bevmart.plans import analysis, history, quality, reports, stock, trends
+from bevmart.plans.facts import FACT_SALES_COLUMNS, FACT_STOCK_COLUMNS, history_lines
+from bevmart.plans.handover import seller_handover as find_handover
 from bevmart.plans.stored import StoredWarehouse, publish_reports
 from bevmart.plans.warehouse import Warehouse, load_warehouse as _load_warehouse
 from bevmart.plans.warehouse import reload_sales_year as _reload_sales_year
 from bevmart.plans.warehouse import current_tables, write_load, write_table
 from bevmart.runtime import fresh_folder
 from bevmart.sources.raw import SourceTables
-from bevmart.sources.raw import read_staging
+from bevmart.sources.raw import read_source, read_staging
 from bevmart.sources.raw import stage_sources as _stage_sources
 from bevmart.sources.staff import read_staff_workbook as _read_staff_workbook
 
@@ -484,3 +485,18 @@ def sales_by_region_as_sold(spark: SparkSession, root: str) -> DataFrame:
 def cleaned_values_audit(spark: SparkSession, root: str) -> DataFrame:
     """Values that cleaning kept, changed, discarded or found missing, per source column."""
     return quality.cleaned_values_audit(warehouse(spark, root))
+
+
+def seller_handover(spark: SparkSession, root: str) -> DataFrame:
+    """Who took over the regular customers of each travelling salesperson after their last sale."""
+    return find_handover(warehouse(spark, root).resolve(history_lines(read_source(spark, root, "field_sales"))))
+
+
+def forecast_reconciled(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonal forecasts to the first quarter of 2011 for regions, categories, their pairs and the total that add up."""
+    return trends.forecast_reconciled(_star(spark, root))
+
+
+def share_trend_test(spark: SparkSession, root: str) -> DataFrame:
+    """Whether diet drinks, containers, categories and products really gain or lose share of units."""
+    return trends.share_trend_test(_product_star(spark, root))

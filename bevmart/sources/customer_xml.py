@@ -1,7 +1,6 @@
 """Customer master data delivered as XML documents.
 
-Fields are read inside the JVM with Spark's XML support (``from_xml`` for
-documents held in a column, the ``xml`` reader for files). That reader is
+Fields are read inside the JVM with Spark's XML support (``from_xml``). It is
 lenient about what surrounds an element, so a strict parser decides, in Arrow
 batches, whether a document is well-formed and what its root is. Every document
 ends up either as a typed row or in the quarantine with a reason; none
@@ -10,15 +9,20 @@ disappears.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from xml.parsers import expat
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from bevmart.functions.cleaning import RULES
-from bevmart.runtime import ship_package, spread
+from bevmart.runtime import cut_lineage, ship_package, spread
+from bevmart.sources.records import read_records
+from bevmart.versions import finish, new_folder
 
 CORRUPT = "_corrupt_record"
 
@@ -143,25 +147,97 @@ def parse_customer_xml(feed: DataFrame) -> DataFrame:
     return valid_docs(classify_customer_docs(feed))
 
 
+START, END = b"<customer", b"</customer>"
+
+
+def _customer_elements(spark: SparkSession, path: str) -> DataFrame:
+    """The customer elements in XML files of any size: file_path, byte_offset, content.
+
+    An element begins at ``<customer`` before white space, ``>`` or ``/``, and ends
+    with the next end tag, or before the next beginning if that comes first. So
+    a broken element costs no other.
+    """
+    records = read_records(spark, path, START.decode())  # each but a file's first stands behind one "<customer"
+    schema = "file_path string, byte_offset long, content binary, begins boolean, edge boolean"
+
+    def joined(parts: list[bytes]) -> bytes:
+        text = b"".join(parts)
+        end = text.find(END)
+        return text if end < 0 else text[:end + len(END)]
+
+    def elements(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Elements that one range of a file holds. Its last one may go on in the next range, and what it begins with
+        may belong to an earlier one; these are marked as its edges."""
+        columns = ["file_path", "range_start", "number", "byte_offset", "content"]
+        found, size = [], 0
+        made = lambda: pd.DataFrame(found, columns=[c.split()[0] for c in schema.split(", ")])
+        each = (row for frame in frames for row in zip(*[frame[c] for c in columns]))
+        for (file, _), group in groupby(each, itemgetter(0, 1)):
+            at, parts, begun = 0, [], False
+            for _, _, number, offset, content in group:
+                begins = number > 0 and content[:1] in (b" ", b"\t", b"\n", b"\r", b">", b"/")
+                if begins and parts:
+                    found.append((file, at, joined(parts), begun, not begun))
+                if begins or not parts:
+                    at, parts, begun = offset - len(START), [], begins
+                # other tags that begin with the same letters, such as <customers>, don't begin an element
+                parts += [START, content] if number else [content]
+                size += len(content)
+            found.append((file, at, joined(parts), begun, True))
+            if size > 4_000_000:
+                yield made()
+                found, size = [], 0
+        yield made()
+
+    found = records.mapInPandas(elements, schema)
+    # One or two rows for each range: put together what belongs to one element.
+    before = Window.partitionBy("file_path").orderBy("byte_offset").rowsBetween(Window.unboundedPreceding, 0)
+    edges = found.where("edge").withColumn("element", F.count_if("begins").over(before)).where("element > 0")
+
+    def whole(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("byte_offset")
+        return rows.head(1).assign(content=[joined(rows["content"].tolist())])[["file_path", "byte_offset", "content"]]
+
+    edges = edges.groupBy("file_path", "element").applyInPandas(whole, "file_path string, byte_offset long, content binary")
+    return found.where("NOT edge").select("file_path", "byte_offset", "content").unionByName(edges)
+
+
+def classify_customer_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every customer element in the XML files below ``path``, at any depth, with its place and its fate.
+
+    ``file_path, byte_offset, byte_length, reason, payload`` and the typed
+    columns; places count bytes from 0, and ``reason`` is as in
+    ``classify_customer_docs``. Text that isn't UTF-8 is malformed. The rows
+    don't depend on how Spark divides the files.
+    """
+    text = F.col("content").cast("string")
+    place = F.struct("file_path", "byte_offset", F.octet_length("content").cast("long").alias("byte_length"), F.is_valid_utf8(text).alias("readable"))
+    feed = _customer_elements(spark, path).select(place.alias("doc_id"), F.lit(None).cast("timestamp_ntz").alias("received_at"),
+                                                  F.make_valid_utf8(text).alias("payload"))
+    reason = F.when(~F.col("doc_id.readable"), "malformed").otherwise(F.col("reason")).alias("reason")
+    return classify_customer_docs(feed).select("doc_id.file_path", "doc_id.byte_offset", "doc_id.byte_length", reason, "payload", *PARSED_COLUMNS)
+
+
 def read_customer_xml_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``<customer>`` elements from XML files with the declared layout.
+    """Valid customers from the XML files below ``path``, typed as those of the feed.
 
-    Every file under ``path``, at any depth, is read; one record per customer
-    element whatever the wrapping root; the nested address becomes flat columns and the same cleaning rules as for the feed
-    apply. Records that are not well-formed or lack a valid id are left out.
+    ``classify_customer_files`` also has the broken elements, with the reason.
     """
-    raw = (
-        spark.read.format("xml")
-        .option("rowTag", "customer")
-        .option("recursiveFileLookup", "true")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .schema(WITH_CORRUPT)
-        .load(path)
-    )
-    x = F.struct(*[F.col(f.name) for f in CUSTOMER_ELEMENT.fields])
-    return (
-        raw.where(F.col(CORRUPT).isNull())
-        .select(*typed_customer(x))
-        .where(F.col("customer_id").isNotNull())
-    )
+    return classify_customer_files(spark, path).where(F.col("reason").isNull()).select(*PARSED_COLUMNS)
+
+
+def load_customer_files(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Write the customers in XML files as typed rows, and the broken elements with place and reason, below ``target``.
+
+    Both take the place of an earlier load together (see ``versions``). Returns
+    one row for each element: ``byte_offset, byte_length, customer_id, reason``.
+    """
+    folder = new_folder(target)
+    judged = cut_lineage(classify_customer_files(spark, path))
+    place = ["file_path", "byte_offset", "byte_length"]
+    judged.where(F.col("reason").isNull()).select(*place, *PARSED_COLUMNS).write.parquet(f"{folder}/customers")
+    judged.where(F.col("reason").isNotNull()).select(*place, "reason", "payload").write.parquet(f"{folder}/broken")
+    finish(spark, target, folder)
+    customers, broken = (spark.read.parquet(f"{folder}/{name}") for name in ("customers", "broken"))
+    return customers.select(*place[1:], "customer_id", F.lit(None).cast("string").alias("reason")).unionByName(
+        broken.select(*place[1:], F.lit(None).cast("bigint").alias("customer_id"), "reason"))

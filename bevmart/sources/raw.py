@@ -20,6 +20,7 @@ RAW_SCHEMAS: dict[str, str] = {
     "product_id BIGINT, quantity BIGINT",
     "current_bills": "bill_id BIGINT, billed_at TIMESTAMP_NTZ, client_id BIGINT, seller_id BIGINT, "
     "item_id BIGINT, units BIGINT, synced_at TIMESTAMP_NTZ",
+    "field_sales": "order_id BIGINT, sale_date DATE, customer_id BIGINT, employee_id BIGINT, product_id BIGINT, quantity BIGINT",
     "customer_feed": "doc_id BIGINT, received_at TIMESTAMP_NTZ, payload STRING",
     "staff_sheet": "employee_id BIGINT, full_name STRING, gender STRING, birth_serial DOUBLE, hire_serial DOUBLE",
     "stock_text": "file_name STRING, line_no INT, line STRING",

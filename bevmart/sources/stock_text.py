@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bevmart.functions.dates import strict_iso_date
+from bevmart.sources.records import read_records
 
 # The header line, compared without case and spaces.
 STOCK_HEADER = "product_id;movement_date;quantity"
@@ -108,15 +109,12 @@ def lines_of_files(files: DataFrame, folder: str) -> DataFrame:
 def read_stock_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every text file under ``folder``, with its file and number.
 
-    Each file is read whole (one depot-month file is small), which is what
-    keeps the line numbers exact.
+    Large files are read by several tasks; line numbers are exact all the same.
+    Lines are separated as in ``lines_of_files``.
     """
-    files = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(folder, wholetext=True)
-        .select("value", F.col("_metadata.file_path").alias("file_path"))
-    )
-    return lines_of_files(files, folder)
+    return read_records(spark, folder, "\n").select(
+        _relative_name(F.col("file_path"), folder).alias("file_name"), (F.col("number") + 1).cast("int").alias("line_no"),
+        F.col("content").cast("string").alias("line"))
 
 
 def read_stock_text_files(spark: SparkSession, folder: str) -> DataFrame:

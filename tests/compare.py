@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-RAW_TABLES = ["history_sales", "current_bills", "customer_feed", "staff_sheet", "stock_text",
+RAW_TABLES = ["history_sales", "current_bills", "field_sales", "customer_feed", "staff_sheet", "stock_text",
               "product_catalog", "price_list", "geo_areas"]
 
 

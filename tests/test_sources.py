@@ -11,6 +11,7 @@ import xml.etree.ElementTree as ET
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from bevmart.sources.customer_xml import broken_docs, classify_customer_docs, parse_customer_xml
 from bevmart.sources.raw import raw_schema, read_source
@@ -252,3 +253,71 @@ def test_a_parser_decides_whether_a_document_is_valid(spark, payload, reason):
     row = classify_customer_docs(feed).first()
     assert row.reason == reason
     assert reason or row.customer_id == 1
+
+
+def test_elements_of_a_large_file_don_t_depend_on_its_ranges(spark, scratch):
+    # Made-up elements: broken, nested tags with the same beginning, long ones over several ranges, and text that isn't UTF-8.
+    from bevmart.sources.customer_xml import classify_customer_files
+
+    parts = [b'\xef\xbb\xbf<?xml version="1.0"?>\n<customers>\n', b'<customer id="1"><name>One</name></customer>', b"\n between ",
+             b'<customer\tid="2"><customerNote>x</customerNote><name>Two</name></customer>', b"<customerNote/></customer>",
+             b'<customer id="3"><name>cut', b'<customer id="4">' + b"<customerNote>long</customerNote>" * 90 + b"</customer>", b"\n",
+             b'<customer id="5"/>\n', b'<customer id="x">\n</customer>', b"\r\n", b"<customer>no id</customer>", b"<customer",
+             b'<customer id="6"><name>\xff</name></customer>', b'<customer id="7"><name>\xc3\xa9</name>' + b" " * 700 + b"</customer>"] * 3
+    elements = {1: None, 3: None, 5: "malformed", 6: None, 8: None, 9: "bad_id", 11: "no_id", 13: "malformed", 14: None}
+    content, expected = b"", []
+    for n, part in enumerate(parts):
+        if n % 15 in elements:
+            expected.append((len(content), len(part), elements[n % 15]))
+        content += part if n % 15 or not n else part[3:]
+    with open(os.path.join(scratch, "dump.xml"), "wb") as f:
+        f.write(content)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for ranges in ("128m", "1000b", "137b"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", ranges)
+            found = classify_customer_files(spark, scratch).select("byte_offset", "byte_length", "reason").collect()
+            assert sorted(map(tuple, found)) == expected, ranges
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_line_numbers_of_a_file_read_in_ranges(spark, scratch):
+    from bevmart.sources.stock_text import read_stock_text_lines
+
+    lines = [f"line {n}" + "\r" * (n % 3 == 0) + " " * (n % 50) for n in range(2000)]
+    with open(os.path.join(scratch, "a.txt"), "w", encoding="utf-8", newline="") as f:
+        f.write("\n".join(lines) + "\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000b")
+    try:
+        found = read_stock_text_lines(spark, scratch)
+        assert sorted((r.line_no, r.line) for r in found.collect()) == list(enumerate(lines, 1))
+        assert found.select(F.spark_partition_id()).distinct().count() > 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_new_lines_are_extracted_once(spark, scratch):
+    # Made-up bills: some share the last arrival of an extract, and one number holds most lines.
+    import uuid
+
+    from bevmart.sources.jdbc import even_ranges, extract_new_lines
+    from bevmart.versions import read_loads
+
+    at = lambda minute: dt.datetime(2009, 1, 1, 0, minute, 0, 123456)
+    url, copy = f"jdbc:derby:memory:test_{uuid.uuid4().hex[:8]}", f"{scratch}/copy"
+    schema = "BILL_ID long, BILLED_AT timestamp_ntz, CLIENT_ID long, SELLER_ID long, ITEM_ID long, UNITS long, SYNCED_AT timestamp_ntz"
+    drops = [[(7 if i % 3 else i * 1000, None, 1, None, i, 5, at(min(i, 30))) for i in range(60)], [],
+             [(1, at(0), 1, None, 1, 5, at(30)), (30_000, None, 1, None, 30, 5, at(30)), (2, None, None, None, None, None, at(31))]]
+    expected = []
+    for number, rows in enumerate(drops, 1):
+        spark.createDataFrame(rows, schema).write.jdbc(f"{url};create=true", "BILLS", "append")
+        assert extract_new_lines(spark, url, "BILLS", copy, num_partitions=4) == number
+        expected += [(*row, number) for row in rows]
+    assert sorted(map(tuple, read_loads(spark, copy).collect()), key=str) == sorted(expected, key=str)
+
+    rows = spark.createDataFrame([(10**12 + i * i,) for i in range(4000)] + [(5,)] * 10 + [(None,)], "K long")
+    rows.write.jdbc(url, "SKEWED")
+    counts = [spark.read.jdbc(url, "SKEWED", predicates=[of]).count() for of in even_ranges(spark, url, "SKEWED", "K", 8)]
+    assert sum(counts) == 4011 and len(counts) >= 8 and max(counts) < 900
