@@ -11,15 +11,18 @@ hold, and a document with a larger id among them, go.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator
 
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from bevmart.llm.common import SPACES, stored
-from bevmart.runtime import fresh_folder
+from bevmart.runtime import fresh_folder, ship_package
+from bevmart.versions import newest, write_version
 
 
 def _keys(text: str, min_chars: int) -> Iterator[tuple[int, bytes]]:
@@ -58,18 +61,24 @@ def line_keys(docs: DataFrame, min_chars: int, batches: int,
 
 
 class LineRuns:
-    """Levelled sorted runs of line keys below a folder of their own."""
+    """Levelled sorted runs of line keys below a folder.
 
-    def __init__(self, spark: SparkSession, fanout: int = 4):
+    The list of runs lies there too, so batches of a later job go on with them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, fanout: int = 4):
         self.spark, self.fanout = spark, fanout
-        self.folder = fresh_folder(spark, "line-runs")
+        self.folder = folder or fresh_folder(spark, "line-runs")
         self.levels: list[list[str]] = []
-        self.written = 0
+        self.last = newest(spark, f"{self.folder}/runs") if folder else None
+        for level, path in spark.read.parquet(self.last.folder).orderBy("level", "path").collect() if self.last else []:
+            while len(self.levels) <= level:
+                self.levels.append([])
+            self.levels[level].append(path)
 
     def _write(self, run: DataFrame, level: int) -> None:
-        path = f"{self.folder}/level={level}/run={self.written}"
+        path = f"{self.folder}/level-{level}/run-{time.time_ns():020d}"
         run.repartitionByRange("key").sortWithinPartitions("key").write.parquet(path)
-        self.written += 1
         while len(self.levels) <= level:
             self.levels.append([])
         self.levels[level].append(path)
@@ -85,6 +94,9 @@ class LineRuns:
             full, self.levels[level] = self.levels[level], []
             self._write(self._merged(full), level + 1)
             level += 1
+        runs = [(level, path) for level, paths in enumerate(self.levels) for path in paths]
+        write_version(self.spark.createDataFrame(runs, "level int, path string"), f"{self.folder}/runs", self.last.number if self.last else -1)
+        self.last = newest(self.spark, f"{self.folder}/runs")
 
     def repeated(self, lines: DataFrame, min_docs: int) -> DataFrame:
         """The lines that ``min_docs`` documents or more of the runs hold, one of them with a larger id."""
@@ -94,8 +106,20 @@ class LineRuns:
         return lines.join(common, "key").where(larger)
 
 
+@F.pandas_udf(StringType())
+def _without_lines(texts: pd.Series, gone: pd.Series) -> pd.Series:
+    """Texts without the lines with the numbers ``gone``."""
+    def kept(text: str | None, numbers: list[int]) -> str | None:
+        if text is None:
+            return None
+        numbers = set(numbers)
+        return "\n".join([line for number, line in enumerate(text.split("\n")) if number not in numbers])
+
+    return pd.Series([kept(text, numbers) for text, numbers in zip(texts, gone)], dtype=object)
+
+
 def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int = 4, fanout: int = 2,
-                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                      runs_folder: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document without the lines it shares: doc_id, n_lines, n_dropped, text.
 
     A line's key is the line without white space at its ends and with A-Z in
@@ -105,14 +129,18 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, b
     text is one empty line. Each row counts as a document, so repeated rows
     count and are kept or cut alike; a null id is smaller than any other.
     Other columns are not read; an empty table gives an empty result.
+
+    With a ``runs_folder``, documents that earlier calls with it were given count
+    too, and this call's are added to them. They must not be given again.
     """
     spark = docs.sparkSession
+    ship_package(spark)
     folder = fresh_folder(spark, "line-keys")
     keys = line_keys(docs, min_chars, batches, id_col, text_col)
     keys.write.partitionBy("batch").parquet(folder)
     keys = spark.read.schema(keys.schema).parquet(folder)
 
-    runs = LineRuns(spark, fanout)
+    runs = LineRuns(spark, runs_folder, fanout)
     for batch in range(batches):
         runs.add(keys.where(F.col("batch") == batch))
     gone = runs.repeated(keys, min_docs).groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("gone"))
@@ -121,10 +149,9 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, b
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_hash")).alias("d")
     gone = gone.alias("g")
     rows = rows.join(gone, F.col("d.doc_id").eqNullSafe(F.col("g.doc_id")) & (F.col("d.text_hash") == F.col("g.text_hash")), "left")
-    lines = F.split("text", "\n")
-    kept = F.array_join(F.filter(lines, lambda line, at: ~F.array_contains("gone", at)), "\n")
+    cut = F.col("gone").isNotNull()  # only these texts go through Python
     return rows.select(
-        "d.doc_id", F.size(lines).cast("long").alias("n_lines"),
+        "d.doc_id", F.size(F.split("text", "\n")).cast("long").alias("n_lines"),
         F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped"),
-        F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept).alias("text"),
+        F.coalesce(_without_lines(F.when(cut, F.col("text")), F.col("gone")), F.col("text")).alias("text"),
     )
