@@ -440,3 +440,46 @@ def test_search_against_brute_force(spark, docs, nothing, monkeypatch):
         assert [(round(-s, 6), i) for i, s in (got[r] for r in sorted(got))] == best
     assert search.search(docs, docs, k=3).where("query_id is null").count() == 0
     assert search.search(nothing, docs).count() == 0 and search.search(docs, nothing).count() == 0
+
+
+def test_a_later_batch_uses_the_stored_runs(docs, scratch):
+    """Made-up months: what the second loses equals what it loses in one run over both."""
+    first, second = docs.where("doc_id < 13"), docs.where("doc_id >= 13 OR doc_id IS NULL")
+    lines.drop_common_lines(first, min_docs=4, batches=2, runs_folder=scratch).count()
+    later = lines.drop_common_lines(second, min_docs=4, batches=2, runs_folder=scratch)
+    whole = lines.drop_common_lines(docs, min_docs=4).where("doc_id >= 13 OR doc_id IS NULL")
+    assert sorted(map(str, later.collect())) == sorted(map(str, whole.collect()))
+    assert later.where("n_dropped > 0").count() > 0
+
+
+def test_many_shared_lines_in_one_text(spark):
+    text = "\n".join(f"made-up line number {n} of a very long text that is shared" for n in range(100_000))
+    found = lines.drop_common_lines(spark.createDataFrame([(i, text) for i in range(5)], "doc_id long, text string"))
+    assert sorted((r.doc_id, r.n_dropped) for r in found.select("doc_id", "n_dropped").collect()) == [(i, 100_000 * (i < 4)) for i in range(5)]
+
+
+def test_licences_with_names_and_expressions(spark):
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this
+list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+this list of conditions and the following disclaimer in the documentation
+and/or other materials provided with the distribution.
+"""
+    later = "you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = [
+        (["BSD-3-Clause"], bsd + "3. Neither the name of Example Inc. nor the names of its contributors may be used to\nendorse or promote products derived from this software without specific prior written permission."),
+        (["BSD-3-Clause"], bsd + "3. The name of the author may not be used to endorse or promote products derived from this software without permission."),
+        (["BSD-2-Clause"], bsd),
+        (["GPL-2.0"], "# SPDX-License-Identifier: GPL-2.0\nimport os"), (["GPL-2.0-or-later"], "/* SPDX-License-Identifier: GPL-2.0-or-later */"),
+        (["BSD-3-Clause"], "SPDX-License-Identifier: BSD-3-Clause."), (["MIT OR Apache-2.0"], "<!-- SPDX-License-Identifier: MIT OR Apache-2.0 -->"),
+        (["(GPL-2.0-only WITH Linux-syscall-note) OR MIT"], "// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT"),
+        (["MIT"], "This project is licensed under the MIT License - see the LICENSE file for details."),
+        (["LGPL-2.1-or-later"], f"This library is free software; {later.format('Lesser', '2.1')}"), (["AGPL-3.0-or-later"], later.format("Affero", "3")),
+        (["EPL-2.0"], "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
+        (["Unlicense"], "This is free and unencumbered software released into the public domain."),
+        (["Zlib"], "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:"),
+    ]
+    found = licenses.find_licenses(spark.createDataFrame([(n, text) for n, (_, text) in enumerate(texts)], "doc_id long, text string"))
+    assert {r.doc_id: r.licenses for r in found.collect()} == {n: names for n, (names, _) in enumerate(texts)}
