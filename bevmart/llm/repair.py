@@ -30,11 +30,16 @@ def _frequent_pairs(pairs: np.ndarray, most: int) -> np.ndarray:
 
 def _places(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where a chosen pair stands, and which; of overlapping ones every other."""
-    slot = lambda x: (x * np.uint32(2654435761)) >> np.uint32(12)
+    mixed = lambda x: x * np.uint32(2654435761)
     number = np.full(1 << 20, -1, dtype=np.int16)
-    number[slot(chosen[::-1])] = np.arange(len(chosen), dtype=np.int16)[::-1]
-    found = number[slot(pairs)]
-    at = np.flatnonzero(found >= 0)
+    number[mixed(chosen[::-1]) >> np.uint32(12)] = np.arange(len(chosen), dtype=np.int16)[::-1]
+    near = np.zeros(1 << 16, dtype=bool)  # small enough for the processor's cache; it rules out most pairs
+    near[mixed(chosen) >> np.uint32(16)] = True
+    hashes = mixed(pairs)
+    at = np.flatnonzero(near[hashes >> np.uint32(16)])
+    found = np.full(len(pairs), -1, dtype=np.int16)
+    found[at] = number[hashes[at] >> np.uint32(12)]
+    at = at[found[at] >= 0]
     at = at[chosen[found[at]] == pairs[at]]
     if not len(at):
         return at, at

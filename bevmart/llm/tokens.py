@@ -8,6 +8,7 @@ every document in the stream of all ids follows from the files alone.
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 import struct
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,9 +28,36 @@ from bevmart.llm.common import stored, write_files
 from bevmart.runtime import fresh_folder
 
 # Ids after which a file is closed, and characters that are encoded at a time. A document is never cut.
-FILE_IDS, STEP_CHARS = 4_000_000, 2_000_000
-# Words whose ids a worker remembers, about 200 bytes each.
-KNOWN_WORDS = 1_000_000
+FILE_IDS, STEP_CHARS = 4_000_000, 8_000_000
+# Parts of words whose ids a worker remembers, about 200 bytes each.
+KNOWN_PIECES = 1_000_000
+
+
+# What a byte-level tokenizer never joins to its neighbours: letters, digits and signs, each with the blank before them,
+# and a single line feed.
+_PIECE = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+| ?[0-9]+| ?[!-&(-/:-@\[-`{-~]+|\n")
+_WORD = re.compile(r" ?\S+").fullmatch
+
+
+def _pieces(word: str) -> list[str]:
+    """Parts of a word that can be encoded by themselves; the whole word if it holds anything unusual."""
+    found = _PIECE.findall(word)
+    return found if "\n\n" not in word and len("".join(found)) == len(word) else [word]
+
+
+def _cuts(text: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text begin a word: blanks, stops behind an ASCII letter or digit, and single line feeds and what follows them."""
+    seen = np.zeros(256, dtype=np.uint8)  # 1 letter or digit, 2 stop, 3 other visible sign
+    seen[33:127] = 3
+    seen[list(b".,;:!?")] = 2
+    seen[[c for c in range(128) if chr(c).isalnum()]] = 1
+    kind = seen[text]
+    cuts = text == 32
+    cuts[1:] |= (kind[1:] == 2) & (kind[:-1] == 1)
+    lines = np.flatnonzero(text[1:-1] == 10) + 1
+    lines = lines[(kind[lines - 1] > 0) & (kind[lines + 1] > 0)]
+    cuts[lines] = cuts[lines + 1] = True
+    return cuts
 
 
 class WordEncoder:
@@ -36,8 +65,9 @@ class WordEncoder:
 
     Such a tokenizer starts a new piece at every single blank between two other
     characters, so a text's ids are those of its words (each with the blank
-    before it) in a row. Texts in which white space follows a blank are encoded
-    whole.
+    before it) in a row. Words are cut further, so that one with a stop behind it
+    is not a new one. Texts in which white space follows a blank, or that hold a
+    control string of the tokenizer, are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -49,40 +79,70 @@ class WordEncoder:
             raise ValueError("the vocabulary has too many ids for two bytes")
         self.opens = np.zeros(self.ids, dtype=bool)  # ids that begin with a blank, which is written as the letter below
         self.opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+        self.line_feed = self._encode("\n")
+        controls = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.odd = re.compile("|".join([r" \s", *controls])).search
         self.known: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u2")
 
-    def _learn(self, words: list[str]) -> None:
-        joined = [w for w in words if w[:1] == " " and not w[-1].isspace()]
-        alone = [w for w in words if w[:1] != " " or w[-1].isspace()]
-        for at in range(0, len(joined), 2000):
-            group = joined[at:at + 2000]
-            ids = self._encode("".join(group))
-            starts = np.flatnonzero(self.opens[ids])
-            if len(starts) != len(group):
-                alone += group
-                continue
-            content, ends = ids.tobytes(), (np.append(starts, len(ids)) * 2).tolist()
-            self.known.update(zip(group, [content[a:b] for a, b in zip(ends, ends[1:])]))
-        self.known.update((w, self._encode(w).tobytes()) for w in alone)
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces, many in one text: those with a blank before them in a row, others in lines of their own."""
+        joined = [p for p in pieces if p[1:].isalpha() or _WORD(p)]
+        alone = set(pieces).difference(joined)
+        for between, group in ((b"", [p for p in joined if p[0] == " "]), (b"\n", [p for p in joined if p[0] != " "])):
+            for at in range(0, len(group), 20_000):
+                part = group[at:at + 20_000]
+                ids = self._encode(between.decode().join(part))
+                if between:
+                    ends = np.append(np.flatnonzero(ids == self.line_feed[0]), len(ids))
+                    starts = np.append(0, ends[:-1] + 1)
+                else:
+                    starts = np.flatnonzero(self.opens[ids])
+                    ends = np.append(starts[1:], len(ids))
+                if len(starts) != len(part):
+                    alone.update(part)
+                    continue
+                content = ids.tobytes()
+                self.known.update(zip(part, [content[a:b] for a, b in zip((starts * 2).tolist(), (ends * 2).tolist())]))
+        self.known.update((p, self._encode(p).tobytes()) for p in alone)
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word."""
+        get = self.known.get
+        found = list(map(get, words))
+        new = [n for n, ids in enumerate(found) if ids is None]
+        self._learn([words[n] for n in new if words[n][1:].isalpha()])  # most are one piece
+        new = [n for n in new if words[n] not in self.known]
+        parts = [_pieces(words[n]) for n in new]
+        self._learn(list({p for of in parts for p in of}.difference(self.known)))
+        self.known.update((words[n], b"".join(map(get, of))) for n, of in zip(new, parts) if len(of) > 1)
+        return [get(word) if ids is None else ids for word, ids in zip(words, found)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, two bytes each."""
-        odd = re.compile(r" \s|\x00").search
-        split = [None if odd(t) else t.replace(" ", "\x00 ").split("\x00") for t in texts]
-        new = set()
-        for words in split:
-            new.update(words or ())
-        new = [w for w in new if w not in self.known]
-        self._learn(new)
-        get = self.known.__getitem__
-        out = [self._encode(t).tobytes() if words is None else b"".join(map(get, words)) for t, words in zip(texts, split)]
-        if len(self.known) > KNOWN_WORDS:  # the words met first are the common ones
-            for w in new:
-                del self.known[w]
-        return out
+        whole = {n: self._encode(text).tobytes() for n, text in enumerate(texts) if self.odd(text)}
+        plain = [b"" if n in whole else text.encode() for n, text in enumerate(texts)]
+        starts = np.cumsum([0, *map(len, plain)])
+        if not starts[-1]:
+            return [whole.get(n, b"") for n in range(len(texts))]
+        content = b"".join(plain)
+        cuts = _cuts(np.frombuffer(content, np.uint8))
+        cuts[starts[starts < len(content)]] = True
+        places = np.append(np.flatnonzero(cuts), len(content))
+        words = pa.LargeStringArray.from_buffers(len(places) - 1, pa.py_buffer(places), pa.py_buffer(content)).dictionary_encode()
+        found, number = self._words(words.dictionary.to_pylist()), words.indices.to_numpy()
+
+        size = np.array(list(map(len, found))) // 2
+        first = np.cumsum(size) - size
+        sizes = size[number]
+        ends = np.cumsum(sizes)
+        ids = np.frombuffer(b"".join(found), "<u2")[np.repeat(first[number] - ends + sizes, sizes) + np.arange(ends[-1])].tobytes()
+        bounds = (np.append(0, ends)[np.searchsorted(places, starts)] * 2).tolist()
+        if len(self.known) > KNOWN_PIECES:
+            self.known = dict(itertools.islice(self.known.items(), KNOWN_PIECES // 2))  # the pieces met first are the common ones
+        return [whole[n] if n in whole else ids[a:b] for n, (a, b) in enumerate(zip(bounds, bounds[1:]))]
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
