@@ -37,16 +37,14 @@ def _places(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarr
     near[mixed(chosen) >> np.uint32(16)] = True
     hashes = mixed(pairs)
     at = np.flatnonzero(near[hashes >> np.uint32(16)])
-    found = np.full(len(pairs), -1, dtype=np.int16)
-    found[at] = number[hashes[at] >> np.uint32(12)]
-    at = at[found[at] >= 0]
-    at = at[chosen[found[at]] == pairs[at]]
+    found = number[hashes[at] >> np.uint32(12)]
+    right = (found >= 0) & (chosen[found] == pairs[at])
+    at, found = at[right], found[right]
     if not len(at):
-        return at, at
-    run = np.flatnonzero(np.append(True, np.diff(at) != 1))
-    start = np.repeat(at[run], np.diff(run, append=len(at)))
-    at = at[(at - start) % 2 == 0]
-    return at, found[at]
+        return at, found
+    begins = np.append(True, np.diff(at) != 1)
+    every_other = (at - np.maximum.accumulate(np.where(begins, at, 0))) % 2 == 0
+    return at[every_other], found[every_other]
 
 
 @dataclass
@@ -79,11 +77,12 @@ class Packed:
     def _expansions(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, size and content of every symbol's expansion, all in one array."""
         if not hasattr(self, "_made"):
-            words = [np.array([i], np.uint16) for i in range(self.ids)]
+            plain = np.arange(self.ids, dtype=np.uint16).tobytes()
+            words = [plain[at:at + 2] for at in range(0, len(plain), 2)]
             for a, b in self.rules.tolist():
-                words.append(np.concatenate((words[a], words[b])))
-            sizes = np.array([len(w) for w in words], dtype=np.int64)
-            self._made = np.cumsum(sizes) - sizes, sizes, np.concatenate(words)
+                words.append(words[a] + words[b])
+            sizes = np.array(list(map(len, words)), dtype=np.int64) // 2
+            self._made = np.cumsum(sizes) - sizes, sizes, np.frombuffer(b"".join(words), np.uint16)
         return self._made
 
 

@@ -30,7 +30,7 @@ from bevmart.runtime import fresh_folder
 # Ids after which a file is closed, and characters that are encoded at a time. A document is never cut.
 FILE_IDS, STEP_CHARS = 4_000_000, 8_000_000
 # Parts of words whose ids a worker remembers, about 200 bytes each.
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 1_500_000
 
 
 # What a byte-level tokenizer never joins to its neighbours: letters, digits and signs, each with the blank before them,
@@ -39,6 +39,9 @@ _PIECE = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+| ?[0-9]+| ?[!-&(-/:-@\[-`{-~]+|
 _WORD = re.compile(r" ?\S+").fullmatch
 
 
+_MAY_BE_SPACE = np.isin(np.arange(256), [*range(33), 0xC2, 0xE1, 0xE2, 0xE3])
+
+
 def _pieces(word: str) -> list[str]:
     """Parts of a word that can be encoded by themselves; the whole word if it holds anything unusual."""
     found = _PIECE.findall(word)
@@ -80,8 +83,8 @@ class WordEncoder:
         self.opens = np.zeros(self.ids, dtype=bool)  # ids that begin with a blank, which is written as the letter below
         self.opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self.line_feed = self._encode("\n")
-        controls = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.odd = re.compile("|".join([r" \s", *controls])).search
+        self.controls = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.odd = re.compile("|".join([r" \s", *map(re.escape, self.controls)])).search
         self.known: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> np.ndarray:
@@ -120,25 +123,36 @@ class WordEncoder:
         self.known.update((words[n], b"".join(map(get, of))) for n, of in zip(new, parts) if len(of) > 1)
         return [get(word) if ids is None else ids for word, ids in zip(words, found)]
 
+    def _suspects(self, content: bytes, starts: np.ndarray) -> list[int]:
+        """The few texts that may be ``odd``, found in all at once: white space begins with a low byte or one of four others."""
+        if any(control.encode() in content for control in self.controls):
+            return list(range(len(starts) - 1))
+        letters = np.frombuffer(content, np.uint8)
+        blanks = np.flatnonzero(letters[:-1] == 32)
+        blanks = blanks[_MAY_BE_SPACE[letters[blanks + 1]]]
+        return np.unique(np.searchsorted(starts, blanks, side="right") - 1).tolist()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, two bytes each."""
-        whole = {n: self._encode(text).tobytes() for n, text in enumerate(texts) if self.odd(text)}
-        plain = [b"" if n in whole else text.encode() for n, text in enumerate(texts)]
-        starts = np.cumsum([0, *map(len, plain)])
-        if not starts[-1]:
+        plain = [text.encode() for text in texts]
+        content, starts = b"".join(plain), np.cumsum([0, *map(len, plain)])
+        whole = {n: self._encode(texts[n]).tobytes() for n in self._suspects(content, starts) if self.odd(texts[n])}
+        if whole:
+            plain = [b"" if n in whole else text for n, text in enumerate(plain)]
+            content, starts = b"".join(plain), np.cumsum([0, *map(len, plain)])
+        if not content:
             return [whole.get(n, b"") for n in range(len(texts))]
-        content = b"".join(plain)
         cuts = _cuts(np.frombuffer(content, np.uint8))
         cuts[starts[starts < len(content)]] = True
         places = np.append(np.flatnonzero(cuts), len(content))
         words = pa.LargeStringArray.from_buffers(len(places) - 1, pa.py_buffer(places), pa.py_buffer(content)).dictionary_encode()
         found, number = self._words(words.dictionary.to_pylist()), words.indices.to_numpy()
 
-        size = np.array(list(map(len, found))) // 2
-        first = np.cumsum(size) - size
+        size = np.fromiter(map(len, found), np.int32, len(found)) // 2
+        first = np.cumsum(size, dtype=np.int32) - size
         sizes = size[number]
-        ends = np.cumsum(sizes)
-        ids = np.frombuffer(b"".join(found), "<u2")[np.repeat(first[number] - ends + sizes, sizes) + np.arange(ends[-1])].tobytes()
+        ends = np.cumsum(sizes, dtype=np.int32)
+        ids = np.frombuffer(b"".join(found), "<u2")[np.repeat(first[number] - ends + sizes, sizes) + np.arange(ends[-1], dtype=np.int32)].tobytes()
         bounds = (np.append(0, ends)[np.searchsorted(places, starts)] * 2).tolist()
         if len(self.known) > KNOWN_PIECES:
             self.known = dict(itertools.islice(self.known.items(), KNOWN_PIECES // 2))  # the pieces met first are the common ones
