@@ -176,14 +176,14 @@ class Warehouse:
 
 # --- writing ------------------------------------------------------------------
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), max_records_per_file: int = 5_000_000) -> None:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None, max_records_per_file: int = 5_000_000) -> None:
     """Write a table to a new folder; an existing one is an error (see ``versions`` for tables that are replaced).
 
     A partitioned table is written by every task for the partition values it
     holds (no shuffle to gather a year into one task); files are capped in
     rows so a large year is spread over many files.
     """
-    df.write.option("maxRecordsPerFile", max_records_per_file).parquet(path, partitionBy=list(partition_by) or None)
+    df.write.option("maxRecordsPerFile", max_records_per_file).parquet(path, partitionBy=list(partition_by) if partition_by else None)
 
 
 # Partition of a fact that says which load wrote a row: the batch load, or one batch of a stream.
