@@ -12,13 +12,16 @@ def _link_to_smallest(links: DataFrame) -> DataFrame:
     """One step over each node's larger neighbours and one over its smaller ones.
 
     Both link them to the smallest node next to it instead. Groups stay as
-    they are, and every node comes closer to its group's smallest.
+    they are, and every node comes closer to its group's smallest. The smallest
+    neighbours are stored first: Spark splits the links of a node with very
+    many only if the other side of the join is no aggregation.
     """
     both = links.union(links.select("b", "a"))
-    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+    least = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("least")), "least-neighbours")
     links = both.where("b > a").join(least, "a").select(F.col("least").alias("a"), "b").distinct()
 
-    least = links.groupBy("b").agg(F.min("a").alias("least"))
+    links = stored(links, "links")
+    least = stored(links.groupBy("b").agg(F.min("a").alias("least")), "least-neighbours")
     near = links.join(least, "b")
     return near.select(F.col("least").alias("a"), "b").union(near.select("least", "a")).where("a < b").distinct()
 
@@ -42,5 +45,5 @@ def smallest_reachable(nodes: DataFrame, key: str, value: str, links: DataFrame)
     # Now every b has one link, to the smallest node of its group.
     rooted = nodes.join(links.select(F.col("b").alias(key), F.col("a").alias("root")), key, "left").withColumn(
         "root", F.coalesce("root", key))
-    least = rooted.groupBy("root").agg(F.min(value).alias("smallest"))
+    least = stored(rooted.groupBy("root").agg(F.min(value).alias("smallest")), "least-values")
     return rooted.join(least, "root").select(key, "smallest")

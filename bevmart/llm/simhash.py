@@ -5,17 +5,19 @@ comparing all pairs, fingerprints are embedded by their bit counts: the word
 is cut into 32 segments of two bits, and each becomes the number of its bits
 that are set. The Manhattan distance of two such points never exceeds the bit
 distance of the fingerprints, so it serves as a lower bound. The points are
-joined on a grid: the 32 dimensions form ``distance`` + 2 blocks, and points
-within the distance differ in at most ``distance`` of them, so at least two
-blocks agree exactly. There is one grid for each pair of blocks, its cells are
-the points' coordinates in these two, and only points in one cell are
-compared: first by the bound, then bit by bit.
+joined on a grid: the 32 dimensions form blocks, and points within the
+distance differ in at most ``distance`` of them, so all others agree exactly.
+There is one grid for each choice of that many blocks, its cells are the
+points' coordinates in these, and only points in one cell are compared: first
+by the bound, then bit by bit. A larger corpus gets more blocks, which make
+more grids of much finer cells, so that cells don't fill up as it grows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,8 @@ from bevmart.llm.components import smallest_reachable
 SEED = 42
 # Rows of one grid cell that a task compares with one another; larger cells are cut into chunks of this size.
 CELL_ROWS = 4096
+# Placing a fingerprint in one more grid costs about as much as comparing it so many times.
+PLACING = 1000
 
 
 def _fingerprint(text: str | None, words: int) -> int:
@@ -76,11 +80,23 @@ def _embedded(prints: np.ndarray) -> np.ndarray:
     return (a | b) | ((a & b) << np.uint64(1))
 
 
-def _grids(distance: int) -> list[np.uint64]:
-    """A mask for each pair of blocks of segments, with the bits of both."""
-    blocks = np.array_split(np.arange(32), distance + 2)
-    masks = [sum(3 << (2 * int(s)) for s in block) for block in blocks]
-    return [np.uint64(a | b) for a, b in combinations(masks, 2)]
+def comparisons(count: int, distance: int, blocks: int) -> float:
+    """Expected comparisons for each of ``count`` random fingerprints, over all grids of so many blocks."""
+    # Two random bits have 0, 1 or 2 ones with chances 1/4, 1/2, 1/4, so two segments agree with chance 3/8.
+    agree = blocks - distance
+    return comb(blocks, agree) * count * (3 / 8) ** (32 * agree / blocks)
+
+
+def blocks_for(count: int, distance: int) -> int:
+    """The number of blocks that makes placing and comparing ``count`` fingerprints cheapest."""
+    return min(range(distance + 2, max(distance + 3, 17)),
+               key=lambda blocks: PLACING * comb(blocks, distance) + comparisons(count, distance, blocks))
+
+
+def _grids(distance: int, blocks: int) -> list[np.uint64]:
+    """A mask for each choice of ``blocks`` - ``distance`` blocks of segments, with the bits of all of them."""
+    masks = [sum(3 << (2 * int(s)) for s in block) for block in np.array_split(np.arange(32), blocks)]
+    return [np.uint64(sum(chosen)) for chosen in combinations(masks, blocks - distance)]
 
 
 def _linked_pairs(cells: np.ndarray, prints: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -126,7 +142,7 @@ def near_prints(prints: DataFrame, distance: int) -> DataFrame:
     links that only repeat a connection are left out, so a dense group gives
     about one link for each member and grid, not one for each pair.
     """
-    grids = _grids(distance)
+    grids = _grids(distance, blocks_for(prints.count(), distance))
 
     def cells_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -138,8 +154,8 @@ def near_prints(prints: DataFrame, distance: int) -> DataFrame:
     placed = stored(prints.mapInPandas(cells_of, "grid int, cell long, fingerprint long"), "grid-cells")
 
     # A crowded cell is cut into chunks, and every two chunks meet in a task of their own.
-    crowded = placed.groupBy("grid", "cell").count().where(F.col("count") > CELL_ROWS).select(
-        "grid", "cell", F.ceil(F.col("count") / (CELL_ROWS // 2)).cast("int").alias("chunks"))
+    crowded = stored(placed.groupBy("grid", "cell").count().where(F.col("count") > CELL_ROWS).select(
+        "grid", "cell", F.ceil(F.col("count") / (CELL_ROWS // 2)).cast("int").alias("chunks")), "crowded-cells")
     chunk = F.pmod(F.xxhash64("fingerprint"), F.col("chunks")).cast("int")
     meetings = F.when(F.col("chunks").isNull(), F.array(F.lit(0))).otherwise(
         F.transform(F.sequence(F.lit(0), F.col("chunks") - 1),

@@ -283,6 +283,40 @@ def test_bit_counts_never_exceed_the_distance():
     assert (np.bitwise_count(simhash._embedded(a) ^ simhash._embedded(b)) <= np.bitwise_count(a ^ b)).all()
 
 
+def test_fingerprint_of_a_very_long_text():
+    text = words(9, 70_000)
+    assert simhash._fingerprint(text, 4) % (1 << 64) == _simhash(text, 4)
+
+
+def test_more_blocks_find_the_same_links(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    prints = rng.integers(0, 1 << 63, 400, dtype=np.int64)
+    for flips in range(1, 7):  # each fingerprint again, with so many bits changed
+        changed = [int(sum(1 << int(b) for b in rng.choice(63, flips, replace=False))) for _ in range(50)]
+        prints = np.append(prints, prints[:50] ^ np.array(changed, dtype=np.int64))
+    prints = np.unique(prints)
+    near = np.bitwise_count(prints[:, None] ^ prints[None, :]) <= 4
+    expected = {frozenset(np.flatnonzero(row).tolist()) for row in np.linalg.matrix_power(near.astype(float), 8) > 0}
+    frame = spark.createDataFrame([(int(p),) for p in prints], "fingerprint long")
+    for blocks in (6, 9):
+        monkeypatch.setattr(simhash, "blocks_for", lambda count, distance: blocks)
+        nodes = frame.select("fingerprint", F.col("fingerprint").alias("value"))
+        groups = {}
+        for row in smallest_reachable(nodes, "fingerprint", "value", simhash.near_prints(frame, 4)).collect():
+            groups.setdefault(row.smallest, set()).add(int(np.searchsorted(prints, row.fingerprint)))
+        assert {frozenset(g) for g in groups.values()} == expected
+
+
+def test_comparisons_grow_far_slower_than_the_corpus():
+    few, many = (simhash.comparisons(n, 4, simhash.blocks_for(n, 4)) for n in (10**8, 10**11))
+    assert many < 30 * few  # for a thousand times the fingerprints
+    # The expected number is what random fingerprints show.
+    points = simhash._embedded(np.random.default_rng(6).integers(0, 1 << 64, 200_000, dtype=np.uint64))
+    for blocks in (6, 7):
+        met = sum(int((sizes * (sizes - 1)).sum()) for sizes in (np.unique(points & mask, return_counts=True)[1] for mask in simhash._grids(4, blocks)))
+        assert 0.7 < met / len(points) / simhash.comparisons(len(points), 4, blocks) < 1.4
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(60)] + [(100, 101), (102, 101)]
     nodes = spark.createDataFrame([(i, -i) for i in [*range(61), 100, 101, 102, 500]], "node long, value long")
