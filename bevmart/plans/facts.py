@@ -90,6 +90,7 @@ def resolve_sale_lines(
     products_flat: DataFrame,
     intervals: DataFrame,
     flag_fallback: bool = False,
+    price_bucket_days: int | None = None,
 ) -> DataFrame:
     """Every fact and star column for sale lines in the common layout.
 
@@ -98,6 +99,7 @@ def resolve_sale_lines(
     broadcast hint when small, a shuffle join otherwise); ``products_flat``
     is the flattened product and ``intervals`` the price intervals, both of
     fixed size and broadcast.
+    ``price_bucket_days`` is for long price histories (see ``price_asof``).
     """
     s = lookup_key(
         lines, "customer_id", customers, "customer_key", "customer_key",
@@ -113,7 +115,7 @@ def resolve_sale_lines(
     )
     # Price lookup by the resolved key: an orphan product (-1) finds no price.
     s = price_asof(s, intervals, "product_key", "sale_date", "unit_price",
-                   fallback_col="fallback_priced" if flag_fallback else None)
+                   fallback_col="fallback_priced" if flag_fallback else None, bucket_days=price_bucket_days)
     qty = F.col("quantity")
     customer_age = completed_years("__c_birth", "sale_date")
     extra = ["fallback_priced"] if flag_fallback else []
@@ -153,7 +155,8 @@ PRODUCT_SALES_COLUMNS = [
 ]
 
 
-def resolve_product_lines(lines: DataFrame, products_flat: DataFrame, intervals: DataFrame) -> DataFrame:
+def resolve_product_lines(lines: DataFrame, products_flat: DataFrame, intervals: DataFrame,
+                          price_bucket_days: int | None = None) -> DataFrame:
     """Sale lines resolved against products and prices only.
 
     Product key, price, amount and liters are computed exactly as in
@@ -165,7 +168,7 @@ def resolve_product_lines(lines: DataFrame, products_flat: DataFrame, intervals:
         lines, "product_id", reference_table(products_flat), "product_key", "product_key",
         {"volume_cm3": "__volume", "category": "__category", "container": "__container", "is_diet": "is_diet"},
     )
-    s = price_asof(s, intervals, "product_key", "sale_date", "unit_price")
+    s = price_asof(s, intervals, "product_key", "sale_date", "unit_price", bucket_days=price_bucket_days)
     qty = F.col("quantity")
     return s.select(
         "source_system",

@@ -34,10 +34,15 @@ CALENDAR_END = dt.date(2009, 12, 31)
 
 @dataclass
 class Warehouse:
-    """Dimensions and facts of the sales star, built from the raw sources."""
+    """Dimensions and facts of the sales star, built from the raw sources.
+
+    ``price_bucket_days`` is for price lists with thousands of prices for each
+    product: sales and prices then also meet by stretches of so many days.
+    """
 
     sources: SourceTables
     check_unique: bool = True
+    price_bucket_days: int | None = None
 
     # --- sources, cleaned -------------------------------------------------
     @cached_property
@@ -138,7 +143,7 @@ class Warehouse:
     def resolve(self, lines: DataFrame, flag_fallback: bool = False) -> DataFrame:
         return facts.resolve_sale_lines(
             lines, self.customers_for_join, self.employees_for_join, self.product_flat, self.price_intervals,
-            flag_fallback=flag_fallback,
+            flag_fallback=flag_fallback, price_bucket_days=self.price_bucket_days,
         )
 
     @cached_property
@@ -155,7 +160,7 @@ class Warehouse:
             # which fails on conflicting staff rows; the narrow view fails too.
             staff = self.sources.staff_sheet.where(F.col("employee_id").isNotNull()).distinct()
             products = guard_unique(products, staff, "employee_id", "staff sheet")
-        return facts.resolve_product_lines(self.sale_lines, products, self.price_intervals)
+        return facts.resolve_product_lines(self.sale_lines, products, self.price_intervals, self.price_bucket_days)
 
     @cached_property
     def fact_sales(self) -> DataFrame:
@@ -244,7 +249,8 @@ def load_warehouse(wh: Warehouse, root: str) -> DataFrame:
 
     product_flat = dims.flatten_product(stored["dim_product"], stored["dim_category"], stored["dim_presentation"])
     resolved = facts.resolve_sale_lines(
-        wh.sale_lines, stored["dim_customer"], stored["dim_employee"], product_flat, wh.price_intervals
+        wh.sale_lines, stored["dim_customer"], stored["dim_employee"], product_flat, wh.price_intervals,
+        price_bucket_days=wh.price_bucket_days,
     )
     write_load(facts.stored_sales(resolved), path("fact_sales"), partition_by=["year"])
     write_load(facts.fact_stock(wh.stock_movements, stored["dim_product"]), path("fact_stock"))

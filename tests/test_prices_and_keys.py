@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -63,6 +64,34 @@ def test_price_asof_edges(spark):
     assert out.count() == sales.count()
 
 
+def test_long_price_history_of_a_dominant_product(spark):
+    """Daily prices over eight years; nine of ten sales are of one product, and many tasks share them."""
+    start, days = D(2002, 1, 1), 3000
+    prices = spark.range(2 * days).select(
+        (F.col("id") % 2 + 1).alias("product_id"), F.date_add(F.lit(start), (F.col("id") / 2).cast("int")).alias("valid_from"),
+        (F.col("id") / 2).cast("int").cast("decimal(18,2)").alias("price"))
+    prices = prices.where("product_id = 1 OR price % 700 = 0")  # the other one keeps its price for years
+    sales = spark.range(20_000).select(
+        "id", F.when(F.col("id") % 10 == 0, 2).otherwise(1).cast("long").alias("product"),
+        F.date_add(F.lit(start), (F.col("id") * 7919 % (days + 200) - 100).cast("int")).alias("day"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        priced = price_asof(sales, price_intervals(prices), "product", "day", "price", fallback_col="fallback", bucket_days=30)
+        rows = priced.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(rows) == 20_000
+    for row in rows:
+        day = min(max((row.day - start).days, 0), days - 1)
+        assert row.price == (day if row["product"] == 1 else day // 700 * 700)
+        assert row.fallback == (row.day < start)
+    shares = Counter(row.task for row in rows if row["product"] == 1)
+    assert len(shares) == 8 and max(shares.values()) < 18_000 / 3
+
+
 def test_lookup_key_keeps_every_line(spark):
     dim = add_unknown_member(
         spark.createDataFrame([(0, "zero"), (5, "five")], "key long, name string"), "key", {"name": "Unknown"}

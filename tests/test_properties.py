@@ -48,8 +48,9 @@ def test_price_asof_matches_brute_force(spark, prices, sales):
         [(i, p, None if d is None else DAY0 + dt.timedelta(days=d)) for i, (p, d) in enumerate(sales)],
         "line long, product long, day date",
     )
-    out = {r["line"]: r["price"] for r in price_asof(sale_df, price_intervals(price_df), "product", "day", "price").collect()}
-    assert len(out) == len(sales)
-    shifted = [(p, s, price) for p, s, price in prices]
-    for i, (p, d) in enumerate(sales):
-        assert out[i] == _brute_force(shifted, p, d)
+    for bucket_days in (None, 90):
+        priced = price_asof(sale_df, price_intervals(price_df), "product", "day", "price", bucket_days=bucket_days).collect()
+        assert len(priced) == len(sales)
+        out = {r["line"]: r["price"] for r in priced}
+        for i, (p, d) in enumerate(sales):
+            assert out[i] == _brute_force(prices, p, d)
