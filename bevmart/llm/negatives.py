@@ -27,6 +27,8 @@ from bevmart.runtime import ship_package
 
 # Rows of a block, and anchors that travel to a block together.
 BLOCK_ROWS, ANCHORS = 4096, 256
+# Blocks are searched in about this many tiles, and in more once a tile would hold over TILE_BLOCKS blocks.
+TILES, TILE_BLOCKS = 128, 8
 
 
 def vector_blocks(vectors: DataFrame, scale: int, anchor: Column, id_col: str, vector_col: str, label_col: str) -> DataFrame:
@@ -142,24 +144,46 @@ def _anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"anchor_id": block.ids[at], "label": block.labels[at], "vector": list(block.dims.T[at])})
 
 
+def _joined(blocks: list[Block]) -> Block:
+    """The rows of several blocks as one; vectors shorter than the longest end in zeros."""
+    dims = np.zeros((max(len(b.dims) for b in blocks), sum(len(b.ids) for b in blocks)))
+    at = 0
+    for block in blocks:
+        dims[:len(block.dims), at:at + len(block.ids)] = block.dims
+        at += len(block.ids)
+    return Block(np.concatenate([b.ids for b in blocks]), np.concatenate([b.labels for b in blocks]), dims)
+
+
 def _scanned(blocks: DataFrame, anchors: DataFrame, of: Callable[[Block, dict], list[tuple]], schema: str) -> DataFrame:
-    """What ``of`` finds in every block for every anchor. Anchors are the stated queries; they go to each block in groups."""
+    """What ``of`` finds in every tile of blocks for every anchor.
+
+    Anchors are the stated queries. A tile's blocks reach a task first and stay
+    there, and the anchors pass by in groups. So a block is shuffled once, an
+    anchor once for each tile, and nothing is broadcast.
+    """
     last, = blocks.agg(F.coalesce(F.max("block"), F.lit(0))).first()
     count, = anchors.agg(F.count(F.lit(1))).first()
+    tiles = -(-(last + 1) // min(TILE_BLOCKS, 1 + last // TILES))
     groups = anchors.groupBy(F.pmod(F.xxhash64("anchor_id"), F.lit(count // ANCHORS + 1)).alias("group")).agg(
         F.collect_list(F.struct(*anchors.columns)).alias("anchors"))
-    sent = groups.select("anchors", F.explode(F.sequence(F.lit(0), F.lit(last))).alias("block"))
+    passing = groups.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tiles - 1).cast("long"))).alias("tile"), "anchors")
+    staying = blocks.select((F.col("block") % tiles).alias("tile"), "ids", "labels", "dims")
     names = [column.split()[0] for column in schema.split(", ")]
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number, block = None, None
+        number, held = None, []
         for frame in frames:
             for row in frame.itertuples():
-                if row.block != number:
-                    number, block = row.block, _block(row)
-                yield pd.DataFrame([found for anchor in row.anchors for found in of(block, anchor)], columns=names)
-
-    return blocks.drop("is_anchor").join(sent, "block").mapInPandas(scan, schema)
+                if row.tile != number:
+                    number, held = row.tile, []
+                if row.anchors is None:
+                    held.append(_block(row))
+                elif held:
+                    held = [_joined(held)] if len(held) > 1 else held
+                    yield pd.DataFrame([found for anchor in row.anchors for found in of(held[0], anchor)], columns=names)
+
+    return staying.unionByName(passing, allowMissingColumns=True).repartition(tiles, "tile").sortWithinPartitions(
+        "tile", F.col("anchors").isNotNull()).mapInPandas(scan, schema)
 
 
 def hard_negatives(vectors: DataFrame, anchor: Column, positives: int = 5, negatives: int = 5, percent: tuple[int, int] = (80, 100),

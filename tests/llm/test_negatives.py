@@ -49,6 +49,17 @@ def test_equals_all_scores(spark, monkeypatch, block_rows):
     assert sorted(map(tuple, found)) == expected(rows)
 
 
+@pytest.mark.parametrize("tile_blocks", [1, 3])
+def test_anchors_are_not_broadcast_once_for_every_block(spark, monkeypatch, tile_blocks):
+    monkeypatch.setattr(negatives, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(negatives, "TILES", 2)
+    monkeypatch.setattr(negatives, "TILE_BLOCKS", tile_blocks)
+    rows = made(2, 500)
+    found = negatives.hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 20 == 0)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == expected(rows)
+
+
 def test_without_vectors(spark):
     vectors = spark.createDataFrame([], SCHEMA)
     assert negatives.hard_negatives(vectors, F.col("vec_id") % 20 == 0).count() == 0
