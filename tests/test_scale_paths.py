@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import bevmart.runtime as runtime
 from bevmart.jobs import warehouse
-from bevmart.plans import reports
+from bevmart.plans import quality, reports
 
 
 def _rows(df):
@@ -47,3 +47,14 @@ def test_results_do_not_depend_on_partitioning(spark, small_root):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_repeated_lines_are_dealt_out_before_they_are_counted(spark):
+    lines = spark.createDataFrame([(1, "a"), (1, "a"), (1, "a"), (2, None), (2, None), (3, "b")], "id long, value string")
+    found = quality.repeated_sale_lines(lines, lines.limit(0))
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    dealt = next(n for n, line in enumerate(plan) if "Exchange hashpartitioning(id" in line)
+    assert any("HashAggregate(keys=[id" in line for line in plan[:dealt])
+    below = plan[dealt + 1:next(n for n, line in enumerate(plan) if "Scan ExistingRDD" in line)]
+    assert not any("HashAggregate" in line for line in below)
+    assert _rows(found) == [("current_bills", 0, 0, 0), ("history_sales", 6, 2, 3)]
