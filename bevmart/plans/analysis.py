@@ -31,22 +31,35 @@ def sales_cube(star: DataFrame, attributes: tuple[str, ...] = CUBE_ATTRIBUTES) -
     """Totals for every way to split the sales by some of ``attributes``.
 
     An attribute that a row isn't split by is NULL. Lines are summed to one row
-    for each customer and combination of labels before they are repeated for
-    the ways to split, and distinct customers come from a second grouping of
-    those sums.
+    for each customer and combination of labels. A customer's combinations are
+    few, so they are brought together, and each way to split them counts the
+    customer once. What is left to group has no customers any more.
     """
     measures = {"lines": "bigint", "units": "bigint", "liters": "decimal(38,3)", "amount": "decimal(38,2)"}
     labels = [F.coalesce(F.col(a).cast("string"), F.lit(UNKNOWN)).alias(a) for a in attributes]
     base = star.select(*labels, "customer_key", "quantity", "liters", "amount").groupBy(*attributes, "customer_key").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
         F.sum("liters").alias("liters"), F.sum("amount").alias("amount"))
-    splits = [[*chosen, "customer_key"] for n in range(len(attributes) + 1) for chosen in combinations(attributes, n)]
-    by_customer = base.groupingSets([[F.col(c) for c in split] for split in splits], *attributes, "customer_key").agg(
-        *[F.sum(m).alias(m) for m in measures])
-    return by_customer.groupBy(*attributes).agg(
-        *[_total(m, t).alias(m) for m, t in measures.items()],
-        F.count(F.when(F.col("customer_key") != UNKNOWN_KEY, 1)).alias("customers"),
-    )
+    splits = [chosen for n in range(len(attributes) + 1) for chosen in combinations(attributes, n)]
+
+    def split(row: Column, chosen: tuple[str, ...]) -> Column:
+        return F.struct(*[(row[a] if a in chosen else F.lit(None).cast("string")).alias(a) for a in attributes])
+
+    def entry(labels: Column, customers: int, row: Column | None = None) -> Column:
+        return F.struct(labels.alias("labels"), F.lit(customers).alias("customers"), *[
+            (F.lit(None) if row is None else row[m]).cast(t).alias(m) for m, t in measures.items()])
+
+    by_customer = base.groupBy("customer_key").agg(F.collect_list(F.struct(*attributes, *measures)).alias("rows"))
+    ways = F.array_distinct(F.flatten(F.transform("rows", lambda row: F.array(*[split(row, chosen) for chosen in splits]))))
+    known = F.when(F.col("customer_key") != UNKNOWN_KEY, ways).otherwise(F.slice(ways, 1, 0))
+    entries = by_customer.select(F.inline(F.concat(
+        F.transform(known, lambda way: entry(way, 1)), F.transform("rows", lambda row: entry(split(row, attributes), 0, row)))))
+    sums = entries.groupBy("labels", (F.col("customers") > 0).alias("counted")).agg(
+        F.sum("customers").alias("customers"), *[F.sum(m).alias(m) for m in measures])
+    ways = F.when(F.col("counted"), F.array("labels")).otherwise(F.array(*[split(F.col("labels"), chosen) for chosen in splits]))
+    return sums.select(F.explode(ways).alias("way"), "customers", *measures).groupBy("way").agg(
+        *[_total(m, t).alias(m) for m, t in measures.items()], F.sum("customers").cast("bigint").alias("customers"),
+    ).select("way.*", *measures, "customers")
 
 
 def customer_retention(star: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import bevmart.runtime as runtime
 from bevmart.jobs import warehouse
-from bevmart.plans import quality, reports
+from bevmart.plans import analysis, quality, reports
 
 
 def _rows(df):
@@ -58,3 +58,8 @@ def test_repeated_lines_are_dealt_out_before_they_are_counted(spark):
     below = plan[dealt + 1:next(n for n, line in enumerate(plan) if "Scan ExistingRDD" in line)]
     assert not any("HashAggregate" in line for line in below)
     assert _rows(found) == [("current_bills", 0, 0, 0), ("history_sales", 6, 2, 3)]
+
+
+def test_cube_repeats_no_customer_for_every_split(spark, small_root):
+    plan = analysis.sales_cube(warehouse(spark, small_root).sales_star)._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
