@@ -3,6 +3,8 @@ plans: shuffle joins for big dimensions, any number of shuffle partitions."""
 
 from __future__ import annotations
 
+import re
+
 import bevmart.runtime as runtime
 from bevmart.jobs import warehouse
 from bevmart.plans import analysis, quality, reports
@@ -35,6 +37,19 @@ def test_large_dimensions_use_a_shuffle_join_with_the_same_rows(spark, small_roo
                 spark.conf.set(k, v)
 
 
+def test_generated_code_is_short_enough_to_be_compiled(spark, small_root):
+    """The JVM interprets methods of more than 8,000 bytes for ever, so rows would pass them many times slower."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = warehouse(spark, small_root).resolved_sales._jdf.queryExecution()
+        text = spark.sparkContext._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(plan, "codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", text)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_results_do_not_depend_on_partitioning(spark, small_root):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
