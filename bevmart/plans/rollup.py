@@ -54,7 +54,9 @@ def add_load(sales: DataFrame, root: str, load: str) -> bool:
     """Add the lines of one load to the rollup below ``root``.
 
     ``sales`` are its lines with keys and labels, as ``facts.resolve_sale_lines``
-    gives them. Nothing else is read. A load that the rollup holds already,
+    gives them. Nothing else is read. They are worked out for each of the two
+    parts, with the columns that it sums, which costs less than keeping every
+    line with all its columns. A load that the rollup holds already,
     known by its name, changes nothing; one that failed can be given again.
     Returns whether the load was new. ``versions.read_loads`` reads the parts
     ``days`` (see ``by_day``) and ``sums`` (see ``summed``) of all loads.
@@ -63,10 +65,8 @@ def add_load(sales: DataFrame, root: str, load: str) -> bool:
     if not finished(spark, root).where(F.col("name") == load).isEmpty():
         return False
     folder = new_folder(root)
-    sales = sales.persist()
     by_day(sales).write.parquet(f"{folder}/days")
     summed(sales).write.parquet(f"{folder}/sums")
-    sales.unpersist()
     finish(spark, root, folder, name=load)
     return True
 

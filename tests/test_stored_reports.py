@@ -73,6 +73,14 @@ def test_reports_from_a_rollup_of_several_loads(spark, small_root, scratch, load
         assert abs(row.approx_customers - of.customers) <= max(1, 0.05 * of.customers)
 
 
+def test_a_load_keeps_no_copy_of_its_lines(spark, small_root, scratch, monkeypatch):
+    wh = jobs.warehouse(spark, small_root)
+    sales = wh.resolve(wh.raw_sale_lines)
+    kept = []
+    monkeypatch.setattr(type(sales), "persist", lambda df, *_: kept.append(df) or df)
+    assert add_load(sales, scratch, "all") and not kept
+
+
 def test_customers_merged_into_a_loaded_warehouse_are_in_its_reports(spark, small_root, scratch):
     """Streams and corrections take turns on the customer dimension of a loaded warehouse; none hides the other's rows."""
     sources = SourceTables.from_parquet(spark, small_root)
