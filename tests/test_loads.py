@@ -9,8 +9,10 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+import bevmart.plans.warehouse as plans
 from bevmart.jobs import warehouse
 from bevmart.plans.warehouse import Warehouse, current_tables, load_warehouse, reload_sales_year, write_load
+from bevmart.runtime import cut_lineage
 from bevmart.sources.raw import SourceTables, read_staging, stage_sources
 from bevmart.streaming import loads
 from bevmart.versions import read_version
@@ -67,6 +69,15 @@ def test_reload_one_year_leaves_other_years(spark, small_root, scratch):
     assert {r["year"]: r["row_count"] for r in gone.collect()} == {y: v[0] for y, v in out.items() if y != 2009}
 
 
+def test_rebuilt_years_are_written_once(spark, small_root, scratch, monkeypatch):
+    kept = []
+    monkeypatch.setattr(plans, "cut_lineage", lambda df: kept.append(df) or cut_lineage(df))
+    wh, path = warehouse(spark, small_root), f"{scratch}/fact_sales"
+    write_load(wh.stored_sales, path, partition_by=["year"])
+    reload_sales_year(wh, path, 2009)
+    assert not kept
+
+
 def test_failed_load_leaves_the_old_tables(spark, small_root, scratch):
     from tests.conftest import tables
 
