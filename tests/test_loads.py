@@ -78,6 +78,15 @@ def test_rebuilt_years_are_written_once(spark, small_root, scratch, monkeypatch)
     assert not kept
 
 
+def test_a_rebuilt_year_replaces_rows_of_every_load(spark, small_root, scratch):
+    wh, path = warehouse(spark, small_root), f"{scratch}/fact_sales"
+    write_load(wh.stored_sales, path, partition_by=["year"])
+    whole = sorted(spark.read.parquet(path).groupBy("year").count().collect(), key=str)
+    write_load(wh.stored_sales.where("year = 2009").limit(7), path, "stream", ["year"])
+    reload_sales_year(wh, path, 2009)
+    assert sorted(spark.read.parquet(path).groupBy("year").count().collect(), key=str) == whole
+
+
 def test_failed_load_leaves_the_old_tables(spark, small_root, scratch):
     from tests.conftest import tables
 
