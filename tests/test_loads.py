@@ -87,6 +87,18 @@ def test_a_rebuilt_year_replaces_rows_of_every_load(spark, small_root, scratch):
     assert sorted(spark.read.parquet(path).groupBy("year").count().collect(), key=str) == whole
 
 
+def test_corrected_years_are_written_once(spark, scratch, monkeypatch):
+    kept = []
+    monkeypatch.setattr(plans, "cut_lineage", lambda df: kept.append(df) or cut_lineage(df))
+    rows = spark.createDataFrame([(1, 2008, 5), (2, 2009, 6), (3, None, 7)], "order_id long, year int, amount int")
+    for load in ("batch", "stream"):
+        write_load(rows, scratch, load, ["year"])
+    plans.correct_years(spark.read.parquet(scratch), scratch, [2008, None], {"amount": F.col("amount") * 10})
+    found = sorted((r.order_id, r.load, r.amount) for r in spark.read.parquet(scratch).collect())
+    assert found == [(1, "batch", 50), (1, "stream", 50), (2, "batch", 6), (2, "stream", 6), (3, "batch", 70), (3, "stream", 70)]
+    assert not kept
+
+
 def test_failed_load_leaves_the_old_tables(spark, small_root, scratch):
     from tests.conftest import tables
 
