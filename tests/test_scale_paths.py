@@ -5,9 +5,12 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 import bevmart.runtime as runtime
 from bevmart.jobs import warehouse
 from bevmart.plans import analysis, quality, reports
+from bevmart.plans.warehouse import write_load
 
 
 def _rows(df):
@@ -78,3 +81,24 @@ def test_repeated_lines_are_dealt_out_before_they_are_counted(spark):
 def test_cube_repeats_no_customer_for_every_split(spark, small_root):
     plan = analysis.sales_cube(warehouse(spark, small_root).sales_star)._jdf.queryExecution().executedPlan().toString()
     assert "Expand" not in plan
+
+
+def test_tasks_write_partitions_without_sorting_their_rows(spark, scratch):
+    """A task may keep a file open for each of its partitions; the session's own setting is as before afterwards."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+
+    def with_limit(frames):
+        from pyspark import TaskContext
+
+        limit = int(TaskContext.get().getLocalProperty(name) or 0)
+        for frame in frames:
+            yield frame.assign(open_files=limit)
+
+    before = spark.conf.get(name)
+    lines = spark.range(0, 400, 1, 1).select("id", (2000 + F.col("id") % 40).cast("int").alias("year"))
+    rows = lines.mapInPandas(with_limit, "id long, year int, open_files int")
+    write_load(rows, f"{scratch}/fact", partition_by=["year"])
+    assert spark.conf.get(name) == before
+    written = spark.read.parquet(f"{scratch}/fact")
+    assert _rows(written.select("id", "year")) == _rows(lines)  # also with more years than open files
+    assert {r.open_files for r in written.collect()} == {runtime.OPEN_FILES}
