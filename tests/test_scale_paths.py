@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import bevmart.runtime as runtime
 from bevmart.jobs import warehouse
 from bevmart.plans import analysis, quality, reports
-from bevmart.plans.warehouse import write_load
+from bevmart.plans.warehouse import correct_years, write_load
 
 
 def _rows(df):
@@ -102,3 +102,18 @@ def test_tasks_write_partitions_without_sorting_their_rows(spark, scratch):
     written = spark.read.parquet(f"{scratch}/fact")
     assert _rows(written.select("id", "year")) == _rows(lines)  # also with more years than open files
     assert {r.open_files for r in written.collect()} == {runtime.OPEN_FILES}
+
+
+def test_corrected_years_are_written_without_sorting_their_rows(spark, scratch):
+    name, fact = "spark.sql.maxConcurrentOutputFileWriters", f"{scratch}/fact"
+    write_load(spark.range(20).select("id", (2000 + F.col("id") % 4).cast("int").alias("year"), F.lit(0).alias("amount")), fact, partition_by=["year"])
+
+    @F.udf("int")
+    def limit(_):
+        from pyspark import TaskContext
+
+        return int(TaskContext.get().getLocalProperty(name) or 0)
+
+    correct_years(spark.read.parquet(fact), fact, [2001, 2002], {"amount": limit("id")})
+    amounts = {(r.year, r.amount) for r in spark.read.parquet(fact).collect()}
+    assert amounts == {(2000, 0), (2001, runtime.OPEN_FILES), (2002, runtime.OPEN_FILES), (2003, 0)}
