@@ -19,6 +19,7 @@ from bevmart.plans.dimensions import flatten_product
 from bevmart.plans.facts import FACT_SALES_COLUMNS
 from bevmart.plans.rollup import GRAINS, summed
 from bevmart.plans.warehouse import DIMENSION_TABLES, write_table
+from bevmart.runtime import broadcast_stored
 from bevmart.versions import finish, new_folder, read_version
 
 # Star attributes that come from a dimension.
@@ -46,7 +47,7 @@ class StoredWarehouse:
     def with_labels(self, rows: DataFrame, dimensions: Iterable[str]) -> DataFrame:
         """``rows`` with the attributes of ``dimensions`` (keys of ``ATTRIBUTES``)."""
         for name in dimensions:
-            source = self.product_flat if name == "product" else self.table(f"dim_{name}")
+            source = self.product_flat if name == "product" else broadcast_stored(self.table(f"dim_{name}"))
             labels = [F.col(c) if c == "is_diet" else or_unknown(c).alias(c) for c in ATTRIBUTES[name]]
             rows = rows.join(source.select(f"{name}_key", *labels), f"{name}_key", "left")
         return rows

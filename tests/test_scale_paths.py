@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 import bevmart.runtime as runtime
 from bevmart.jobs import warehouse
 from bevmart.plans import analysis, quality, reports
+from bevmart.plans.stored import StoredWarehouse
 from bevmart.plans.warehouse import correct_years, write_load
+from bevmart.versions import write_version
 
 
 def _rows(df):
@@ -117,3 +119,26 @@ def test_corrected_years_are_written_without_sorting_their_rows(spark, scratch):
     correct_years(spark.read.parquet(fact), fact, [2001, 2002], {"amount": limit("id")})
     amounts = {(r.year, r.amount) for r in spark.read.parquet(fact).collect()}
     assert amounts == {(2000, 0), (2001, runtime.OPEN_FILES), (2002, runtime.OPEN_FILES), (2003, 0)}
+
+
+def test_stored_dimensions_are_broadcast_by_their_rows_not_by_an_estimate(spark, scratch, monkeypatch):
+    columns = "customer_key long, customer_type string, region string, state string"
+    write_version(spark.createDataFrame([(1, "R", "North", "A"), (-1, None, None, None)], columns), f"{scratch}/dim_customer")
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+
+    def labelled():
+        sales = StoredWarehouse(spark, scratch).with_labels(spark.range(3).select(F.col("id").alias("customer_key")), ["customer"])
+        return sales._jdf.queryExecution().executedPlan().toString(), _rows(sales)
+
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")  # no broadcast by estimated size
+        plan, rows = labelled()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        monkeypatch.setattr(runtime, "BROADCAST_MAX_ROWS", 1)
+        plan, shuffled = labelled()
+        assert "BroadcastHashJoin" not in plan and shuffled == rows
+    finally:
+        for k, v in saved.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
