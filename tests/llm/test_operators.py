@@ -476,6 +476,17 @@ def test_search_against_brute_force(spark, docs, nothing, monkeypatch):
     assert search.search(nothing, docs).count() == 0 and search.search(docs, nothing).count() == 0
 
 
+def test_search_index_keeps_similar_documents_in_blocks(spark):
+    """Blocks of one kind of documents can be skipped by queries of the other kind."""
+    kinds = [words(78, 50).split(), words(79, 50).split()]
+    rng = np.random.default_rng(5)
+    rows = [(i, " ".join(rng.choice(kinds[i % 2], 40))) for i in range(4 * search.BLOCK)]
+    shard, = search.build_index(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    blocks = np.array(shard.doc_ids, dtype=int).reshape(-1, search.BLOCK)
+    assert sorted(blocks.ravel()) == list(range(len(rows)))
+    assert all(len(set(block % 2)) == 1 for block in blocks)
+
+
 def test_a_later_batch_uses_the_stored_runs(docs, scratch):
     """Made-up months: what the second loses equals what it loses in one run over both."""
     first, second = docs.where("doc_id < 13"), docs.where("doc_id >= 13 OR doc_id IS NULL")
